@@ -76,12 +76,22 @@ def _statistic(df: DataFrame, column: str, strategy: str, exact: bool) -> Column
             return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {ordered})")
         # An observed value within 1% rank error (accuracy 100 => error 1/100).
         return F.percentile_approx(value, 0.5, 100)
-    if strategy == "mode":
-        # Most frequent non-NULL value; ties go to the smallest value.
-        return F.mode(value, deterministic=True)
     raise ValueError(f"unknown fill strategy {strategy!r}")
 
 
+def mode_value(df: DataFrame, column: str):
+    """The most frequent non-NULL (non-NaN) value as a scalar subquery; ties go to the smallest value.
+
+    Counted per value (partially aggregated before the shuffle) and reduced
+    with a top-1, so any number of distinct values works; NULL when the
+    column has no value.
+    """
+    dtype = df.schema[column].dataType
+    value = nan_to_null(column) if _is_float(dtype) else F.col(column)
+    counts = df.select(value.alias("v")).where(F.col("v").isNotNull()).groupBy("v").agg(F.count(F.lit(1)).alias("n"))
+    return counts.orderBy(F.col("n").desc(), F.col("v").asc()).limit(1).select("v").scalar()
+
+
 def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
@@ -101,6 +111,9 @@ def fill_statistic(df: DataFrame, columns: Sequence[str], strategy: str = "mean"
     columns = list(columns)
     if not columns:
         return df
+    if strategy == "mode":
+        return df.withColumns({c: F.when(missing(df, c), mode_value(df, c).cast(df.schema[c].dataType))
+                               .otherwise(F.col(c)) for c in columns})
     stats = df.select(F.struct(*[_statistic(df, c, strategy, exact).alias(f"s{i}")
                                  for i, c in enumerate(columns)])).scalar()
     new = {}

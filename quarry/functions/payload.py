@@ -93,6 +93,16 @@ def accepted_events(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
             .select("event_id", "event_timestamp", "event_type", "user_id", "properties", *keep))
 
 
+def compact_json(text: Column) -> Column:
+    """JSON text re-serialized compactly (no spaces between tokens), key order kept.
+
+    The text is wrapped as the value of a one-field object and read back as
+    a string, which makes Spark's JSON parser write the value out again.
+    """
+    wrapped = F.concat(F.lit('{"v":'), text, F.lit("}"))
+    return F.when(text.isNotNull(), F.from_json(wrapped, "v STRING").getField("v"))
+
+
 def json_number(text: Column) -> Column:
     """A JSON number's text as double; NULL for other JSON types."""
     return F.when(text.rlike(r"^-?\d+(\.\d+)?([eE][+-]?\d+)?$"), text.try_cast("double"))

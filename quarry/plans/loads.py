@@ -373,3 +373,44 @@ LANDING_PARTITION_SCAN_SQL = """
 SELECT *, 2024 AS year, 11 AS month FROM raw_transactions
 WHERE transaction_date >= DATE '2024-11-01' AND transaction_date < DATE '2024-12-01'
 """
+
+
+# ---------------------------------------------------------------- exports and custom steps
+
+
+def export_avro_round_trip(spark: SparkSession, catalog: DataFrame, store: FileStore, path: str) -> DataFrame:
+    """Write a table as Avro files (overwriting the folder) and read the folder back as Avro."""
+    store.write(catalog, path, format="avro", mode="overwrite")
+    return store.read(spark, path, format="avro")
+
+
+def product_catalog_avro_copy(spark: SparkSession, root: str) -> DataFrame:
+    """The product catalog exported to Avro in object storage and read back unchanged."""
+    catalog = table(spark, root, "product_catalog")
+    back = export_avro_round_trip(spark, catalog, FileStore(scratch_path(spark, "catalog_export")), "catalog")
+    return back.select(*catalog.columns)
+
+
+PRODUCT_CATALOG_AVRO_COPY_SQL = "SELECT * FROM product_catalog"
+
+# Lines at or above this amount count as high value in the example custom step.
+HIGH_VALUE_AMOUNT = 1000.0
+
+
+def flag_high_value(df: DataFrame) -> DataFrame:
+    """Example caller step: flag lines whose amount is at least ``HIGH_VALUE_AMOUNT``."""
+    return df.withColumn("is_high_value", F.coalesce(amount() >= F.lit(HIGH_VALUE_AMOUNT), F.lit(False)))
+
+
+def run_custom_step(spark: SparkSession, raw: DataFrame, step, name: str | None = None) -> RunResult:
+    """Run a caller-supplied table-to-table function as a named, audited step over the current lines."""
+    return (Pipeline("custom_step")
+            .source(lambda _: current_lines(raw), "current_lines")
+            .transform(step, name or getattr(step, "__name__", None))
+            .run(spark))
+
+
+def custom_step(spark: SparkSession, root: str) -> DataFrame:
+    """Audit of a job whose second step is a caller's function (here: flag high-value lines)."""
+    run = run_custom_step(spark, table(spark, root, "raw_transactions"), flag_high_value)
+    return run.audit(spark)

@@ -79,7 +79,7 @@ class FileStore:
         """
         if mode not in SAVE_MODES:
             raise ValueError(f"unknown save mode {mode!r}")
-        out = cluster(df, partition_by or [], cluster_by) if cluster_by else df
+        out = layout(df, partition_by or [], cluster_by)
         writer = out.write.format(spark_format(format)).mode(mode)
         writer = writer.options(**{**self._text_defaults(format), **self.options, **(options or {})})
         if partition_by:
@@ -93,14 +93,23 @@ class FileStore:
         return dict(MICROSECOND_TIMESTAMPS) if format.lower() in ("csv", "json") else {}
 
 
-def cluster(df: DataFrame, partition_cols: Sequence[str], cluster_cols: Sequence[str]) -> DataFrame:
-    """Co-locate rows with equal keys: hash by the keys, sort within partitions.
+def layout(df: DataFrame, partition_cols: Sequence[str], cluster_cols: Sequence[str] | None = None) -> DataFrame:
+    """Arrange rows for a partitioned (and optionally clustered) write.
 
-    Hashing by the partition columns plus the cluster keys (not the partition
-    columns alone) keeps a large day from landing in a single task.
+    Rows are rebalanced by the partition columns: adaptive execution
+    coalesces small output partitions and splits oversized ones, so each
+    folder gets few files and one very large day is still written by many
+    tasks. Clustering then sorts rows by partition and cluster keys within
+    each file, storing equal keys together.
     """
-    keys = [*partition_cols, *cluster_cols]
-    return df.repartition(*[F.col(k) for k in keys]).sortWithinPartitions(*keys)
+    out = df.hint("rebalance", *partition_cols) if partition_cols else df
+    keys = [*partition_cols, *(cluster_cols or [])]
+    return out.sortWithinPartitions(*keys) if cluster_cols else out
+
+
+def cluster(df: DataFrame, partition_cols: Sequence[str], cluster_cols: Sequence[str]) -> DataFrame:
+    """Store rows with equal keys together (see ``layout``)."""
+    return layout(df, partition_cols, cluster_cols)
 
 
 def _static_prefix(path: str) -> str:

@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.sources.files import cluster
+from quarry.sources.files import layout
 
 
 @dataclass(frozen=True)
@@ -60,7 +60,7 @@ class CatalogWarehouse:
         name = self.table_name(table)
         exists = spark.catalog.tableExists(name)
         parts = [partition_field] if partition_field else []
-        out = cluster(df, parts, clustering_fields) if clustering_fields else df
+        out = layout(df, parts, clustering_fields)
         if mode in ("error", "errorifexists") and exists:
             raise RuntimeError(f"table {name} already exists")
         if mode == "ignore" and exists:

@@ -12,24 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.operators.relational import with_columns_once
+
 # Top-level payload fields, all read as text: numbers keep their JSON text and
 # objects come back as compact JSON with their key order.
 PAYLOAD_FIELDS = ("event_id", "user_id", "event_type", "timestamp", "properties")
 CORRUPT = "_corrupt_record"
 PAYLOAD_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in (*PAYLOAD_FIELDS, CORRUPT)])
 
-# Typed view of the properties object.
-PROPERTIES_SCHEMA = T.StructType([
-    T.StructField("session_id", T.StringType()),
-    T.StructField("device", T.StringType()),
-    T.StructField("page", T.StringType()),
-    T.StructField("order_value", T.StringType()),
-    T.StructField("currency", T.StringType()),
-    T.StructField("query", T.StringType()),
-    T.StructField("items", T.StringType()),
-    T.StructField("context", T.StringType()),
-])
-
 ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})?$"
 HAS_ZONE = r"(Z|[+-]\d{2}:?\d{2})$"
 EPOCH_MILLIS = r"^-?\d{1,18}$"
@@ -63,24 +53,28 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     ``bad_timestamp``).
     """
     text = payload_text(F.col("data"))
-    parsed = F.from_json(text, PAYLOAD_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    parsed = F.from_json(F.col("payload"), PAYLOAD_SCHEMA,
+                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
     df = messages.withColumn("payload", text).withColumn("__p", parsed)
     is_object = F.col("payload").isNotNull() & F.col("__p").isNotNull() & F.col(f"__p.{CORRUPT}").isNull()
-    df = df.withColumn("is_object", is_object)
-    fields = {n: F.when(F.col("is_object"), F.col(f"__p.{n}")) for n in PAYLOAD_FIELDS}
-    df = df.withColumns({
+    fields = {n: F.when(is_object, F.col(f"__p.{n}")) for n in PAYLOAD_FIELDS}
+    event_time = parse_event_time(fields["timestamp"])
+    reason = (F.when(F.col("payload").isNull(), F.lit("invalid_utf8"))
+              .when(~is_object, F.lit("not_json_object"))
+              .when(fields["event_id"].isNull(), F.lit("missing_event_id"))
+              .when(fields["event_type"].isNull(), F.lit("missing_event_type"))
+              .when(event_time.isNull(), F.lit("bad_timestamp")))
+    out = with_columns_once(df, {
+        "is_object": is_object,
         "event_id": fields["event_id"],
         "user_id": fields["user_id"],
         "event_type": fields["event_type"],
         "timestamp_text": fields["timestamp"],
         "properties": fields["properties"],
-    }).withColumn("event_timestamp", parse_event_time(F.col("timestamp_text"))).drop("__p")
-    reason = (F.when(F.col("payload").isNull(), F.lit("invalid_utf8"))
-              .when(~F.col("is_object"), F.lit("not_json_object"))
-              .when(F.col("event_id").isNull(), F.lit("missing_event_id"))
-              .when(F.col("event_type").isNull(), F.lit("missing_event_type"))
-              .when(F.col("event_timestamp").isNull(), F.lit("bad_timestamp")))
-    return df.withColumn("reject_reason", reason)
+        "event_timestamp": event_time,
+        "reject_reason": reason,
+    })
+    return out.drop("__p")
 
 
 def accepted_events(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -101,22 +95,3 @@ def compact_json(text: Column) -> Column:
     """
     wrapped = F.concat(F.lit('{"v":'), text, F.lit("}"))
     return F.when(text.isNotNull(), F.from_json(wrapped, "v STRING").getField("v"))
-
-
-def json_number(text: Column) -> Column:
-    """A JSON number's text as double; NULL for other JSON types."""
-    return F.when(text.rlike(r"^-?\d+(\.\d+)?([eE][+-]?\d+)?$"), text.try_cast("double"))
-
-
-def json_string(text: Column, raw: Column, field: str) -> Column:
-    """The text of a JSON string value; NULL when the value has another type.
-
-    ``raw`` is the object's JSON text; the value is a string exactly when its
-    raw form starts with a quote.
-    """
-    return F.when(F.get_json_object(raw, f"$.{field}").isNotNull()
-                  & F.regexp_like(raw, F.lit(rf'"{field}"\s*:\s*"')), text)
-
-
-def properties_struct(properties: Column) -> Column:
-    return F.from_json(properties, PROPERTIES_SCHEMA)

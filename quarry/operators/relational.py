@@ -217,6 +217,20 @@ def custom_transform(df: DataFrame, fn, *args, **kwargs) -> DataFrame:
     return result
 
 
+def with_columns_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add columns that are computed once per row, even when later filters use them.
+
+    Spark pushes a filter below the projection that defines the columns it
+    tests, substituting their expressions; an expensive expression (a JSON
+    parse, a regular-expression split) referenced by several columns and by
+    the filter is then evaluated many times per row. Emitting the columns
+    from a generator (``inline`` of a one-element array) keeps every filter
+    on them above it, so each expression runs once.
+    """
+    packed = F.struct(*[expr.alias(name) for name, expr in columns.items()])
+    return df.select("*", F.inline(F.array(packed)))
+
+
 def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack tables, matching columns by name."""
     frames = list(frames)

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from quarry.functions.csvline import (parse_date, parse_decimal_text, parse_integer, split_fields,
                                       strip_line_end, well_formed)
+from quarry.operators.relational import with_columns_once
 from quarry.plans.common import (AMOUNT_SQL, CURRENT_LINES_SQL, MONEY_SUM_SQL, amount, current_lines, money_sum,
                                  real_customer, region_norm, table, trimmed)
 from quarry.session import scratch_path
@@ -57,23 +58,23 @@ def parse_store_lines(lines: DataFrame, schema: T.StructType = STORE_CSV_SCHEMA)
             .select(F.col("file_path").alias("source_file"), "line_number", text.alias("text"))
             .where(F.col("text") != ""))
     data = data.withColumn("__f", split_fields(F.col("text")))
-    cols = {}
+    cols: dict = {}
     for i, field in enumerate(schema.fields):
         raw = F.get(F.col("__f"), i)
         value = _typed(field, raw)
         if field.name in ("customer_id", "region"):
             value = F.when(raw != "", raw)
         cols[field.name] = value.cast(field.dataType)
-    parsed = data.withColumns(cols)
     n = len(schema.fields)
-    typed_ok = [F.col(f.name).isNotNull() for f in schema.fields
+    typed_ok = [cols[f.name].isNotNull() for f in schema.fields
                 if isinstance(f.dataType, (T.DateType, T.DoubleType, T.LongType))]
     reason = (F.when(~well_formed(F.col("text")), F.lit("unbalanced quotes"))
               .when(F.size("__f") != n, F.concat(F.lit("expected 7 fields, found "), F.size("__f").cast("string")))
               .when(~typed_ok[0], F.lit("bad transaction_date"))
               .when(~typed_ok[1], F.lit("bad amount"))
               .when(~typed_ok[2], F.lit("bad quantity")))
-    return parsed.withColumn("reason", reason).drop("__f")
+    cols["reason"] = reason
+    return with_columns_once(data, cols).drop("__f")
 
 
 STORE_ROW_COLUMNS = ("source_file", "line_number", *[f.name for f in STORE_CSV_SCHEMA.fields])

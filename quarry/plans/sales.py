@@ -19,8 +19,8 @@ from quarry.operators import ordered
 from quarry.operators.clean import fill_statistic
 from quarry.operators.features import SALES_AMOUNT_EDGES, bin_expression, one_hot, scale_column
 from quarry.operators.quality import profile_columns
-from quarry.plans.common import (AMOUNT_SQL, CURRENT_LINES_SQL, MONEY_SUM_SQL, amount, current_lines,
-                                 money_sum, real_customer, region_norm, table, trimmed)
+from quarry.plans.common import (AMOUNT_SQL, CURRENT_LINES_SQL, MONEY_SUM_SQL, VERSION_TIEBREAK, amount,
+                                 current_lines, money_sum, real_customer, region_norm, table, trimmed)
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
@@ -67,22 +67,25 @@ def line_dedup_any(spark: SparkSession, root: str) -> DataFrame:
 def latest_line_version(spark: SparkSession, root: str) -> DataFrame:
     """The newest delivered version of each sale line, with the number of versions.
 
-    One grouped aggregate: ``max_by`` keeps the newest row and ``count`` the
-    versions, both combined map-side before the shuffle.
+    One grouped aggregate, combined map-side before the shuffle: the maximum
+    of (ingested_at, then the other values) keeps the newest version with the
+    same deterministic tie-break as ``current_lines``, and ``count`` the
+    versions.
     """
     raw = table(spark, root, "raw_transactions")
     cols = [c for c in raw.columns if c not in ("transaction_id", "line_no")]
-    newest = F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("ingested_at")).alias("__row")
+    ordered_cols = ["ingested_at", *VERSION_TIEBREAK]
+    newest = F.max(F.struct(*[F.col(c) for c in ordered_cols])).alias("__row")
     out = raw.groupBy("transaction_id", "line_no").agg(newest, F.count(F.lit(1)).alias("versions"))
     return out.select("transaction_id", "line_no", *[F.col(f"__row.{c}").alias(c) for c in cols], "versions")
 
 
-LATEST_LINE_VERSION_SQL = """
+LATEST_LINE_VERSION_SQL = f"""
+WITH {CURRENT_LINES_SQL},
+v AS (SELECT transaction_id, line_no, count(*)::BIGINT AS versions FROM raw_transactions GROUP BY 1, 2)
 SELECT transaction_id, line_no, transaction_date, product_id, customer_id, amount, quantity, region,
        ingested_at, versions
-FROM (SELECT *, count(*) OVER (PARTITION BY transaction_id, line_no)::BIGINT AS versions
-      FROM raw_transactions)
-QUALIFY row_number() OVER (PARTITION BY transaction_id, line_no ORDER BY ingested_at DESC) = 1
+FROM cur JOIN v USING (transaction_id, line_no)
 """
 
 

@@ -558,3 +558,26 @@ def amount_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
 def raw_transactions_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per column of the raw lines: type, rows, NULLs, NaNs, blanks and distinct values."""
     return profile_columns(table(spark, root, "raw_transactions"))
+
+
+RAW_TRANSACTIONS_PROFILE_SQL = """
+SELECT * FROM (
+  SELECT 'transaction_id' AS column_name, 'string' AS data_type, count(*) AS row_count,
+         count(*) - count(transaction_id) AS null_count, 0 AS nan_count,
+         count(*) FILTER (WHERE trim(transaction_id, ' ') = '') AS blank_count, count(DISTINCT transaction_id) AS distinct_count
+  FROM raw_transactions UNION ALL
+  SELECT 'line_no', 'int', count(*), count(*) - count(line_no), 0, 0, count(DISTINCT line_no) FROM raw_transactions UNION ALL
+  SELECT 'transaction_date', 'date', count(*), count(*) - count(transaction_date), 0, 0, count(DISTINCT transaction_date)
+  FROM raw_transactions UNION ALL
+  SELECT 'product_id', 'string', count(*), count(*) - count(product_id), 0,
+         count(*) FILTER (WHERE trim(product_id, ' ') = ''), count(DISTINCT product_id) FROM raw_transactions UNION ALL
+  SELECT 'customer_id', 'string', count(*), count(*) - count(customer_id), 0,
+         count(*) FILTER (WHERE trim(customer_id, ' ') = ''), count(DISTINCT customer_id) FROM raw_transactions UNION ALL
+  SELECT 'amount', 'double', count(*), count(*) - count(amount), count(*) FILTER (WHERE isnan(amount)), 0,
+         count(DISTINCT amount) FROM raw_transactions UNION ALL
+  SELECT 'quantity', 'bigint', count(*), count(*) - count(quantity), 0, 0, count(DISTINCT quantity) FROM raw_transactions UNION ALL
+  SELECT 'region', 'string', count(*), count(*) - count(region), 0,
+         count(*) FILTER (WHERE trim(region, ' ') = ''), count(DISTINCT region) FROM raw_transactions UNION ALL
+  SELECT 'ingested_at', 'timestamp', count(*), count(*) - count(ingested_at), 0, 0, count(DISTINCT ingested_at)
+  FROM raw_transactions)
+"""

@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -223,6 +223,42 @@ class UpsertTable:
         writer.parquet(self.path)
 
 
+BATCH_COLUMN = "batch_id"
+
+
+@dataclass(frozen=True)
+class ChangeLog:
+    """A keyed table kept current by appending each micro-batch's changed rows (merge on read).
+
+    Use as ``writeStream.foreachBatch(ChangeLog(...))`` with update mode:
+    every batch writes only the rows that changed, into its own
+    ``batch_id`` folder (a replayed batch overwrites the same folder, so the
+    sink is idempotent), and ``read`` returns the latest row per key. Write
+    cost per batch grows with the changes, not with the table; a periodic
+    ``compact`` folds the log back into one version per key.
+    """
+
+    path: str
+    keys: tuple[str, ...]
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        (batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BATCH_COLUMN).parquet(self.path))
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The current table: for each key (NULL is a key), the row of its latest batch."""
+        log = spark.read.parquet(self.path)
+        w = Window.partitionBy(*self.keys).orderBy(F.col(BATCH_COLUMN).desc())
+        return log.withColumn("__latest", F.row_number().over(w)).where(F.col("__latest") == 1) \
+            .drop("__latest", BATCH_COLUMN)
+
+    def compact(self, spark: SparkSession, target: str) -> str:
+        """Write the current table to ``target`` (a new folder) as one version per key."""
+        self.read(spark).write.mode("overwrite").parquet(target)
+        return target
+
+
 def start_sliding_counts(spark: SparkSession, source: MessageFolder, table_path: str, checkpoint: str,
                          length: str = "10 minutes", slide: str = "5 minutes") -> StreamingQuery:
     """Events per type in sliding windows, kept current in update mode (late events included)."""
@@ -230,8 +266,8 @@ def start_sliding_counts(spark: SparkSession, source: MessageFolder, table_path:
     counts = (ev.groupBy(F.window("event_timestamp", length, slide), "event_type")
               .agg(F.count(F.lit(1)).alias("event_count"))
               .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                      "event_type", "event_count", F.to_date("window.start").alias("window_day")))
-    sink = UpsertTable(table_path, ("window_start", "event_type"), partition_by="window_day")
+                      "event_type", "event_count"))
+    sink = ChangeLog(table_path, ("window_start", "event_type"))
     return (counts.writeStream.outputMode("update").foreachBatch(sink)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
@@ -240,7 +276,8 @@ def sliding_event_counts(spark: SparkSession, root: str) -> DataFrame:
     """10-minute windows sliding by 5 minutes: events per type, final state of the upserted table."""
     base = scratch_path(spark, "sliding_counts")
     run_to_end(start_sliding_counts(spark, bus_source(root), f"{base}/data", f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/data").select("window_start", "window_end", "event_type", "event_count")
+    table_now = ChangeLog(f"{base}/data", ("window_start", "event_type")).read(spark)
+    return table_now.select("window_start", "window_end", "event_type", "event_count")
 
 
 SLIDING_EVENT_COUNTS_SQL = f"""
@@ -262,7 +299,7 @@ def start_user_totals(spark: SparkSession, source: MessageFolder, table_path: st
         F.count_if(is_purchase).cast("long").alias("purchase_count"),
         F.sum(F.when(is_purchase, value)).alias("purchase_value"),
         F.max("event_timestamp").alias("last_event_at"))
-    sink = UpsertTable(table_path, ("user_id",))
+    sink = ChangeLog(table_path, ("user_id",))
     return (totals.writeStream.outputMode("update").foreachBatch(sink)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
@@ -271,7 +308,7 @@ def realtime_user_totals(spark: SparkSession, root: str) -> DataFrame:
     """Per user: events, purchases, purchase value and last event time, final state of the stream."""
     base = scratch_path(spark, "user_totals")
     run_to_end(start_user_totals(spark, bus_source(root), f"{base}/data", f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/data").select(
+    return ChangeLog(f"{base}/data", ("user_id",)).read(spark).select(
         "user_id", "event_count", "purchase_count", "purchase_value", "last_event_at")
 
 

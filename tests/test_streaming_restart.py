@@ -72,3 +72,20 @@ def test_streaming_pipeline_start_stop_resume(spark):
     pipe.stop()
     assert spark.read.parquet(f"{base}/out").count() == 3
     assert trigger_options("10 seconds") == {"processingTime": "10 seconds"}
+
+
+def test_user_totals_change_log_across_batches(spark):
+    base = tempfile.mkdtemp(prefix="quarry-ut-")
+    source = MessageFolder(f"{base}/bus/*")
+    log = jobs.ChangeLog(f"{base}/log", ("user_id",))
+
+    def run():
+        jobs.run_to_end(jobs.start_user_totals(spark, source, log.path, f"{base}/ckpt"))
+        return {r.user_id: r.event_count for r in log.read(spark).collect()}
+
+    land(spark, f"{base}/bus", "b1", [1, 2], user="a")
+    assert run() == {"a": 2}
+    land(spark, f"{base}/bus", "b2", [3], user="b")
+    land(spark, f"{base}/bus", "b3", [4], user="a")
+    assert run() == {"a": 3, "b": 1}
+    assert run() == {"a": 3, "b": 1}

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -99,11 +100,18 @@ class Pipeline:
         df: DataFrame | None = None
         observations: list[tuple[int, Step, Observation | None]] = []
         sink_results: dict = {}
+        persisted: list[DataFrame] = []
+        sinks_left = sum(1 for s in self.steps if s.kind == "sink")
         for position, step in enumerate(self.steps, start=1):
             try:
                 if step.kind == "source":
                     df = step.fn(spark)
                 elif step.kind == "sink":
+                    sinks_left -= 1
+                    if sinks_left > 0 and not df.is_cached:
+                        # Later sinks reuse this table: keep it instead of recomputing the plan.
+                        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+                        persisted.append(df)
                     sink_results[step.name] = step.fn(df)
                 else:
                     df = step.fn(df)
@@ -120,6 +128,8 @@ class Pipeline:
             observations.append((position, step, obs))
         if not any(s.kind == "sink" for s in self.steps) and self.audit_counts:
             df.write.format("noop").mode("overwrite").save()
+        for cached in persisted:
+            cached.unpersist()
         audit_rows = []
         last_count = None
         for position, step, obs in observations:

@@ -27,6 +27,8 @@ MICROSECOND_TIMESTAMPS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
+# CSV keeps leading and trailing spaces of values (Spark's writer strips them by default).
+CSV_EXACT_TEXT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def spark_format(fmt: str) -> str:
@@ -90,7 +92,10 @@ class FileStore:
 
     @staticmethod
     def _text_defaults(format: str) -> dict:
-        return dict(MICROSECOND_TIMESTAMPS) if format.lower() in ("csv", "json") else {}
+        fmt = format.lower()
+        if fmt == "csv":
+            return {**MICROSECOND_TIMESTAMPS, **CSV_EXACT_TEXT}
+        return dict(MICROSECOND_TIMESTAMPS) if fmt == "json" else {}
 
 
 def layout(df: DataFrame, partition_cols: Sequence[str], cluster_cols: Sequence[str] | None = None) -> DataFrame:

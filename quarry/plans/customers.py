@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from quarry.functions.time import utc_date
 from quarry.operators import ordered
 from quarry.operators.clean import fill_statistic, fill_value
 from quarry.operators.features import scale_column
@@ -222,7 +223,7 @@ def merge_changes(current: DataFrame, updates: DataFrame) -> DataFrame:
         "customer_id",
         *[F.when(changed, F.col(f"__last.{c}")).otherwise(F.col(c)).alias(c)
           for c in ("full_name", "email", "country", "segment")],
-        F.coalesce(F.col("signup_date"), F.to_date(F.col("__first_change"))).alias("signup_date"),
+        F.coalesce(F.col("signup_date"), utc_date("__first_change")).alias("signup_date"),
         *[F.when(changed, F.col(f"__last.{c}")).otherwise(F.col(c)).alias(c) for c in ("loyalty_points", "is_active")],
         F.when(changed, F.col("__last.changed_at")).otherwise(F.col("updated_at")).alias("updated_at"),
     )

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.payload import accepted_events, compact_json, parse_messages, payload_text
+from quarry.functions.time import utc_date, utc_hour_start
 from quarry.operators import ordered
 from quarry.operators.features import one_hot
 from quarry.plans.common import table
@@ -207,7 +208,7 @@ def late_event_report(spark: SparkSession, root: str) -> DataFrame:
     """Per publish hour: events, events over 10 minutes behind publish time, largest delay in seconds."""
     ev = events_per_message(spark, root, keep=("publishTime",))
     delay = (F.unix_micros("publishTime") - F.unix_micros("event_timestamp")) / F.lit(1_000_000.0)
-    return (ev.withColumn("hour_start", F.date_trunc("hour", "publishTime"))
+    return (ev.withColumn("hour_start", utc_hour_start("publishTime"))
             .groupBy("hour_start").agg(
                 F.count(F.lit(1)).alias("events"),
                 F.count_if(delay > LATE_AFTER_MINUTES * 60).cast("long").alias("late_events"),
@@ -324,7 +325,7 @@ FROM it WHERE product_id IS NOT NULL GROUP BY product_id
 def daily_unique_users_approx(spark: SparkSession, root: str) -> DataFrame:
     """Per UTC day: exact events and an approximate distinct user count (HyperLogLog++, 1% error)."""
     ev = events_per_message(spark, root)
-    return ev.groupBy(F.to_date("event_timestamp").alias("day")).agg(
+    return ev.groupBy(utc_date("event_timestamp").alias("day")).agg(
         F.count(F.lit(1)).alias("events"), F.approx_count_distinct("user_id", 0.01).alias("approx_users"))
 
 
@@ -335,7 +336,7 @@ def event_funnel_daily(spark: SparkSession, root: str) -> DataFrame:
     distinct counts, so each level is combined map-side.
     """
     ev = events_per_message(spark, root).where(F.col("user_id").isNotNull())
-    per_user = ev.groupBy(F.to_date("event_timestamp").alias("day"), "user_id").agg(
+    per_user = ev.groupBy(utc_date("event_timestamp").alias("day"), "user_id").agg(
         F.max((F.col("event_type") == "page_view").cast("int")).alias("v"),
         F.max((F.col("event_type") == "add_to_cart").cast("int")).alias("c"),
         F.max((F.col("event_type") == "purchase").cast("int")).alias("p"))

@@ -15,6 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.time import utc_date, utc_hour_label
 from quarry.sources.files import layout
 
 
@@ -133,9 +134,9 @@ class BigQueryWarehouse:
 
 def day_partition(df: DataFrame, ts_column: str, name: str = "partition_day") -> DataFrame:
     """Add the UTC day of a timestamp as a partition column."""
-    return df.withColumn(name, F.to_date(F.col(ts_column)))
+    return df.withColumn(name, utc_date(ts_column))
 
 
 def hour_partition(df: DataFrame, ts_column: str, name: str = "partition_hour") -> DataFrame:
     """Add the UTC hour of a timestamp (``yyyy-MM-dd-HH``) as a partition column."""
-    return df.withColumn(name, F.date_format(F.col(ts_column), "yyyy-MM-dd-HH"))
+    return df.withColumn(name, utc_hour_label(ts_column))

@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from quarry.functions.payload import parse_messages
+from quarry.functions.time import utc_hour_label
 from quarry.operators.clean import drop_nulls, standardize_names, trim_strings
 from quarry.plans.events import DISTINCT_EVENTS_SQL, EVENTS_SQL, purchase_items
 from quarry.plans.loads import IDENTIFIERS, aggregate_daily, drop_repeats
@@ -82,7 +83,7 @@ def event_time_stream(messages: DataFrame, delay: str = EVENT_WATERMARK) -> Data
 
 
 def with_hour(df: DataFrame) -> DataFrame:
-    return df.withColumn("event_hour", F.date_format("event_timestamp", "yyyy-MM-dd-HH"))
+    return df.withColumn("event_hour", utc_hour_label("event_timestamp"))
 
 
 @dataclass(frozen=True)

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.operators.relational import refuse_stream
+
 FILL_STRATEGIES = ("value", "mean", "median", "mode")
 
 
@@ -108,6 +110,7 @@ def fill_statistic(df: DataFrame, columns: Sequence[str], strategy: str = "mean"
     """
     if strategy not in ("mean", "median", "mode"):
         raise ValueError(f"unknown fill strategy {strategy!r}")
+    refuse_stream(df, f"filling with the {strategy}")
     columns = list(columns)
     if not columns:
         return df

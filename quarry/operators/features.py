@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.operators.clean import nan_to_null
+from quarry.operators.relational import refuse_stream
 
 # Amount bin edges of the daily sales job: 0, 50, 100, 500, 1000, infinity.
 SALES_AMOUNT_EDGES = (0.0, 50.0, 100.0, 500.0, 1000.0, math.inf)
@@ -79,6 +80,7 @@ def one_hot(df: DataFrame, column: str, categories: Sequence[str] | None = None,
     spaces turned into ``_``; two values mapping to one name raise.
     """
     if categories is None:
+        refuse_stream(df, "one-hot encoding without given categories")
         values = (df.select(F.col(column).cast("string").alias("v")).where(F.col("v").isNotNull())
                   .distinct().orderBy("v").limit(max_categories + 1).collect())
         if len(values) > max_categories:
@@ -102,6 +104,7 @@ def scale_column(df: DataFrame, column: str, method: str = "minmax") -> DataFram
     standard deviation. NaN counts as missing. A NULL value, or a zero or
     undefined spread, gives NULL.
     """
+    refuse_stream(df, "scaling")
     x = nan_to_null(F.col(column).cast("double"))
     if method == "minmax":
         stats = df.select(F.struct(F.min(x).alias("lo"), F.max(x).alias("hi"))).scalar()

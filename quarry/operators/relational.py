@@ -38,6 +38,13 @@ def _as_list(value: str | Sequence[str] | None) -> list[str]:
     return list(value)
 
 
+def refuse_stream(df: DataFrame, operator: str) -> None:
+    """Raise a clear error for operators that need the whole table (statistics, analytic windows)."""
+    if df.isStreaming:
+        raise ValueError(f"{operator} needs the whole table and cannot run on a stream; "
+                         "apply it per micro-batch with foreachBatch instead")
+
+
 def select_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Keep the named columns in the given order."""
     return df.select(*columns)
@@ -93,6 +100,7 @@ def dedup_ordered(df: DataFrame, columns: Sequence[str] | None, order_by: Sequen
     """
     if keep not in ("first", "last"):
         raise ValueError(f"keep must be 'first' or 'last', not {keep!r}")
+    refuse_stream(df, "ordered deduplication")
     keys = _as_list(columns) or [c for c in df.columns]
     orders = [F.col(o) if isinstance(o, str) else o for o in order_by]
     if not orders:
@@ -164,6 +172,7 @@ def add_window_functions(df: DataFrame, partition_by: str | Sequence[str] | None
     A window without partition keys runs in one task; on large tables give
     keys, or use the bucketed operators in ``quarry.operators.ordered``.
     """
+    refuse_stream(df, "window functions")
     orders = [F.col(o) if isinstance(o, str) else o for o in _as_list(order_by) if o is not None] \
         if not isinstance(order_by, Column) else [order_by]
     if not orders:

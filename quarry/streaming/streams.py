@@ -30,13 +30,6 @@ def trigger_options(trigger: str | None) -> dict:
     return {"processingTime": trigger.strip()}
 
 
-def refuse_stream(df: DataFrame, operator: str) -> None:
-    """Raise a clear error for operators that need the whole table (statistics, analytic windows)."""
-    if df.isStreaming:
-        raise ValueError(f"{operator} needs the whole table and cannot run on a stream; "
-                         "apply it per micro-batch with foreachBatch instead")
-
-
 def write_stream(df: DataFrame, checkpoint: str, output_mode: str = "append", trigger: str | None = "10 seconds",
                  format: str = "parquet", path: str | None = None, table: str | None = None,
                  partition_by: list[str] | None = None, options: Mapping[str, str] | None = None,

@@ -22,7 +22,8 @@ def data_dir(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(cores=4, app_name="quarry-tests", shuffle_partitions=4)
+    session = local_session(cores=4, app_name="quarry-tests", shuffle_partitions=4,
+                            extra={"spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="quarry-test-wh-")})
     session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quarry-test-ckpt-"))
     yield session
     session.stop()

@@ -89,3 +89,26 @@ def test_user_totals_change_log_across_batches(spark):
     land(spark, f"{base}/bus", "b3", [4], user="a")
     assert run() == {"a": 3, "b": 1}
     assert run() == {"a": 3, "b": 1}
+
+
+def test_stream_to_table_and_whole_table_operators_refuse_streams(spark):
+    import pytest
+
+    from quarry.operators import clean, features, relational
+    from quarry.streaming.streams import write_stream
+
+    base = tempfile.mkdtemp(prefix="quarry-tt-")
+    land(spark, f"{base}/bus", "b1", [1, 2, 3])
+    stream = MessageFolder(f"{base}/bus/*").read_stream(spark)
+    q = write_stream(stream.select("messageId", "publishTime"), f"{base}/ckpt", table="quarry_stream_sink",
+                     trigger="available-now")
+    q.awaitTermination()
+    assert spark.table("quarry_stream_sink").count() == 3
+    with pytest.raises(ValueError, match="stream"):
+        features.scale_minmax(stream.selectExpr("1.0 AS x"), "x")
+    with pytest.raises(ValueError, match="stream"):
+        clean.fill_statistic(stream.selectExpr("1.0 AS x"), ["x"], "mean")
+    with pytest.raises(ValueError, match="stream"):
+        relational.add_window_functions(stream, "messageId", "publishTime", {"r": "rank"})
+    with pytest.raises(ValueError):
+        write_stream(stream, f"{base}/c2", trigger="processingTime='10 seconds'", path=f"{base}/o")

@@ -408,3 +408,33 @@ def duplicate_groups(accounts: DataFrame) -> DataFrame:
 def duplicate_customer_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of customer accounts that likely denote one person."""
     return duplicate_groups(_accounts(spark, root))
+
+
+def customer_change_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC day of the change feed: distinct changes by operation, customers touched, repeat deliveries.
+
+    A change counts once however often it is delivered; ``redeliveries``
+    counts the extra copies, to watch the feed's delivery quality.
+    """
+    updates = table(spark, root, "customer_updates")
+    per_change = updates.groupBy("change_id").agg(
+        F.first("op").alias("op"), F.first("customer_id").alias("customer_id"),
+        F.first("changed_at").alias("changed_at"), F.count(F.lit(1)).alias("copies"))
+    return per_change.groupBy(utc_date("changed_at").alias("day")).agg(
+        F.count_if(F.col("op") == "I").cast("long").alias("inserts"),
+        F.count_if(F.col("op") == "U").cast("long").alias("updates"),
+        F.count_if(F.col("op") == "D").cast("long").alias("deletes"),
+        F.count_distinct("customer_id").alias("customers"),
+        F.sum(F.col("copies") - 1).cast("long").alias("redeliveries"))
+
+
+CUSTOMER_CHANGE_ACTIVITY_SQL = """
+WITH c AS (SELECT change_id, any_value(op) AS op, any_value(customer_id) AS customer_id,
+                  any_value(changed_at) AS changed_at, count(*) AS copies
+           FROM customer_updates GROUP BY change_id)
+SELECT CAST(timezone('UTC', changed_at) AS DATE) AS day,
+       count(*) FILTER (WHERE op = 'I')::BIGINT AS inserts, count(*) FILTER (WHERE op = 'U')::BIGINT AS updates,
+       count(*) FILTER (WHERE op = 'D')::BIGINT AS deletes, count(DISTINCT customer_id)::BIGINT AS customers,
+       sum(copies - 1)::BIGINT AS redeliveries
+FROM c GROUP BY 1
+"""

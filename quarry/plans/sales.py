@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.time import utc_date
 from quarry.operators import ordered
 from quarry.operators.clean import fill_statistic
 from quarry.operators.features import SALES_AMOUNT_EDGES, bin_expression, one_hot, scale_column
@@ -581,3 +582,32 @@ SELECT * FROM (
   SELECT 'ingested_at', 'timestamp', count(*), count(*) - count(ingested_at), 0, 0, count(DISTINCT ingested_at)
   FROM raw_transactions)
 """
+
+
+# ---------------------------------------------------------------- landing monitors
+
+# Lines loaded more than this many days after their sale date count as late.
+LATE_LOAD_DAYS = 10
+
+
+def sales_ingest_lag(spark: SparkSession, root: str, late_days: int = LATE_LOAD_DAYS) -> DataFrame:
+    """Per sale date: delivered rows, rows loaded more than ``late_days`` days later, and the largest lag.
+
+    The lag is the UTC date of ingested_at minus the sale date, over every
+    delivered row (re-deliveries and corrections included), so the report
+    shows how long each day keeps changing after it closes.
+    """
+    raw = table(spark, root, "raw_transactions").where(F.col("transaction_date").isNotNull())
+    lag = F.datediff(utc_date("ingested_at"), F.col("transaction_date"))
+    return raw.groupBy("transaction_date").agg(
+        F.count(F.lit(1)).alias("rows_loaded"),
+        F.count_if(lag > late_days).cast("long").alias("late_rows"),
+        F.max(lag).cast("int").alias("max_lag_days"))
+
+
+SALES_INGEST_LAG_SQL = """
+SELECT transaction_date, count(*)::BIGINT AS rows_loaded,
+       count(*) FILTER (WHERE CAST(timezone('UTC', ingested_at) AS DATE) - transaction_date > 10)::BIGINT AS late_rows,
+       max(CAST(timezone('UTC', ingested_at) AS DATE) - transaction_date)::INTEGER AS max_lag_days
+FROM raw_transactions WHERE transaction_date IS NOT NULL GROUP BY 1
+"""

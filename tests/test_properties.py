@@ -78,3 +78,10 @@ def test_custom_step_is_named_and_audited(spark, sf001):
     assert [(r.step_name, r.step_kind) for r in audit] == [("current_lines", "source"),
                                                           ("flag_high_value", "transform")]
     assert audit[0].rows_out == audit[1].rows_out > 0
+
+
+@pytest.mark.parametrize("where", ["sf01", "odd"])
+def test_landing_monitors_match_sql(spark, sf01, where):
+    root = sf01 if where == "sf01" else odd_dir()
+    assert_same(sales.sales_ingest_lag(spark, root), root, sales.SALES_INGEST_LAG_SQL)
+    assert_same(customers.customer_change_activity(spark, root), root, customers.CUSTOMER_CHANGE_ACTIVITY_SQL)

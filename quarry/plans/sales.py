@@ -312,12 +312,25 @@ FROM cur c JOIN product_catalog p ON trim(c.product_id, ' ') = p.product_id
 
 
 def catalog_sales_coverage(spark: SparkSession, root: str) -> DataFrame:
-    """Every catalog product with its current lines, or one row of NULL line columns."""
+    """Every catalog product with its current lines, or one row of NULL line columns.
+
+    The same rows as lines RIGHT JOIN catalog, built so that a hot product
+    never gathers in one task: matched lines come from an inner join with
+    the (small, broadcast) catalog, and products without lines from an anti
+    join of the catalog with the distinct sold product ids (combined
+    map-side). A plain right join could neither broadcast the line side nor
+    split its skewed key.
+    """
     cur = (_lines_with_trimmed_product(spark, root).where(F.col("product_id").isNotNull())
            .select("product_id", "transaction_id", "line_no", "amount"))
     cat = _catalog(spark, root).select("product_id", "product_name", "is_active")
-    return cur.join(cat, "product_id", "right").select(
-        "product_id", "transaction_id", "line_no", "amount", "product_name", "is_active")
+    matched = cur.join(cat, "product_id", "inner")
+    sold = cur.select("product_id").distinct()
+    unsold = (cat.join(sold, "product_id", "left_anti")
+              .withColumns({"transaction_id": F.lit(None).cast("string"), "line_no": F.lit(None).cast("int"),
+                            "amount": F.lit(None).cast("double")}))
+    cols = ["product_id", "transaction_id", "line_no", "amount", "product_name", "is_active"]
+    return matched.select(*cols).unionByName(unsold.select(*cols))
 
 
 CATALOG_SALES_COVERAGE_SQL = f"""

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,21 @@ class StepError(RuntimeError):
     """A pipeline step failed."""
 
 
+def _observed_rows(obs: Observation) -> int:
+    """Rows counted by an observation after its action ran.
+
+    When the planner proves a step's input empty, it removes the observed
+    subplan and no metrics are reported: that step produced no rows.
+    """
+    try:
+        metrics = obs.get
+    except Py4JJavaError as exc:
+        if "toPyRow" in str(exc):  # an empty metrics row: the step was planned away
+            return 0
+        raise
+    return metrics.get("rows", 0)
+
+
 @dataclass
 class Step:
     name: str
@@ -133,7 +149,7 @@ class Pipeline:
         audit_rows = []
         last_count = None
         for position, step, obs in observations:
-            rows = obs.get["rows"] if obs is not None else last_count
+            rows = _observed_rows(obs) if obs is not None else last_count
             last_count = rows
             audit_rows.append((position, step.name, step.kind, rows))
         return RunResult(df, sink_results, audit_rows)

@@ -1,10 +1,11 @@
 """Loading jobs: the daily sales flagship, the cleaned detail table, the sales table
 load with quarantine, the quality gate, landing folders, and warehouse reads and writes.
 
-Write targets live under a warehouse location given by the caller. The
-``*_job`` functions take explicit locations; the ``(spark, root)`` functions
-run them against a fresh folder under the session's shared checkpoint folder
-and return what the job wrote, read back.
+The building blocks (``daily_sales_pipeline``, ``daily_sales_with_detail``,
+``load_sales_table``, ``gated_sales_load``, ``land_by_month``) take their
+target locations from the caller. The ``(spark, root)`` functions run them
+against fresh locations under the session's shared checkpoint folder and
+return what the job wrote, read back.
 """
 
 from __future__ import annotations

@@ -12,7 +12,6 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Spark's Avro source is addressed by class name, which works whether or not
@@ -75,9 +74,9 @@ class FileStore:
         ``error``. With ``partition_by``, ``overwrite`` replaces only the
         partitions present in ``df`` when the session's
         ``spark.sql.sources.partitionOverwriteMode`` is ``dynamic``, and the
-        whole dataset otherwise. ``cluster_by`` stores rows with equal keys
-        together: rows are hash-partitioned on the partition and cluster keys
-        and sorted within each file.
+        whole dataset otherwise. Partitioned writes are laid out by
+        ``layout``; ``cluster_by`` also sorts rows by those keys within each
+        file, storing equal keys together.
         """
         if mode not in SAVE_MODES:
             raise ValueError(f"unknown save mode {mode!r}")

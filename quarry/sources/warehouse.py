@@ -13,7 +13,6 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quarry.functions.time import utc_date, utc_hour_label
 from quarry.sources.files import layout
@@ -53,8 +52,9 @@ class CatalogWarehouse:
         ``mode``: ``overwrite`` replaces the table (or, with a partition field
         and ``replace_partitions``, only the partitions present in ``df``),
         ``append`` adds rows, ``ignore`` leaves an existing table alone and
-        ``error`` fails if it exists. Clustering hash-partitions rows on the
-        partition and cluster keys and sorts them within each file.
+        ``error`` fails if it exists. Rows are laid out with
+        ``quarry.sources.files.layout``: rebalanced by the partition field
+        and, with clustering fields, sorted by them within each file.
         """
         spark = df.sparkSession
         self.ensure_database(spark)

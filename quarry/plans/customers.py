@@ -230,25 +230,47 @@ def merge_changes(current: DataFrame, updates: DataFrame) -> DataFrame:
     return out
 
 
-def merge_into_table(spark: SparkSession, warehouse: CatalogWarehouse, table_name: str, updates: DataFrame) -> str:
-    """Merge a change feed into an existing warehouse table.
+BUCKET_COLUMN = "customer_bucket"
 
-    The merged table is computed from the current table and the feed, its
-    lineage cut with a checkpoint in the shared folder (the table cannot be
-    read while it is overwritten), and written back as the new table content.
+
+def customer_bucket(buckets: int):
+    """Hash bucket of customer_id, the partition column of a merge target."""
+    return F.pmod(F.xxhash64("customer_id"), F.lit(buckets)).cast("int")
+
+
+def create_merge_target(warehouse: CatalogWarehouse, table_name: str, customers: DataFrame, buckets: int) -> str:
+    """Write the customer table partitioned by hash bucket of customer_id, ready for merges."""
+    return warehouse.write(customers.withColumn(BUCKET_COLUMN, customer_bucket(buckets)), table_name,
+                           mode="overwrite", partition_field=BUCKET_COLUMN)
+
+
+def merge_into_table(spark: SparkSession, warehouse: CatalogWarehouse, table_name: str, updates: DataFrame,
+                     buckets: int) -> str:
+    """Merge a change feed into a bucket-partitioned warehouse table.
+
+    Only the buckets holding a changed customer are read (partition pruning)
+    and rewritten (dynamic partition overwrite); the rest of the table is
+    untouched. The merged buckets are checkpointed in the shared folder
+    first, since a partition cannot be overwritten while it is read. The
+    list of touched buckets (at most ``buckets`` numbers) is the only thing
+    collected to the driver.
     """
     name = warehouse.table_name(table_name)
-    merged = merge_changes(spark.table(name), updates).checkpoint()
-    warehouse.write(merged, table_name, mode="overwrite")
+    touched = [r[0] for r in updates.select(customer_bucket(buckets).alias("b")).distinct().collect()]
+    if not touched:
+        return name
+    current = spark.table(name).where(F.col(BUCKET_COLUMN).isin(touched)).drop(BUCKET_COLUMN)
+    merged = merge_changes(current, updates).withColumn(BUCKET_COLUMN, customer_bucket(buckets)).checkpoint()
+    warehouse.write(merged, table_name, mode="overwrite", partition_field=BUCKET_COLUMN)
     return name
 
 
-def customer_updates_merge(spark: SparkSession, root: str) -> DataFrame:
+def customer_updates_merge(spark: SparkSession, root: str, buckets: int = 64) -> DataFrame:
     """The customer table after merging its change feed into it."""
     warehouse = CatalogWarehouse(unique_name("crm"), scratch_path(spark, "crm"))
-    warehouse.write(_accounts(spark, root), "customers", mode="overwrite")
+    create_merge_target(warehouse, "customers", _accounts(spark, root), buckets)
     updates = table(spark, root, "customer_updates")
-    name = merge_into_table(spark, warehouse, "customers", updates)
+    name = merge_into_table(spark, warehouse, "customers", updates, buckets)
     return spark.table(name).select(*CUSTOMER_COLUMNS)
 
 

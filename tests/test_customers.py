@@ -91,9 +91,39 @@ def test_merge_is_idempotent(spark, sf001):
     from quarry.sources.warehouse import CatalogWarehouse
     from quarry.session import scratch_path, unique_name
     wh = CatalogWarehouse(unique_name("crm_test"), scratch_path(spark, "crm_test"))
-    wh.write(customers._accounts(spark, sf001), "customers", mode="overwrite")
+    customers.create_merge_target(wh, "customers", customers._accounts(spark, sf001), buckets=16)
     updates = customers.table(spark, sf001, "customer_updates")
-    name = customers.merge_into_table(spark, wh, "customers", updates)
+    name = customers.merge_into_table(spark, wh, "customers", updates, buckets=16)
     once = rows_of(spark.table(name))
-    customers.merge_into_table(spark, wh, "customers", updates)
+    customers.merge_into_table(spark, wh, "customers", updates, buckets=16)
     assert rows_of(spark.table(name)) == once
+
+
+def test_merge_rewrites_only_touched_buckets(spark, sf001):
+    import os
+    from quarry.sources.warehouse import CatalogWarehouse
+    from quarry.session import scratch_path, unique_name
+    location = scratch_path(spark, "crm_buckets")
+    wh = CatalogWarehouse(unique_name("crm_b"), location)
+    accounts = customers._accounts(spark, sf001)
+    customers.create_merge_target(wh, "customers", accounts, buckets=16)
+    one = accounts.limit(1).selectExpr("9999 AS change_id", "customer_id", "'U' AS op",
+                                       "TIMESTAMP'2030-01-01 00:00:00' AS changed_at", "full_name", "email",
+                                       "country", "segment", "loyalty_points", "is_active")
+    bucket = one.select(customers.customer_bucket(16)).first()[0]
+    local = location.removeprefix("file:")
+    folders = {}
+    for root, _, names in os.walk(local):
+        for n in names:
+            if n.endswith(".parquet"):
+                folders.setdefault(os.path.basename(root), set()).add(n)
+    before = {k: set(v) for k, v in folders.items()}
+    customers.merge_into_table(spark, wh, "customers", one, buckets=16)
+    after = {}
+    for root, _, names in os.walk(local):
+        for n in names:
+            if n.endswith(".parquet"):
+                after.setdefault(os.path.basename(root), set()).add(n)
+    changed = {k for k in after if after[k] != before.get(k)}
+    assert len(before) == 16 and changed == {f"customer_bucket={bucket}"}
+    assert spark.table(wh.table_name("customers")).count() == accounts.count()

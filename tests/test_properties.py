@@ -85,3 +85,20 @@ def test_landing_monitors_match_sql(spark, sf01, where):
     root = sf01 if where == "sf01" else odd_dir()
     assert_same(sales.sales_ingest_lag(spark, root), root, sales.SALES_INGEST_LAG_SQL)
     assert_same(customers.customer_change_activity(spark, root), root, customers.CUSTOMER_CHANGE_ACTIVITY_SQL)
+
+
+def test_cleaning_is_idempotent(spark, sf001):
+    from quarry.operators import clean
+    raw = clean.standardize_names(loads.table(spark, sf001, "raw_transactions"))
+    once = clean.drop_nulls(clean.trim_strings(raw), loads.IDENTIFIERS)
+    twice = clean.drop_nulls(clean.trim_strings(clean.standardize_names(once)), loads.IDENTIFIERS)
+    assert rows_of(once) == rows_of(twice)
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf001):
+    from quarry.plans.common import current_lines
+    raw = loads.table(spark, sf001, "raw_transactions")
+    a = loads.aggregate_daily(loads.drop_repeats(raw.where("customer_id IS NOT NULL")))
+    b = loads.aggregate_daily(loads.drop_repeats(raw.repartition(7, "region").where("customer_id IS NOT NULL")))
+    assert rows_of(a) == rows_of(b)
+    assert rows_of(current_lines(raw)) == rows_of(current_lines(raw.repartition(5)))

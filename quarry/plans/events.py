@@ -404,3 +404,37 @@ SELECT json_extract_string(j, '$.event_id') AS event_id, json_extract_string(j,
        json_extract_string(j, '$.properties') AS properties, CASE WHEN j IS NULL THEN t END AS raw_record
 FROM obj
 """
+
+
+def bus_quarantine_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC publish hour and reason: bus messages (each messageId once) the ingestion quarantines.
+
+    Reasons: ``invalid_utf8``, ``not_json_object``, ``missing_event_id``,
+    ``missing_event_type``, ``bad_timestamp``; a rising count points at a
+    publisher sending malformed payloads.
+    """
+    parsed = parse_messages(bus(spark, root).dropDuplicates(["messageId"]))
+    rejected = parsed.where(F.col("reject_reason").isNotNull())
+    return rejected.groupBy(utc_hour_start("publishTime").alias("hour_start"),
+                            F.col("reject_reason").alias("reason")).agg(F.count(F.lit(1)).alias("messages"))
+
+
+BUS_QUARANTINE_REPORT_SQL = r"""
+WITH msg AS (SELECT DISTINCT ON (messageId) messageId, data, publishTime FROM bus_messages),
+txt AS (SELECT messageId, publishTime, try(decode(data)) AS t FROM msg),
+obj AS (SELECT messageId, publishTime, t,
+               CASE WHEN json_valid(t) THEN CASE WHEN json_type(t) = 'OBJECT' THEN t END END AS j FROM txt),
+f AS (SELECT *, json_extract_string(j, '$.event_id') AS event_id, json_extract_string(j, '$.event_type') AS event_type,
+             json_extract_string(j, '$.timestamp') AS ts_text FROM obj),
+p AS (SELECT *, CASE
+        WHEN regexp_full_match(ts_text, '-?[0-9]{1,18}') THEN epoch_ms(ts_text::BIGINT)::TIMESTAMPTZ
+        WHEN regexp_full_match(ts_text,
+          '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:?[0-9]{2})?')
+          THEN try_cast(ts_text AS TIMESTAMPTZ) END AS event_timestamp FROM f),
+r AS (SELECT publishTime, CASE WHEN t IS NULL THEN 'invalid_utf8' WHEN j IS NULL THEN 'not_json_object'
+                               WHEN event_id IS NULL THEN 'missing_event_id'
+                               WHEN event_type IS NULL THEN 'missing_event_type'
+                               WHEN event_timestamp IS NULL THEN 'bad_timestamp' END AS reason FROM p)
+SELECT date_trunc('hour', publishTime) AS hour_start, reason, count(*)::BIGINT AS messages
+FROM r WHERE reason IS NOT NULL GROUP BY 1, 2
+"""

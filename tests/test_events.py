@@ -19,6 +19,7 @@ CASES = [
     (events.purchased_item_counts, events.PURCHASED_ITEM_COUNTS_SQL),
     (events.event_funnel_daily, events.EVENT_FUNNEL_DAILY_SQL),
     (events.event_payload_json_scan, events.EVENT_PAYLOAD_JSON_SCAN_SQL),
+    (events.bus_quarantine_report, events.BUS_QUARANTINE_REPORT_SQL),
 ]
 
 

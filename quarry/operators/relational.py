@@ -173,11 +173,11 @@ def add_window_functions(df: DataFrame, partition_by: str | Sequence[str] | None
     keys, or use the bucketed operators in ``quarry.operators.ordered``.
     """
     refuse_stream(df, "window functions")
-    orders = [F.col(o) if isinstance(o, str) else o for o in _as_list(order_by) if o is not None] \
-        if not isinstance(order_by, Column) else [order_by]
-    if not orders:
+    specs = [order_by] if isinstance(order_by, Column) else _as_list(order_by)
+    if not specs:
         raise ValueError("window functions need an order")
-    first_order = _as_list(order_by)[0] if not isinstance(order_by, Column) else None
+    orders = [F.col(o) if isinstance(o, str) else o for o in specs]
+    first_order = specs[0] if isinstance(specs[0], str) else None
     w = Window.partitionBy(*_as_list(partition_by)).orderBy(*orders)
     new = {}
     for name, spec in functions.items():
@@ -192,7 +192,7 @@ def add_window_functions(df: DataFrame, partition_by: str | Sequence[str] | None
             new[name] = F.count(F.lit(1)).over(w)
         elif func in ("lag", "lead"):
             column = args[0] if args else first_order
-            if column is None or not isinstance(column, (str, Column)):
+            if column is None:
                 raise ValueError(f"{func} needs a column when the order is an expression")
             offset = args[1] if len(args) > 1 else 1
             fn = F.lag if func == "lag" else F.lead

@@ -29,6 +29,7 @@ from quarry.plans.loads import IDENTIFIERS, aggregate_daily, drop_repeats
 from quarry.plans.common import table
 from quarry.session import scratch_path
 from quarry.sources.bus import MessageFolder
+from quarry.sources.files import layout
 
 # How long a message id is remembered to drop redeliveries, measured in publish time.
 REDELIVERY_HORIZON = "1 hour"
@@ -399,7 +400,13 @@ class DailySalesUpdater:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        clean = drop_nulls(trim_strings(standardize_names(batch)), IDENTIFIERS)
+        clean = drop_nulls(trim_strings(standardize_names(batch)), IDENTIFIERS).persist()
+        try:
+            self._merge(spark, clean)
+        finally:
+            clean.unpersist()
+
+    def _merge(self, spark: SparkSession, clean: DataFrame) -> None:
         days = [r[0] for r in clean.select("transaction_date").distinct().collect()]
         if not days:
             return
@@ -412,8 +419,9 @@ class DailySalesUpdater:
             merged = drop_repeats(clean)
         merged = merged.checkpoint()
         opts = {"partitionOverwriteMode": "dynamic"}
-        merged.write.mode("overwrite").options(**opts).partitionBy("transaction_date").parquet(self.clean_path)
-        (aggregate_daily(merged).write.mode("overwrite").options(**opts)
+        (layout(merged, ["transaction_date"]).write.mode("overwrite").options(**opts)
+         .partitionBy("transaction_date").parquet(self.clean_path))
+        (layout(aggregate_daily(merged), ["transaction_date"]).write.mode("overwrite").options(**opts)
          .partitionBy("transaction_date").parquet(self.daily_path))
 
 

@@ -90,15 +90,20 @@ FROM e WHERE event_id IS NOT NULL GROUP BY event_id
 # ---------------------------------------------------------------- per-user order
 
 
-def next_user_event(spark: SparkSession, root: str) -> DataFrame:
+# Width of the time slots that split one user's events across tasks (seconds).
+USER_SLOT_SECONDS = 3600
+
+
+def next_user_event(spark: SparkSession, root: str, slot_seconds: int = USER_SLOT_SECONDS) -> DataFrame:
     """Each user event with the type and time of the user's next event.
 
-    Ordered per (user, hour) and carried across hours through a per-hour
-    summary, so one very active user is spread over many tasks.
+    Ordered per (user, time slot) and carried across slots through a
+    per-slot summary, so one very active user is spread over many tasks;
+    narrow ``slot_seconds`` when a single user's slot grows too large.
     """
     ev = events_per_event(spark, root).where(F.col("user_id").isNotNull())
     out = ordered.neighbour(ev, ["user_id"], ["event_timestamp", "event_id"],
-                            bucket=ordered.time_bucket("event_timestamp", 3600),
+                            bucket=ordered.time_bucket("event_timestamp", slot_seconds),
                             carry=["event_type", "event_timestamp"], prefix="next_", null_keys=False)
     return out.select("event_id", "user_id", "event_timestamp", "next_event_type",
                       F.col("next_event_timestamp").alias("next_event_at"))
@@ -113,11 +118,11 @@ WINDOW w AS (PARTITION BY user_id ORDER BY event_timestamp, event_id)
 """
 
 
-def user_running_event_count(spark: SparkSession, root: str) -> DataFrame:
+def user_running_event_count(spark: SparkSession, root: str, slot_seconds: int = USER_SLOT_SECONDS) -> DataFrame:
     """Running count of each user's events of each type in event-time order (ties share the count)."""
     ev = events_per_event(spark, root).where(F.col("user_id").isNotNull())
     out = ordered.running_count(ev, ["user_id", "event_type"], ["event_timestamp"],
-                                bucket=ordered.time_bucket("event_timestamp", 3600), name="running_count",
+                                bucket=ordered.time_bucket("event_timestamp", slot_seconds), name="running_count",
                                 ties_share=True, null_keys=False)
     return out.select("event_id", "user_id", "event_type", "event_timestamp", "running_count")
 
@@ -168,9 +173,11 @@ WHERE p.event_type = 'purchase' AND v.event_type = 'page_view'
 SESSION_GAP_SECONDS = 30 * 60
 
 
-def sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+def sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
+             slot_seconds: int = USER_SLOT_SECONDS) -> DataFrame:
     """Per user, sessions closed by a gap longer than ``gap_seconds``, with bounds and counts."""
-    started = ordered.session_starts(events, ["user_id"], "event_timestamp", gap_seconds, null_keys=False)
+    started = ordered.session_starts(events, ["user_id"], "event_timestamp", gap_seconds,
+                                     bucket_seconds=slot_seconds, null_keys=False)
     gap = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(gap_seconds))
     return started.groupBy("user_id", "session_start").agg(
         (F.max("event_timestamp") + gap).alias("session_end"),

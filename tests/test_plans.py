@@ -51,3 +51,32 @@ def test_latest_version_is_a_partial_top1_before_the_shuffle(spark, sf001):
     text = plan_text(sales.refund_lines(spark, sf001))
     assert text.count("WindowGroupLimit") >= 2
     assert "Partial" in text
+
+
+def test_building_transforms_starts_no_job(spark, sf001):
+    from quarry.operators import clean, features, ordered, quality, relational
+    from quarry.plans.common import current_lines
+    tracker = spark.sparkContext.statusTracker()
+    raw = sales.table(spark, sf001, "raw_transactions")
+    raw.schema  # reading a file's footer is the source's job, not the transforms'
+    spark.sparkContext.setJobGroup("quarry-build-only", "building plans")
+    try:
+        built = [
+            current_lines(raw),
+            clean.fill_statistic(raw, ["amount", "quantity"], "mean"),
+            clean.fill_statistic(raw, ["quantity"], "median"),
+            clean.fill_statistic(raw, ["region"], "mode"),
+            features.scale_column(raw, "amount", "standard"),
+            features.one_hot(raw, "region", ["North", "South"]),
+            features.bin_column(raw, "amount", [0, 50, 100]),
+            relational.add_window_functions(raw, "region", "amount", {"r": "rank"}),
+            relational.aggregate(raw, "region", {"amount": ["sum", "count_distinct"]}),
+            ordered.rank_desc(raw, ["region"], "amount", "k"),
+            ordered.session_starts(raw.where("customer_id IS NOT NULL"), ["customer_id"], "ingested_at", 1800),
+            quality.rule_report(raw, [quality.not_null("amount")]),
+            quality.profile_columns(raw),
+        ]
+        assert all(df.columns for df in built)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert list(tracker.getJobIdsForGroup("quarry-build-only")) == []

@@ -17,9 +17,10 @@ from quarry.operators import ordered
 from quarry.operators.clean import fill_statistic, fill_value
 from quarry.operators.features import scale_column
 from quarry.operators.graph import connected_components
-from quarry.operators.quality import compare_tables, row_diff, validate_copy
+from quarry.operators.quality import compare_tables, row_diff
 from quarry.operators.relational import join
 from quarry.plans.common import table
+from quarry.plans.pipeline import migrate as migrate_dataset
 from quarry.session import scratch_path, unique_name
 from quarry.sources.jdbc import JdbcDatabase, embedded_database
 from quarry.sources.warehouse import CatalogWarehouse
@@ -125,10 +126,9 @@ def migrate(source: DataFrame, target: CatalogWarehouse, table_name: str) -> Dat
     of all columns; any difference raises ``QualityGateError``.
     """
     spark = source.sparkSession
-    name = target.write(source, table_name, mode="overwrite")
-    copied = spark.table(name)
-    validate_copy(source, copied)
-    return copied
+    name = target.table_name(table_name)
+    return migrate_dataset(source, lambda df: target.write(df, table_name, mode="overwrite"),
+                           lambda: spark.table(name))
 
 
 def customer_migration(spark: SparkSession, root: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.operators.quality import QualityGateError, Rule, enforce
+from quarry.operators.quality import QualityGateError, Rule, enforce, validate_copy
 
 AUDIT_SCHEMA = T.StructType([
     T.StructField("step_position", T.IntegerType(), False),
@@ -97,11 +97,28 @@ class Pipeline:
     def transform(self, fn: Callable[[DataFrame], DataFrame], name: str | None = None) -> "Pipeline":
         return self._add("transform", fn, name)
 
-    def quality(self, check: Callable[[DataFrame], DataFrame] | Sequence[Rule], name: str | None = None) -> "Pipeline":
+    def quality(self, check: Callable[[DataFrame], DataFrame | bool] | Sequence[Rule],
+                name: str | None = None) -> "Pipeline":
+        """Add a quality step: rules, a table check returning a boolean, or a cleaning function.
+
+        A list of ``Rule`` or a check returning a boolean stops the run with
+        ``QualityGateError`` when it fails and passes rows on unchanged
+        otherwise; a function returning a DataFrame replaces the table
+        (for example, dropping rows that miss an identifier).
+        """
         if isinstance(check, (list, tuple)):
             rules = list(check)
             return self._add("quality", lambda df: enforce(df, rules)[0], name)
-        return self._add("quality", check, name)
+
+        def gate(df: DataFrame) -> DataFrame:
+            result = check(df)
+            if isinstance(result, DataFrame):
+                return result
+            if not result:
+                raise QualityGateError(f"quality check {name or getattr(check, '__name__', 'check')!r} failed")
+            return df
+
+        return self._add("quality", gate, name)
 
     def sink(self, fn: Callable[[DataFrame], object], name: str | None = None) -> "Pipeline":
         return self._add("sink", fn, name)
@@ -153,3 +170,19 @@ class Pipeline:
             last_count = rows
             audit_rows.append((position, step.name, step.kind, rows))
         return RunResult(df, sink_results, audit_rows)
+
+
+def migrate(source: DataFrame, write: Callable[[DataFrame], object], read_back: Callable[[], DataFrame],
+            validate: bool = True) -> DataFrame:
+    """Copy a dataset to another store or format, then check the copy against the source.
+
+    ``write`` stores the source (replacing any earlier content) and
+    ``read_back`` reads the stored copy. Validation compares schema, row
+    count and an order-independent checksum of all columns and raises
+    ``QualityGateError`` on any difference. Returns the copy as read back.
+    """
+    write(source)
+    copy = read_back()
+    if validate:
+        validate_copy(source, copy)
+    return copy

@@ -54,3 +54,21 @@ def test_sql_step_leaves_no_view(spark):
     out = sql_transform(small(spark), query, view_name="events")
     assert [tuple(r) for r in out.orderBy("id").collect()] == [(1, "1"), (2, "1"), (3, "1")]
     assert not spark.catalog.tableExists("events")
+
+
+def test_boolean_quality_check_and_file_migration(spark, tmp_path):
+    from quarry.operators.quality import QualityGateError
+    from quarry.plans.pipeline import migrate
+    from quarry.sources.files import FileStore
+
+    ok = Pipeline("p").source(small).quality(lambda df: df.count() == 3, "three_rows").run(spark)
+    assert ok.output.count() == 3
+    with pytest.raises(QualityGateError, match="not_empty_values"):
+        Pipeline("p").source(small).quality(lambda df: df.where("v IS NULL").count() == 0, "not_empty_values") \
+            .run(spark)
+    store = FileStore(str(tmp_path))
+    copy = migrate(small(spark), lambda df: store.write(df, "copy", format="avro"),
+                   lambda: store.read(spark, "copy", format="avro"))
+    assert copy.count() == 3
+    with pytest.raises(QualityGateError):
+        migrate(small(spark), lambda df: store.write(df.limit(2), "bad"), lambda: store.read(spark, "bad"))

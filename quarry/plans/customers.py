@@ -265,8 +265,13 @@ def merge_into_table(spark: SparkSession, warehouse: CatalogWarehouse, table_nam
     return name
 
 
-def customer_updates_merge(spark: SparkSession, root: str, buckets: int = 64) -> DataFrame:
-    """The customer table after merging its change feed into it."""
+def customer_updates_merge(spark: SparkSession, root: str, buckets: int = 16) -> DataFrame:
+    """The customer table after merging its change feed into it.
+
+    ``buckets`` sets how finely the table is split for merges; size it so a
+    bucket holds a few hundred megabytes (for example 1024 for a 300 GB
+    customer table).
+    """
     warehouse = CatalogWarehouse(unique_name("crm"), scratch_path(spark, "crm"))
     create_merge_target(warehouse, "customers", _accounts(spark, root), buckets)
     updates = table(spark, root, "customer_updates")

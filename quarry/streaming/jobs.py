@@ -104,7 +104,9 @@ def start_realtime_events_load(spark: SparkSession, source: MessageFolder, event
     """
     parsed = parse_messages(messages_once(source.read_stream(spark)))
     trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
-    good = with_hour(accepted(parsed))
+    # Contiguous (hour, event id) ranges per task: each task writes few hour folders, and a busy
+    # hour is still spread over many tasks.
+    good = with_hour(accepted(parsed)).repartitionByRange("event_hour", "event_id")
     bad = parsed.where(F.col("reject_reason").isNotNull()).select(
         "messageId", "publishTime", F.col("reject_reason").alias("reason"), "payload")
     q1 = (good.writeStream.format("parquet").outputMode("append").partitionBy("event_hour")

@@ -24,7 +24,7 @@ from quarry.plans.common import (AMOUNT_SQL, CURRENT_LINES_SQL, MONEY_SUM_SQL, a
                                  money_sum, table)
 from quarry.plans.pipeline import Pipeline, RunResult
 from quarry.session import scratch_path, unique_name
-from quarry.sources.files import FileStore
+from quarry.sources.files import FileStore, layout
 from quarry.sources.warehouse import CatalogWarehouse
 
 # The warehouse sales table: column order, types and required (non-nullable) columns.
@@ -152,7 +152,8 @@ def daily_sales_with_detail(spark: SparkSession, landing: FileStore, pattern: st
     source = standardize_names(landing.read(spark, pattern)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         detail = clean_detail(source)
-        detail.write.mode("overwrite").partitionBy("transaction_date").parquet(detail_path)
+        layout(detail, ["transaction_date"]).write.mode("overwrite").partitionBy("transaction_date") \
+            .parquet(detail_path)
         daily = (Pipeline("daily_sales")
                  .source(lambda _: source, "read_source")
                  .transform(trim_strings, "trim_strings")

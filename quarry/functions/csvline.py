@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
 # A well-formed line: fields separated by commas, nothing else.
 WELL_FORMED = rf"^{FIELD}(?:,{FIELD})*$"
-# Each field with the comma before it (or the line start).
-FIELD_WITH_SEPARATOR = rf'(?:^|,)({FIELD})'
+# Each field with the comma before it; lines get a leading comma so every match consumes its
+# separator (an empty first field would otherwise be a zero-length match that skips the next comma).
+FIELD_WITH_SEPARATOR = rf',({FIELD})'
 
 DATE = r"^\d{4}-\d{2}-\d{2}$"
 DECIMAL = r"^-?\d+(\.\d+)?$"
@@ -35,7 +36,7 @@ def well_formed(line: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """The line's fields, unquoted (``""`` inside quotes becomes ``"``)."""
-    raw = F.regexp_extract_all(line, F.lit(FIELD_WITH_SEPARATOR), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_WITH_SEPARATOR), 1)
     return F.transform(raw, lambda f: F.when(
         f.startswith('"'), F.regexp_replace(F.substring(f, F.lit(2), F.length(f) - 2), '""', '"')
     ).otherwise(f))

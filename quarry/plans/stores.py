@@ -111,7 +111,7 @@ STORE_ROWS_SQL = r"""
 d AS (SELECT file_path AS source_file, line_number, regexp_replace(line, '\r$', '') AS text
       FROM store_csv_lines WHERE line_number > 1),
 f AS (SELECT *, list_transform(
-               regexp_extract_all(text, '(?:^|,)("(?:[^"]|"")*"|[^,"]*)', 1),
+               regexp_extract_all(',' || text, ',("(?:[^"]|"")*"|[^,"]*)', 1),
                lambda x: CASE WHEN starts_with(x, '"') THEN replace(x[2:length(x) - 1], '""', '"') ELSE x END) AS v
       FROM d WHERE text <> ''
         AND regexp_full_match(text, '(?:"(?:[^"]|"")*"|[^,"]*)(?:,(?:"(?:[^"]|"")*"|[^,"]*))*')),

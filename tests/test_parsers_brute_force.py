@@ -95,3 +95,40 @@ def test_payload_fields_match_python_json(spark):
         assert r.properties == as_text(want.get("properties"))
         ts = want.get("timestamp")
         assert (r.event_timestamp is None) == (ts is None or ts == "11/01/2024")
+
+
+def test_event_time_matches_python_datetime(spark):
+    from quarry.functions.payload import parse_event_time
+    rng = random.Random(5)
+    cases = []
+    for i in range(300):
+        instant = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(
+            seconds=rng.randrange(0, 400 * 86400), microseconds=rng.randrange(0, 1_000_000))
+        kind = rng.randrange(6)
+        if kind == 0:
+            text, want = instant.strftime("%Y-%m-%dT%H:%M:%S.%fZ"), instant
+        elif kind == 1:
+            offset = dt.timedelta(minutes=rng.choice([-300, -30, 0, 60, 330]))
+            local = instant.astimezone(dt.timezone(offset))
+            zone = local.strftime("%z")
+            zone = zone[:3] + ":" + zone[3:] if rng.random() < 0.5 else zone
+            digits = rng.randrange(1, 7)
+            frac = local.strftime("%f")[:digits]
+            text = local.strftime("%Y-%m-%dT%H:%M:%S.") + frac + zone
+            want = local.replace(microsecond=int(frac.ljust(6, "0"))).astimezone(dt.timezone.utc)
+        elif kind == 2:
+            text, want = instant.strftime("%Y-%m-%d %H:%M:%S"), instant.replace(microsecond=0)
+        elif kind == 3:
+            millis = int(instant.timestamp() * 1000)
+            text = str(millis)
+            want = dt.datetime.fromtimestamp(millis / 1000, dt.timezone.utc)
+        elif kind == 4:
+            text, want = instant.strftime("%Y-%m-%dT%H:%M:%S"), instant.replace(microsecond=0)
+        else:
+            text, want = rng.choice(["11/01/2024", "yesterday", "2024-13-45T00:00:00Z", "", "2024-11-01"]), None
+        cases.append((i, text, want))
+    df = spark.createDataFrame([(i, t) for i, t, _ in cases], "id int, t string")
+    got = {r.id: r.ts for r in df.select("id", F.unix_micros(parse_event_time(F.col("t"))).alias("ts")).collect()}
+    for i, text, want in cases:
+        expected = None if want is None else round(want.timestamp() * 1_000_000)
+        assert got[i] == expected, text

@@ -144,6 +144,8 @@ def rank_desc(df: DataFrame, keys: Sequence[str], value: str, name: str, dense:
     ``buckets`` ranges at approximate quantiles; ranks are local ranks plus
     the counts of all higher ranges, so a key with few distinct values (a
     handful of regions over millions of customers) still ranks in parallel.
+    Each key keeps one quantile sketch, so this suits few large keys; for
+    many small keys a plain ``rank`` window already spreads over tasks.
     """
     keys = list(keys)
     fractions = [i / buckets for i in range(1, buckets)]

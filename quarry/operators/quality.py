@@ -226,7 +226,3 @@ def profile_columns(df: DataFrame) -> DataFrame:
         for i, f in enumerate(df.schema.fields)
     ])).alias("p")
     return wide.select(rows).select("p.*")
-
-
-def required_columns(schema: T.StructType) -> Mapping[str, T.DataType]:
-    return {f.name: f.dataType for f in schema.fields if not f.nullable}

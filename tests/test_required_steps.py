@@ -66,3 +66,15 @@ def test_hot_key_windows_partition_by_key_and_bucket(spark, sf001):
         text = df._jdf.queryExecution().executedPlan().toString()
         windows = [line for line in text.splitlines() if "Window [" in line]
         assert windows and any("__quarry_bucket" in line.split("], [", 1)[-1] for line in windows)
+
+
+def test_sales_table_files_are_sorted_by_cluster_keys(spark, sf001):
+    wh = CatalogWarehouse("quarry_cluster_test", scratch_path(spark, "cluster_wh"))
+    name = loads.load_sales_table(spark, loads.table(spark, sf001, "raw_transactions"), wh,
+                                  scratch_path(spark, "cluster_q"))
+    files = spark.table(name).inputFiles()
+    assert files
+    for path in files[:20]:
+        keys = [(r.product_id, r.region or "") for r in spark.read.parquet(path).select("product_id", "region")
+                .collect()]
+        assert keys == sorted(keys), path

@@ -13,7 +13,7 @@ LINE_KEY = ("transaction_id", "line_no")
 # Columns that break ties between versions loaded at the same time, in this order.
 VERSION_TIEBREAK = ("transaction_date", "product_id", "customer_id", "amount", "quantity", "region")
 
-# Reference SQL fragments (DuckDB) shared by the per-query reference statements.
+# Expected-result SQL fragments (DuckDB) shared by the per-query statements.
 CURRENT_LINES_SQL = (
     "cur AS (SELECT * FROM raw_transactions QUALIFY row_number() OVER "
     "(PARTITION BY transaction_id, line_no ORDER BY ingested_at DESC, "

@@ -23,7 +23,7 @@ from quarry.sources.files import FileStore
 # Event types of the app, in their documented order.
 EVENT_TYPES = ("page_view", "click", "search", "add_to_cart", "purchase", "login", "logout")
 
-# Reference SQL (DuckDB): accepted events, each messageId once.
+# Expected-result SQL (DuckDB): accepted events, each messageId once.
 EVENTS_SQL = r"""
 msg AS (SELECT DISTINCT ON (messageId) messageId, data, publishTime FROM bus_messages),
 txt AS (SELECT messageId, publishTime, try(decode(data)) AS t FROM msg),
@@ -40,7 +40,7 @@ parsed AS (SELECT *, CASE
                THEN try_cast(ts_text AS TIMESTAMPTZ) END AS event_timestamp FROM raw),
 events AS (SELECT * FROM parsed WHERE event_id IS NOT NULL AND event_type IS NOT NULL AND event_timestamp IS NOT NULL)"""
 
-# Reference SQL (DuckDB): accepted events, each event_id once.
+# Expected-result SQL (DuckDB): accepted events, each event_id once.
 DISTINCT_EVENTS_SQL = EVENTS_SQL + """,
 dev AS (SELECT DISTINCT ON (event_id) * FROM events)"""
 

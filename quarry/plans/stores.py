@@ -106,7 +106,7 @@ def store_csv_ingest(spark: SparkSession, root: str) -> DataFrame:
     return store.read(spark, "rows").select(*STORE_ROW_COLUMNS)
 
 
-# Reference SQL (DuckDB): valid store rows, parsed with the same rules.
+# Expected-result SQL (DuckDB): valid store rows, parsed with the same rules.
 STORE_ROWS_SQL = r"""
 d AS (SELECT file_path AS source_file, line_number, regexp_replace(line, '\r$', '') AS text
       FROM store_csv_lines WHERE line_number > 1),

@@ -1,4 +1,4 @@
-"""Customer jobs against reference SQL, plus brute-force checks where SQL cannot state the result."""
+"""Customer jobs against expected-result SQL, plus brute-force checks where SQL cannot state the result."""
 
 from __future__ import annotations
 
@@ -24,7 +24,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf01, job, sql):
+def test_matches_expected_sql(spark, sf01, job, sql):
     assert_same(job(spark, sf01), sf01, sql)
 
 

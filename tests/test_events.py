@@ -1,4 +1,4 @@
-"""Batch event jobs against reference SQL, with brute-force checks for the approximate ones."""
+"""Batch event jobs against expected-result SQL, with brute-force checks for the approximate ones."""
 
 from __future__ import annotations
 
@@ -24,7 +24,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf01, job, sql):
+def test_matches_expected_sql(spark, sf01, job, sql):
     assert_same(job(spark, sf01), sf01, sql)
 
 

@@ -1,4 +1,4 @@
-"""Sales jobs against their reference SQL in DuckDB, on the sf0.01 tables."""
+"""Sales jobs against their expected-result SQL in DuckDB, on the sf0.01 tables."""
 
 from __future__ import annotations
 
@@ -32,5 +32,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf01, job, sql):
+def test_matches_expected_sql(spark, sf01, job, sql):
     assert_same(job(spark, sf01), sf01, sql)

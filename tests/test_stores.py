@@ -1,4 +1,4 @@
-"""Store CSV jobs against reference SQL, plus made-up lines with every kind of fault."""
+"""Store CSV jobs against expected-result SQL, plus made-up lines with every kind of fault."""
 
 from __future__ import annotations
 
@@ -16,7 +16,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf01, job, sql):
+def test_matches_expected_sql(spark, sf01, job, sql):
     assert_same(job(spark, sf01), sf01, sql)
 
 

@@ -1,4 +1,4 @@
-"""Streaming jobs: final tables against reference SQL, restarts, and bounded lateness."""
+"""Streaming jobs: final tables against expected-result SQL, restarts, and bounded lateness."""
 
 from __future__ import annotations
 
@@ -19,7 +19,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_final_table_matches_reference_sql(spark, sf01, job, sql):
+def test_final_table_matches_expected_sql(spark, sf01, job, sql):
     assert_same(job(spark, sf01), sf01, sql)
 
 

@@ -457,7 +457,7 @@ WHERE c.customer_id IS NOT NULL AND c.customer_id <> ''
 GROUP BY c.customer_id
 """
 
-# Reference date for customer tenure.
+# Date from which customer tenure is counted.
 TENURE_REFERENCE_DATE = "2024-12-01"
 # Customer segments flagged in the feature table.
 SEGMENTS = ("consumer", "small_business", "enterprise")

@@ -76,8 +76,8 @@ def _statistic(df: DataFrame, column: str, strategy: str, exact: bool) -> Column
             if _is_float(dtype):
                 ordered = f"nanvl({ordered}, CAST(NULL AS DOUBLE))"
             return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {ordered})")
-        # An observed value within 1% rank error (accuracy 100 => error 1/100).
-        return F.percentile_approx(value, 0.5, 100)
+        # An observed value within 0.1% rank error (accuracy 1000), inside the usual 1% allowance.
+        return F.percentile_approx(value, 0.5, 1000)
     raise ValueError(f"unknown fill strategy {strategy!r}")
 
 
@@ -103,7 +103,7 @@ def fill_statistic(df: DataFrame, columns: Sequence[str], strategy: str = "mean"
     """Fill missing values with a statistic of the whole column.
 
     ``strategy`` is ``mean``, ``median`` (an observed value, approximate within
-    1% rank error unless ``exact``) or ``mode`` (smallest value wins ties).
+    0.1% rank error unless ``exact``) or ``mode`` (smallest value wins ties).
     NaN counts as missing. The filled value is cast back to the column type,
     so an integer column keeps its type (a mean of 1.5 becomes 1). A column
     that is missing everywhere stays as it is.

@@ -261,7 +261,7 @@ FROM cur
 
 
 def quantity_fill_median(spark: SparkSession, root: str) -> DataFrame:
-    """Missing quantities filled with an approximate median (an observed value, 1% rank error)."""
+    """Missing quantities filled with an approximate median: an observed value within 0.1% rank error."""
     cur = _lines(spark, root).select("transaction_id", "line_no", "quantity")
     return fill_statistic(cur, ["quantity"], "median")
 

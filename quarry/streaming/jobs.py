@@ -179,6 +179,30 @@ SELECT event_id, event_timestamp, event_type, user_id, properties FROM dev
 """
 
 
+# ---------------------------------------------------------------- lateness monitor
+
+
+def start_late_event_report(spark: SparkSession, source: MessageFolder, target: StreamTarget,
+                            horizon: str = REDELIVERY_HORIZON, late_after_seconds: int = 600) -> StreamingQuery:
+    """Hourly lateness of the bus, appended once each publish hour closes.
+
+    One watermark on publish time both drops redeliveries and closes hours,
+    so state holds only the open hours and the recent message ids. Each row:
+    hour_start, events, late_events (more than ``late_after_seconds`` behind
+    publish time) and max_delay_seconds; hours still open when the stream
+    stops are emitted by the next run.
+    """
+    ev = event_stream_per_message(source.read_stream(spark), keep=("publishTime",))
+    delay = (F.unix_micros("publishTime") - F.unix_micros("event_timestamp")) / F.lit(1_000_000.0)
+    hourly = (ev.groupBy(F.window("publishTime", "1 hour"))
+              .agg(F.count(F.lit(1)).alias("events"),
+                   F.count_if(delay > late_after_seconds).cast("long").alias("late_events"),
+                   F.max(delay).alias("max_delay_seconds"))
+              .select(F.col("window.start").alias("hour_start"), "events", "late_events", "max_delay_seconds"))
+    return (hourly.writeStream.format("parquet").outputMode("append")
+            .option("checkpointLocation", target.checkpoint).trigger(availableNow=True).start(target.path))
+
+
 # ---------------------------------------------------------------- upserted tables
 
 

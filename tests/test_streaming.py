@@ -36,3 +36,18 @@ def test_window_counts_close_all_but_the_last_windows(spark, sf01):
     for ws, user, etype, n in closed:
         assert got.get((ws.replace(tzinfo=None) if ws.tzinfo else ws, user, etype)) == n or \
             got.get((ws, user, etype)) == n
+
+
+def test_streaming_lateness_report_equals_batch_on_closed_hours(spark, sf01):
+    import tempfile
+
+    from quarry.plans import events
+    base = tempfile.mkdtemp(prefix="quarry-late-")
+    target = jobs.StreamTarget(f"{base}/data", f"{base}/checkpoint")
+    jobs.run_to_end(jobs.start_late_event_report(spark, jobs.bus_source(sf01), target))
+    streamed = {r.hour_start: tuple(r)[1:] for r in spark.read.parquet(target.path).collect()}
+    batch = {r.hour_start: tuple(r)[1:] for r in events.late_event_report(spark, sf01).collect()}
+    assert streamed and set(streamed) < set(batch)
+    for hour, values in streamed.items():
+        assert values == batch[hour]
+    assert len(batch) - len(streamed) <= 2  # the hours still open at the end of the stream

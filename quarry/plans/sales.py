@@ -624,3 +624,40 @@ SELECT transaction_date, count(*)::BIGINT AS rows_loaded,
        max(CAST(timezone('UTC', ingested_at) AS DATE) - transaction_date)::INTEGER AS max_lag_days
 FROM raw_transactions WHERE transaction_date IS NOT NULL GROUP BY 1
 """
+
+
+# Lines whose unit price differs from the list price by more than this share are flagged.
+PRICE_TOLERANCE = 0.2
+
+
+def price_deviation_by_product(spark: SparkSession, root: str, tolerance: float = PRICE_TOLERANCE) -> DataFrame:
+    """Per catalog product with a list price: priced lines, lines off the list price, largest deviation.
+
+    A current line is priced when its amount (not NULL or NaN) and quantity
+    are positive; its unit price is amount / quantity and its deviation
+    |unit price - list price| / list price. Lines deviating by more than
+    ``tolerance`` point at wrong prices or mistyped quantities at the till.
+    The catalog side is small and broadcast; lines are aggregated per
+    product with partial aggregation.
+    """
+    cur = _lines_with_trimmed_product(spark, root).withColumn("amount", amount())
+    priced = cur.where((F.col("amount") > 0) & (F.col("quantity") > 0))
+    cat = _catalog(spark, root).where(F.col("unit_price") > 0).select("product_id", "unit_price")
+    dev = F.abs(F.col("amount") / F.col("quantity") - F.col("unit_price")) / F.col("unit_price")
+    return (priced.join(cat, "product_id").withColumn("deviation", dev)
+            .groupBy("product_id").agg(
+                F.count(F.lit(1)).alias("priced_lines"),
+                F.count_if(F.col("deviation") > tolerance).cast("long").alias("off_price_lines"),
+                F.round(F.max("deviation"), 6).alias("max_deviation")))
+
+
+PRICE_DEVIATION_BY_PRODUCT_SQL = f"""
+WITH {CURRENT_LINES_SQL},
+p AS (SELECT trim(c.product_id, ' ') AS product_id, c.amount / c.quantity AS unit_amount, k.unit_price
+      FROM cur c JOIN product_catalog k ON k.product_id = trim(c.product_id, ' ')
+      WHERE c.amount > 0 AND NOT isnan(c.amount) AND c.quantity > 0 AND k.unit_price > 0)
+SELECT product_id, count(*)::BIGINT AS priced_lines,
+       count(*) FILTER (WHERE abs(unit_amount - unit_price) / unit_price > 0.2)::BIGINT AS off_price_lines,
+       round(max(abs(unit_amount - unit_price) / unit_price), 6) AS max_deviation
+FROM p GROUP BY product_id
+"""

@@ -85,6 +85,7 @@ def test_landing_monitors_match_sql(spark, sf01, where):
     root = sf01 if where == "sf01" else odd_dir()
     assert_same(sales.sales_ingest_lag(spark, root), root, sales.SALES_INGEST_LAG_SQL)
     assert_same(customers.customer_change_activity(spark, root), root, customers.CUSTOMER_CHANGE_ACTIVITY_SQL)
+    assert_same(sales.price_deviation_by_product(spark, root), root, sales.PRICE_DEVIATION_BY_PRODUCT_SQL)
 
 
 def test_cleaning_is_idempotent(spark, sf001):

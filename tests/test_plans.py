@@ -11,12 +11,31 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-BATCH_JOBS = [sales.sales_grand_totals, sales.refund_lines, sales.customer_order_sequence,
-              sales.customer_region_dense_rank, sales.lines_with_product, sales.product_region_grid,
-              sales.amount_fill_mean, sales.customer_feature_table, sales.sales_rollup,
-              events.next_user_event, events.user_sessions, events.purchase_view_attribution,
-              events.event_properties_flatten, events.purchased_item_counts, stores.store_file_audit,
-              stores.all_channel_sales, loads.sales_quality_gate]
+def _read_only_jobs():
+    from quarry.plans import customers
+    names = {
+        sales: ["sales_grand_totals", "line_dedup_any", "latest_line_version", "refund_lines",
+                "customer_order_sequence", "days_since_previous_order", "product_daily_rank",
+                "customer_region_dense_rank", "top_products_per_region", "amount_fill_mean",
+                "quantity_fill_median", "amount_standardized", "lines_with_product", "catalog_sales_coverage",
+                "orphan_product_lines", "product_region_grid", "lines_with_customer", "buying_customers",
+                "customer_lifetime_value", "customer_feature_table", "sales_rollup", "monthly_category_pivot",
+                "amount_quantiles_approx", "raw_transactions_profile", "sales_ingest_lag",
+                "price_deviation_by_product"],
+        events: ["first_delivery_per_event", "next_user_event", "user_running_event_count",
+                 "purchase_view_attribution", "user_sessions", "late_event_report", "event_type_one_hot",
+                 "event_properties_flatten", "purchased_item_counts", "daily_unique_users_approx",
+                 "event_funnel_daily", "bus_quarantine_report"],
+        stores: ["store_file_audit", "all_channel_sales", "store_vs_online_daily"],
+        customers: ["migration_validation", "migration_row_diff", "customer_reconcile", "customer_scd2_history",
+                    "customer_fill_defaults", "country_fill_mode", "loyalty_points_minmax",
+                    "customer_change_activity"],
+        loads: ["sales_quality_gate"],
+    }
+    return [getattr(module, n) for module, ns in names.items() for n in ns]
+
+
+BATCH_JOBS = _read_only_jobs()
 
 
 @pytest.mark.parametrize("job", BATCH_JOBS, ids=[j.__name__ for j in BATCH_JOBS])

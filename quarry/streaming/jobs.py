@@ -206,6 +206,15 @@ def start_late_event_report(spark: SparkSession, source: MessageFolder, target:
 # ---------------------------------------------------------------- upserted tables
 
 
+def _in_values(column: str, values: list) -> Column:
+    """``column`` is one of ``values``, a None among them matching NULL (the NULL partition)."""
+    known = [v for v in values if v is not None]
+    cond = F.col(column).isin(known) if known else F.lit(False)
+    if any(v is None for v in values):
+        cond = cond | F.col(column).isNull()
+    return cond
+
+
 @dataclass(frozen=True)
 class UpsertTable:
     """A Parquet table kept current by key from the changed rows of each micro-batch.
@@ -235,7 +244,7 @@ class UpsertTable:
             return
         if self.partition_by:
             touched = [r[0] for r in batch.select(self.partition_by).distinct().collect()]
-            current = current.where(F.col(self.partition_by).isin(touched))
+            current = current.where(_in_values(self.partition_by, touched))
         cond = None
         for k in self.keys:
             c = current[k].eqNullSafe(batch[k])
@@ -403,11 +412,7 @@ RAW_LINE_SCHEMA = T.StructType([
 
 
 def _day_filter(days: list) -> Column:
-    known = [d for d in days if d is not None]
-    cond = F.col("transaction_date").isin(known) if known else F.lit(False)
-    if any(d is None for d in days):
-        cond = cond | F.col("transaction_date").isNull()
-    return cond
+    return _in_values("transaction_date", days)
 
 
 @dataclass(frozen=True)

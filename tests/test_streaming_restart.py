@@ -117,17 +117,17 @@ def test_stream_to_table_and_whole_table_operators_refuse_streams(spark):
 def test_upsert_sinks_are_idempotent(spark):
     base = tempfile.mkdtemp(prefix="quarry-up-")
     schema = "k string, day string, n long"
-    b0 = spark.createDataFrame([("a", "d1", 1), ("b", "d2", 1), (None, "d1", 5)], schema)
-    b1 = spark.createDataFrame([("a", "d1", 2), (None, "d1", 6)], schema)
+    b0 = spark.createDataFrame([("a", "d1", 1), ("b", "d2", 1), (None, "d1", 5), ("c", None, 1)], schema)
+    b1 = spark.createDataFrame([("a", "d1", 2), (None, "d1", 6), ("e", None, 3)], schema)
     upsert = jobs.UpsertTable(f"{base}/t", ("k",), partition_by="day")
     log = jobs.ChangeLog(f"{base}/log", ("k",))
     for sink in (upsert, log):
         sink(b0, 0)
         sink(b1, 1)
         sink(b1, 1)  # a replayed batch
-    want = [("a", "d1", 2), ("b", "d2", 1), (None, "d1", 6)]
+    want = [("a", "d1", 2), ("b", "d2", 1), (None, "d1", 6), ("c", None, 1), ("e", None, 3)]
     got_upsert = sorted(map(tuple, spark.read.parquet(upsert.path).select("k", "day", "n").collect()), key=repr)
     got_log = sorted(map(tuple, log.read(spark).select("k", "day", "n").collect()), key=repr)
     assert got_upsert == got_log == sorted(want, key=repr)
     compacted = log.compact(spark, f"{base}/compact")
-    assert spark.read.parquet(compacted).count() == 3
+    assert spark.read.parquet(compacted).count() == 5

@@ -172,13 +172,14 @@ def test_compare_and_diff_count_multiplicity(spark):
 def test_bucketed_rank_equals_plain_window(spark):
     from pyspark.sql import Window
     rows = [("r%d" % (i % 3), float((i * 37) % 50)) for i in range(400)] + [("r0", None)]
+    rows += [(None, float(i % 7)) for i in range(30)]  # a NULL group ranks as a group of its own
     df = spark.createDataFrame(rows, "g string, v double")
     for dense in (False, True):
         fn = F.dense_rank() if dense else F.rank()
-        want = sorted(tuple(r) for r in df.where("v IS NOT NULL").withColumn(
-            "k", fn.over(Window.partitionBy("g").orderBy(F.col("v").desc()))).collect())
-        got = sorted(tuple(r) for r in ordered.rank_desc(df, ["g"], "v", "k", dense=dense, buckets=7)
-                     .where("v IS NOT NULL").collect())
+        want = sorted((tuple(r) for r in df.where("v IS NOT NULL").withColumn(
+            "k", fn.over(Window.partitionBy("g").orderBy(F.col("v").desc()))).collect()), key=repr)
+        got = sorted((tuple(r) for r in ordered.rank_desc(df, ["g"], "v", "k", dense=dense, buckets=7)
+                      .where("v IS NOT NULL").collect()), key=repr)
         assert got == want
 
 

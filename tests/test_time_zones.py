@@ -38,3 +38,10 @@ def test_reports_do_not_move_with_session_time_zone(spark, sf001, job):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert utc == other
+
+
+def test_partition_helpers_use_utc(kolkata):
+    from quarry.sources.warehouse import day_partition, hour_partition
+    df = kolkata.createDataFrame([(1,)], "x int").select(F.lit("2024-11-01T23:45:00Z").cast("timestamp").alias("ts"))
+    r = hour_partition(day_partition(df, "ts"), "ts").first()
+    assert r.partition_day == dt.date(2024, 11, 1) and r.partition_hour == "2024-11-01-23"

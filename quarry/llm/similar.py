@@ -177,7 +177,8 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, recall: f
         .groupBy("key").agg(F.collect_list(F.struct("bucket", "blocks")).alias("in"))
         .join(texts.select("key", "copies", "first"), "key"), "candidates")
     same_row = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("ticket") == F.col("first.ticket"))
-    chosen = ticketed.join(candidates, same_row).select("text", "key", "copies", "in")
+    # Candidates grow with the corpus, so they are never broadcast, however few they are.
+    chosen = ticketed.join(candidates.hint("merge"), same_row).select("text", "key", "copies", "in")
     sets = chosen.mapInArrow(_gram_sets(width), "key binary, copies long, in array<struct<bucket:long,blocks:int>>, grams binary")
     own = F.pmod(F.xxhash64("key"), F.col("b.blocks")).cast("int")
     spread = (sets.select("*", F.col("in.bucket").alias("all"), F.explode("in").alias("b"))
@@ -211,4 +212,4 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
     gone = (similar_documents(docs).where(~F.col("is_kept"))
             .select(F.col("doc_id").alias("_id"), F.col("ticket").alias("_ticket")).distinct())
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_ticket"))
-    return docs.join(staged(gone, "near-copies"), same, "left_anti")
+    return docs.join(staged(gone, "near-copies").hint("merge"), same, "left_anti")

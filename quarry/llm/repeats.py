@@ -62,11 +62,20 @@ def _anchors(length: int):
                 place = np.flatnonzero(anchor_places(blocks | np.uint64(1), starts, end_of_text, choice, whole * BLOCK))
                 keys, at = grams(hashes, offsets, KEY_BLOCKS * BLOCK)
                 where = np.searchsorted(at, place)
-                text = np.searchsorted(offsets, place, "right") - 1
+                key, text = keys[where], np.searchsorted(offsets, place, "right") - 1
+                # Words said over and over give the same anchor again and again: near ones make one row.
+                order = np.lexsort([place, key, text])
+                key, text, place = key[order], text[order], place[order]
+                new = np.ones(len(key), bool)
+                new[1:] = (key[1:] != key[:-1]) | (text[1:] != text[:-1]) | (np.diff(place) > length)
+                begins = np.flatnonzero(new)
+                ends = np.append(begins[1:], len(key))[:len(begins)] - 1
                 word = place - offsets[text]
+                indexed = np.logical_or.reduceat(word % BLOCK == 0, begins) if len(begins) else new
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys[where].view(np.int64)), pa.array(tickets[first + text]), pa.array(word.astype(np.int32)),
-                     pa.array(word % BLOCK == 0)], ["anchor", "ticket", "word", "indexed"])
+                    [pa.array(key[begins].view(np.int64)), pa.array(tickets[first + text[begins]]),
+                     pa.array(word[begins].astype(np.int32)), pa.array(word[ends].astype(np.int32)), pa.array(indexed)],
+                    ["anchor", "ticket", "word", "last", "indexed"])
 
     return run
 
@@ -79,9 +88,9 @@ def _windows(length: int):
                 found, starts = grams(hashes, offsets, length)
                 near = np.zeros(len(hashes) + 1, np.int32)
                 for k in range(len(offsets) - 1):
-                    hit = np.asarray(batch["words"][first + k].values)
-                    np.add.at(near, offsets[k] + np.maximum(hit + KEY_BLOCKS * BLOCK - length, 0), 1)
-                    np.add.at(near, offsets[k] + hit + 1, -1)
+                    begin, last = (np.asarray(batch[c][first + k].values) for c in ("words", "lasts"))
+                    np.add.at(near, offsets[k] + np.maximum(begin + KEY_BLOCKS * BLOCK - length, 0), 1)
+                    np.add.at(near, offsets[k] + last + 1, -1)
                 kept = np.cumsum(near)[starts] > 0
                 found, starts = found[kept], starts[kept]
                 text = np.searchsorted(offsets, starts, "right") - 1
@@ -131,12 +140,12 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     # is never broadcast.
     texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("ticket"))
 
-    anchors = texts.mapInArrow(_anchors(length), "anchor long, ticket long, word int, indexed boolean")
+    anchors = texts.mapInArrow(_anchors(length), "anchor long, ticket long, word int, last int, indexed boolean")
     group = Window.partitionBy("anchor").orderBy(F.desc("indexed"))
     hits = (anchors.withColumn("known", F.first("indexed").over(group.rowsBetween(Window.unboundedPreceding, 0)))
             .withColumn("others", F.lag("ticket").over(group).isNotNull() | F.lead("ticket").over(group).isNotNull())
-            .where("known and others").groupBy("ticket").agg(F.collect_list("word").alias("words")))
-    windows = (texts.join(hits.hint("merge"), "ticket").select("doc_id", "ticket", "text", "words")
+            .where("known and others").groupBy("ticket").agg(F.collect_list("word").alias("words"), F.collect_list("last").alias("lasts")))
+    windows = (texts.join(hits.hint("merge"), "ticket").select("doc_id", "ticket", "text", "words", "lasts")
                .mapInArrow(_windows(length), f"window long, doc_id {kind}, ticket long, word int"))
     earliest = F.first("doc_id").over(Window.partitionBy("window").orderBy(F.asc_nulls_last("doc_id"))
                                       .rowsBetween(Window.unboundedPreceding, 0))

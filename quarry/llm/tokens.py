@@ -34,21 +34,23 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 def fold_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Token ids of one word: merges by ascending rank, all occurrences of the best pair in one pass."""
+    """Token ids of one word: merges by ascending rank, every place of the best pair from left to right."""
+    rank, none = ranks.get, len(ranks)
     parts = [word[i:i + 1] for i in range(len(word))]
-    while len(parts) > 1:
-        best = min((a + b for a, b in pairwise(parts)), key=lambda x: ranks.get(x, len(ranks)))
-        if best not in ranks:
-            break
-        merged, i = [], 0
-        while i < len(parts):
-            if i + 1 < len(parts) and parts[i] + parts[i + 1] == best:
-                merged.append(best)
-                i += 2
-            else:
-                merged.append(parts[i])
-                i += 1
-        parts = merged
+    pairs = [rank(a + b, none) for a, b in pairwise(parts)]
+    while pairs and (best := min(pairs)) < none:
+        at = pairs.index(best)
+        for _ in range(pairs.count(best)):
+            try:
+                at = pairs.index(best, at)
+            except ValueError:  # an overlapping place went with the one before it
+                break
+            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            del pairs[at]
+            if at:
+                pairs[at - 1] = rank(parts[at - 1] + parts[at], none)
+            if at < len(pairs):
+                pairs[at] = rank(parts[at] + parts[at + 1], none)
     return [ranks[p] for p in parts]
 
 

@@ -18,7 +18,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quarry.llm.common import table
 
@@ -43,6 +42,7 @@ PAIRING = 5.0
 RIDGE = 1e-5
 DECISION = 0.7
 STEM_LENGTHS = (4, 5, 6, 7)
+SLICE = 256
 _LETTERS = re.compile(r"[^\W\d_]+")
 
 
@@ -54,10 +54,13 @@ def features_of(text: str | None) -> set[str]:
     return words
 
 
-@F.arrow_udf(T.ArrayType(T.StringType()))
-def distinct_features(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for batch in texts:
-        yield pa.array(([*features_of(x.as_py())] for x in batch), pa.list_(pa.string()))
+def labelled_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """toxic and the features of every text, a few hundred texts at a time."""
+    for batch in batches:
+        for low in range(0, batch.num_rows, SLICE):
+            part = batch.slice(low, SLICE)
+            words = pa.array(([*features_of(x.as_py())] for x in part["text"]), pa.list_(pa.string()))
+            yield pa.RecordBatch.from_arrays([part["toxic"].cast(pa.int32()), words], ["toxic", "words"])
 
 
 def held_out(doc_id: Column) -> Column:
@@ -122,7 +125,8 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> tupl
     """The model from at most ``rows`` labelled documents outside the held-out third, chosen by a hash of their ids."""
     usable = labels.where(F.col("toxic").isNotNull() & ~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = F.broadcast(usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
-    sample = docs.select("doc_id", "text").join(chosen, "doc_id").select("toxic", distinct_features("text").alias("words"))
+    sample = (docs.select("doc_id", "text").join(chosen, "doc_id").select("toxic", "text")
+              .mapInArrow(labelled_features, "toxic int, words array<string>"))
     vocabulary = sorted(x.word for x in telling_words(sample).collect())
     known = F.array(*map(F.lit, vocabulary)) if vocabulary else F.array().cast("array<string>")
     seen = sample.select("toxic", F.array_intersect("words", known).alias("words")).toArrow()

@@ -43,3 +43,14 @@ def word_count(text: Column) -> Column:
 
 def words(text: Column) -> Column:
     return F.filter(F.split(F.coalesce(text, F.lit("")), GAP), lambda w: w != "")
+
+
+def carried(docs: DataFrame, *needed: str) -> DataFrame:
+    """The needed columns, and all others packed into ``_rest``, so that no name of theirs clashes with a later one."""
+    rest = [F.col(f"`{c}`").alias(c) for c in docs.columns if c not in needed]
+    return docs.select(*needed, F.struct(F.lit(0).alias("_"), *rest).alias("_rest"))
+
+
+def restored(df: DataFrame, docs: DataFrame, *needed: str) -> DataFrame:
+    """The columns of ``docs`` in their order, from a table that began with ``carried``."""
+    return df.select(*[F.col(c) if c in needed else F.col("_rest").getField(c).alias(c) for c in docs.columns])

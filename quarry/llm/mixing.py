@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.common import staged, table, word_count
+from quarry.llm.common import carried, restored, staged, table, word_count
 
 BINS = 4096
 MAX_PASSES = 2
@@ -118,5 +118,6 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 
 def take_mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The mixed corpus: each document as many times as the mix takes it, columns unchanged."""
-    return (mix(docs).where(F.col("copies") > 0)
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns))
+    needed = ("doc_id", "source", "text")
+    taken = mix(carried(docs, *needed)).where(F.col("copies") > 0)
+    return restored(taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))), docs, *needed)

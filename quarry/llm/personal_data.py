@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import let, staged, table
+from quarry.llm.common import carried, let, restored, staged, table
 
 #: Base kinds in the order that breaks ties between spans with the same start.
 KINDS = ("email", "ip", "card", "phone")
@@ -105,10 +105,17 @@ def learn_patterns(candidates: DataFrame, rounds: int = ROUNDS, min_score: float
     round before, where that is high enough to trust, else 0.
     """
     token = F.col("t")
-    seed = F.exists("base", lambda b: (b["start"] <= token["start"]) & (token["start"] < b["end"]))
+
+    def starts_in(span: Column, t: Column) -> Column:
+        return (span["start"] <= t["start"]) & (t["start"] < span["end"])
+
+    # A seed counts as one identifier, however many words it has.
+    span = F.get(F.filter("base", lambda b: starts_in(b, token)), F.lit(0))
+    whole = F.array_join(F.transform(F.filter("tokens", lambda t: starts_in(F.col("span"), t)), lambda t: t["value"]), " ")
     links = staged(
-        candidates.select("base", F.explode("tokens").alias("t")).where(token["context"] != "")
-        .select(token["context"].alias("context"), token["value"].alias("value"), seed.alias("seed"))
+        candidates.select("base", "tokens", F.explode("tokens").alias("t")).where(token["context"] != "")
+        .withColumn("span", span).withColumn("seed", F.col("span").isNotNull())
+        .select(token["context"].alias("context"), F.when(F.col("seed"), whole).otherwise(token["value"]).alias("value"), "seed")
         .groupBy("context", "value").agg(F.max("seed").alias("seed")), "pattern-links")
 
     def patterns(scored: DataFrame) -> DataFrame:
@@ -179,6 +186,5 @@ def masked(text: Column, spans: Column) -> Column:
 
 def mask_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """``docs`` with all personal data in ``text`` replaced by marks such as [EMAIL]; other columns unchanged."""
-    found = find_spans(docs.select("*", F.struct(*docs.columns).alias("_row")).select("_row", "_row.text"))
-    return found.select(*[
-        masked(F.col("text"), F.col("spans")).alias(c) if c == "text" else F.col("_row")[c].alias(c) for c in docs.columns])
+    found = find_spans(carried(docs, "text"))
+    return restored(found.withColumn("text", masked(F.col("text"), F.col("spans"))), docs, "text")

@@ -15,7 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.common import GAP_CHARACTERS, let, staged, table, words
+from quarry.llm.common import GAP_CHARACTERS, carried, let, restored, staged, table, words
 
 WINDOW = 8
 SYMBOLS = "#*$%&|<>"
@@ -191,7 +191,8 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The rows of ``docs`` that pass the base rules and every certified cutoff, columns unchanged."""
-    measured = measure(docs)
+    needed = ("doc_id", "lang", "text")
+    measured = measure(carried(docs, *needed))
     narrow = staged(measured.select("doc_id", "lang", "measured"), "measured")
     cutoffs = staged(certified_cutoffs(narrow, table(spark, root, "labels")), "cutoffs")
-    return judge(measured, cutoffs).where("kept").select(*docs.columns)
+    return restored(judge(measured, cutoffs).where("kept"), docs, *needed)

@@ -47,6 +47,19 @@ def anchor_places(blocks: np.ndarray, starts: np.ndarray, ends: np.ndarray, choi
     return most == blocks
 
 
+def _runs(key: np.ndarray, text: np.ndarray, place: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order by text, key and place, and the first and last of each run of equal keys at most ``reach`` words apart.
+
+    Words said over and over give the same hash again and again; a run of them makes one row.
+    """
+    order = np.lexsort([place, key, text])
+    key, text, place = key[order], text[order], place[order]
+    new = np.ones(len(key), bool)
+    new[1:] = (key[1:] != key[:-1]) | (text[1:] != text[:-1]) | (np.diff(place) > reach)
+    begins = np.flatnonzero(new)
+    return order, begins, np.append(begins[1:], len(key))[:len(begins)] - 1
+
+
 def _anchors(length: int):
     whole = (length - BLOCK + 1) // BLOCK
     choice = whole - KEY_BLOCKS + 1
@@ -63,15 +76,9 @@ def _anchors(length: int):
                 keys, at = grams(hashes, offsets, KEY_BLOCKS * BLOCK)
                 where = np.searchsorted(at, place)
                 key, text = keys[where], np.searchsorted(offsets, place, "right") - 1
-                # Words said over and over give the same anchor again and again: near ones make one row.
-                order = np.lexsort([place, key, text])
-                key, text, place = key[order], text[order], place[order]
-                new = np.ones(len(key), bool)
-                new[1:] = (key[1:] != key[:-1]) | (text[1:] != text[:-1]) | (np.diff(place) > length)
-                begins = np.flatnonzero(new)
-                ends = np.append(begins[1:], len(key))[:len(begins)] - 1
-                word = place - offsets[text]
-                indexed = np.logical_or.reduceat(word % BLOCK == 0, begins) if len(begins) else new
+                order, begins, ends = _runs(key, text, place, length)
+                key, text, word = key[order], text[order], (place - offsets[text])[order]
+                indexed = np.logical_or.reduceat(word % BLOCK == 0, begins) if len(begins) else word == 0
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(key[begins].view(np.int64)), pa.array(tickets[first + text[begins]]),
                      pa.array(word[begins].astype(np.int32)), pa.array(word[ends].astype(np.int32)), pa.array(indexed)],
@@ -94,9 +101,12 @@ def _windows(length: int):
                 kept = np.cumsum(near)[starts] > 0
                 found, starts = found[kept], starts[kept]
                 text = np.searchsorted(offsets, starts, "right") - 1
+                order, begins, ends = _runs(found, text, starts, length)
+                found, text, word = found[order], text[order], (starts - offsets[text])[order].astype(np.int32)
+                row = first + text[begins]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(found.view(np.int64)), ids.take(pa.array(first + text)), pa.array(tickets[first + text]),
-                     pa.array((starts - offsets[text]).astype(np.int32))], ["window", "doc_id", "ticket", "word"])
+                    [pa.array(found[begins].view(np.int64)), ids.take(pa.array(row)), pa.array(tickets[row]),
+                     pa.array(word[begins]), pa.array(word[ends])], ["window", "doc_id", "ticket", "word", "last"])
 
     return run
 
@@ -105,13 +115,13 @@ def _cut(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, total, gone = [], [], []
-            for text, starts in zip(batch["text"].cast(pa.binary()), batch["words"]):
+            for text, begin, last in zip(batch["text"].cast(pa.binary()), batch["words"], batch["lasts"]):
                 words = (text.as_py() or b"").split()  # at the same six characters as everywhere here
                 total.append(len(words))
-                if starts.is_valid:
+                if begin.is_valid:
                     change = np.zeros(len(words) + 1, np.int32)
-                    np.add.at(change, np.asarray(starts.values), 1)
-                    np.add.at(change, np.asarray(starts.values) + length, -1)
+                    np.add.at(change, np.asarray(begin.values), 1)
+                    np.add.at(change, np.asarray(last.values) + length, -1)
                     words = [w for w, covered in zip(words, np.cumsum(change).tolist()) if not covered]
                 gone.append(total[-1] - len(words))
                 texts.append(b" ".join(words))
@@ -146,13 +156,13 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             .withColumn("others", F.lag("ticket").over(group).isNotNull() | F.lead("ticket").over(group).isNotNull())
             .where("known and others").groupBy("ticket").agg(F.collect_list("word").alias("words"), F.collect_list("last").alias("lasts")))
     windows = (texts.join(hits.hint("merge"), "ticket").select("doc_id", "ticket", "text", "words", "lasts")
-               .mapInArrow(_windows(length), f"window long, doc_id {kind}, ticket long, word int"))
+               .mapInArrow(_windows(length), f"window long, doc_id {kind}, ticket long, word int, last int"))
     earliest = F.first("doc_id").over(Window.partitionBy("window").orderBy(F.asc_nulls_last("doc_id"))
                                       .rowsBetween(Window.unboundedPreceding, 0))
     shared = (windows.withColumn("earliest", earliest)
               .where(F.coalesce(F.col("earliest") < F.col("doc_id"), F.col("earliest").isNotNull()))
-              .groupBy("ticket").agg(F.collect_set("word").alias("words")))
-    return (texts.join(shared.hint("merge"), "ticket", "left").select("doc_id", "text", "words")
+              .groupBy("ticket").agg(F.collect_list("word").alias("words"), F.collect_list("last").alias("lasts")))
+    return (texts.join(shared.hint("merge"), "ticket", "left").select("doc_id", "text", "words", "lasts")
             .mapInArrow(_cut(length), f"doc_id {kind}, text string, n_words long, n_removed long"))
 
 

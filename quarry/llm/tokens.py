@@ -24,7 +24,7 @@ from quarry.llm.common import table
 #: How the vocabulary's texts were split into words before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 250_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:

@@ -8,7 +8,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-GROUP_BYTES = 1 << 21
+GROUP_BYTES = 1 << 20
 _GAP = re.compile(rb"[\x20\x09-\x0D]")
 _IS_GAP = np.zeros(256, bool)
 _IS_GAP[[0x20, *range(0x09, 0x0E)]] = True

@@ -81,7 +81,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHAR
     targets = source_targets(bins.groupBy("source").agg(F.sum("words").alias("source_size")), weights, share, max_passes)
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     targets = staged(targets.withColumn("_passes", passes.cast("int"))
-                     .withColumn("_rest", F.col("target") - F.col("_passes") * F.col("source_size"))
+                     .withColumn("_budget", F.col("target") - F.col("_passes") * F.col("source_size"))
                      .withColumnRenamed("source", "_source"), "mix-targets")
 
     def same_source(left: str) -> Column:
@@ -89,14 +89,14 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHAR
 
     before = F.sum("words").over(Window.partitionBy("source").orderBy("_bin")) - F.col("words")
     last_bin = (bins.withColumn("_before", before).join(targets, same_source("source"))
-                .where(F.col("_before") <= F.col("_rest"))
-                .groupBy("_source", "_rest").agg(F.max(F.struct("_bin", "_before")).alias("end"))
-                .select("_source", "_rest", F.col("end._bin").alias("_end_bin"), F.col("end._before").alias("_before")))
+                .where(F.col("_before") <= F.col("_budget"))
+                .groupBy("_source", "_budget").agg(F.max(F.struct("_bin", "_before")).alias("end"))
+                .select("_source", "_budget", F.col("end._bin").alias("_end_bin"), F.col("end._before").alias("_before")))
     last_bin = staged(last_bin, "mix-ends")
     order = Window.partitionBy("source").orderBy("_rank", "_ticket").rowsBetween(Window.unboundedPreceding, 0)
     cut = (narrow.join(last_bin, same_source("source") & (F.col("_bin") == F.col("_end_bin")))
            .withColumn("_through", F.col("_before") + F.sum("_size").over(order))
-           .where(F.col("_through") - F.col("_size") / 2 <= F.col("_rest"))
+           .where(F.col("_through") - F.col("_size") / 2 <= F.col("_budget"))
            .groupBy(F.col("source").alias("_cut_source")).agg(F.max(F.struct("_rank", "_ticket")).alias("_cut")))
     plan = (targets.join(last_bin.select(F.col("_source").alias("_end_source"), "_end_bin"),
                          F.col("_source").eqNullSafe(F.col("_end_source")), "left")

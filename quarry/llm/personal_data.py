@@ -33,6 +33,7 @@ BYTE_PARTS = r"^0*(25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])(\.0*(25[0-5]|2[0-4][0-9
 TOKEN = r"(?<![^\x20\x09-\x0D])[^0-9@\x20\x09-\x0D]*+[0-9@][^\x20\x09-\x0D]*+"
 CONTEXT = r"([^\x20\x09-\x0D]+[\x20\x09-\x0D]+[^\x20\x09-\x0D]+)[\x20\x09-\x0D]+$"
 CONTEXT_REACH = 100
+CHUNK = 256
 MIN_DIGITS = 5
 
 ROUNDS = 3
@@ -48,24 +49,31 @@ def located(text: Column, pattern: str) -> Column:
     ``before`` is the text since the previous match. Places follow from the
     lengths of the matches and of the pieces between them.
     """
+    def step(a: Column, x: Column) -> Column:
+        return let(a["at"] + F.length(x["gap"]), lambda start: F.struct(
+            (start + F.length(x["value"])).alias("at"),
+            F.concat(a["out"], F.array(F.struct(start.alias("start"), (start + F.length(x["value"])).alias("end"),
+                                                x["value"].alias("value"), x["gap"].alias("before")))).alias("out")))
+
     def places(found: Column) -> Column:
-        zipped = F.zip_with(found, F.split(text, pattern), lambda value, gap: F.struct(value.alias("value"), gap.alias("gap")))
-        walked = F.aggregate(
-            F.filter(zipped, lambda x: x["value"].isNotNull()),
-            F.struct(F.lit(0).alias("at"), F.slice(F.array(F.struct(
-                F.lit(0).alias("start"), F.lit(0).alias("end"), F.lit("").alias("value"), F.lit("").alias("before"))), 1, 0).alias("out")),
-            lambda a, x: let(a["at"] + F.length(x["gap"]), lambda start: F.struct(
-                (start + F.length(x["value"])).alias("at"),
-                F.concat(a["out"], F.array(F.struct(start.alias("start"), (start + F.length(x["value"])).alias("end"),
-                                                    x["value"].alias("value"), x["gap"].alias("before")))).alias("out"))),
-            lambda a: a["out"])
-        return F.when(F.size(found) > 0, walked)
+        none = F.slice(F.array(F.struct(F.lit(0).alias("start"), F.lit(0).alias("end"), F.lit("").alias("value"),
+                                        F.lit("").alias("before"))), 1, 0)
+        zipped = F.slice(F.zip_with(found, F.split(text, pattern), lambda value, gap: F.struct(
+            value.alias("value"), gap.alias("gap"))), F.lit(1), F.size(found))
+        # Adding to an array copies it, so matches are placed a few hundred at a time.
+        return F.when(F.size(found) > 0, let(zipped, lambda z: F.aggregate(
+            F.sequence(F.lit(1), F.size(z), F.lit(CHUNK)),
+            F.struct(F.lit(0).alias("at"), F.slice(F.array(none), 1, 0).alias("out")),
+            lambda a, first: let(
+                F.aggregate(F.slice(z, first, F.lit(CHUNK)), F.struct(a["at"].alias("at"), none.alias("out")), step),
+                lambda part: F.struct(part["at"].alias("at"), F.concat(a["out"], F.array(part["out"])).alias("out"))),
+            lambda a: F.flatten(a["out"]))))
 
     return F.coalesce(let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), places), F.array())
 
 
 def base_spans(text: Column) -> Column:
-    """Spans of the four base kinds: array of (start, rank of the kind, kind, end), sorted."""
+    """Spans of the four base kinds: array of (start, rank of the kind, kind, end, value), sorted."""
     def digits(x: Column) -> Column:
         return F.regexp_replace(x["value"], "[^0-9]", "")
 
@@ -77,14 +85,14 @@ def base_spans(text: Column) -> Column:
     }
     def of_kind(rank: int, kind: str, pattern: str) -> Column:
         return F.transform(F.filter(located(text, pattern), valid[kind]),
-                           lambda x: _span(x["start"], F.lit(rank), F.lit(kind), x["end"]))
+                           lambda x: _span(x["start"], F.lit(rank), F.lit(kind), x["end"], x["value"]))
 
     patterns = zip(KINDS, (EMAIL, IP, CARD, PHONE))
     return F.sort_array(F.concat(*[of_kind(rank, kind, pattern) for rank, (kind, pattern) in enumerate(patterns)]))
 
 
-def _span(start: Column, rank: Column, kind: Column, end: Column) -> Column:
-    return F.struct(start.alias("start"), rank.alias("rank"), kind.alias("kind"), end.alias("end"))
+def _span(start: Column, rank: Column, kind: Column, end: Column, value: Column) -> Column:
+    return F.struct(start.alias("start"), rank.alias("rank"), kind.alias("kind"), end.alias("end"), value.alias("value"))
 
 
 def with_candidates(docs: DataFrame) -> DataFrame:
@@ -104,18 +112,14 @@ def learn_patterns(candidates: DataFrame, rounds: int = ROUNDS, min_score: float
     seed scores 1, any other word the best score among its patterns in the
     round before, where that is high enough to trust, else 0.
     """
-    token = F.col("t")
-
-    def starts_in(span: Column, t: Column) -> Column:
-        return (span["start"] <= t["start"]) & (t["start"] < span["end"])
+    def link(t: Column) -> Column:
+        # A seed counts as one identifier, however many words it has.
+        seed = F.get(F.filter("base", lambda b: (b["start"] <= t["start"]) & (t["start"] < b["end"])), F.lit(0))["value"]
+        return let(seed, lambda v: F.struct(t["context"].alias("context"), F.coalesce(v, t["value"]).alias("value"),
+                                            v.isNotNull().alias("seed")))
 
-    # A seed counts as one identifier, however many words it has.
-    span = F.get(F.filter("base", lambda b: starts_in(b, token)), F.lit(0))
-    whole = F.array_join(F.transform(F.filter("tokens", lambda t: starts_in(F.col("span"), t)), lambda t: t["value"]), " ")
     links = staged(
-        candidates.select("base", "tokens", F.explode("tokens").alias("t")).where(token["context"] != "")
-        .withColumn("span", span).withColumn("seed", F.col("span").isNotNull())
-        .select(token["context"].alias("context"), F.when(F.col("seed"), whole).otherwise(token["value"]).alias("value"), "seed")
+        candidates.select(F.inline(F.transform(F.filter("tokens", lambda t: t["context"] != ""), link)))
         .groupBy("context", "value").agg(F.max("seed").alias("seed")), "pattern-links")
 
     def patterns(scored: DataFrame) -> DataFrame:
@@ -135,7 +139,7 @@ def learn_patterns(candidates: DataFrame, rounds: int = ROUNDS, min_score: float
 
 
 def find_spans(docs: DataFrame, **learning: float) -> DataFrame:
-    """``docs`` with ``base`` and ``spans``, sorted arrays of (start, rank, kind, end).
+    """``docs`` with ``base`` and ``spans``, sorted arrays of (start, rank, kind, end, value).
 
     ``spans`` holds the base spans and those that learned patterns add: words
     with an at sign or at least five digits, outside every base span. Null and
@@ -149,7 +153,7 @@ def find_spans(docs: DataFrame, **learning: float) -> DataFrame:
             F.array_contains(F.col("accepted"), t["context"])
             & ((F.length(F.regexp_replace(t["value"], "[^0-9]", "")) >= MIN_DIGITS) | t["value"].contains("@"))
             & ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))),
-        lambda t: _span(t["start"], F.lit(len(KINDS)), F.lit(CONTEXTUAL), t["end"]))
+        lambda t: _span(t["start"], F.lit(len(KINDS)), F.lit(CONTEXTUAL), t["end"], t["value"]))
     return (candidates.withColumn("accepted", accepted).withColumn("spans", F.sort_array(F.concat("base", added)))
             .drop("tokens", "accepted"))
 

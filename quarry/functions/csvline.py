@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field: a quoted string ("" escapes a quote) or unquoted text without quotes or commas.
-FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
+# One field: a quoted string ("" escapes a quote) or unquoted text without quotes or commas. The possessive
+# repeats keep fields of any length off the stack.
+FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*)'
 # A well-formed line: fields separated by commas, nothing else.
 WELL_FORMED = rf"^{FIELD}(?:,{FIELD})*$"
 # Each field with the comma before it; lines get a leading comma so every match consumes its

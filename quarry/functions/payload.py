@@ -17,12 +17,15 @@ from quarry.operators.relational import with_columns_once
 # Top-level payload fields, all read as text: numbers keep their JSON text and
 # objects come back as compact JSON with their key order.
 PAYLOAD_FIELDS = ("event_id", "user_id", "event_type", "timestamp", "properties")
-CORRUPT = "_corrupt_record"
-PAYLOAD_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in (*PAYLOAD_FIELDS, CORRUPT)])
+PAYLOAD_SCHEMA = T.ArrayType(T.StructType([
+    T.StructField(n, T.VariantType() if n == "timestamp" else T.StringType()) for n in PAYLOAD_FIELDS]))
+STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})?$"
 HAS_ZONE = r"(Z|[+-]\d{2}:?\d{2})$"
 EPOCH_MILLIS = r"^-?\d{1,18}$"
+# Milliseconds whose microseconds still fit a timestamp.
+LAST_MILLI = (1 << 63) // 1000 - 1
 
 
 def payload_text(data: Column) -> Column:
@@ -30,18 +33,29 @@ def payload_text(data: Column) -> Column:
     return F.try_validate_utf8(data.cast("string"))
 
 
-def parse_event_time(text: Column) -> Column:
+def parse_event_time(text: Column, is_number: Column | None = None) -> Column:
     """Event time from text: ISO-8601 (zone optional, UTC when absent) or epoch milliseconds.
 
     ``yyyy-MM-dd HH:mm:ss`` is accepted as ISO with a space. Anything else
-    gives NULL. A missing zone is read as UTC whatever the session time zone.
+    gives NULL, also milliseconds beyond the range of timestamps. A missing
+    zone is read as UTC whatever the session time zone. Where ``is_number`` is
+    given, only numbers count as milliseconds, and no number as ISO.
     """
+    millis = text.try_cast("long")
     iso = F.when(text.rlike(HAS_ZONE), text).otherwise(F.concat(text, F.lit("Z")))
-    return (F.when(text.rlike(EPOCH_MILLIS), F.timestamp_millis(text.try_cast("long")))
+    epoch = text.rlike(EPOCH_MILLIS) if is_number is None else text.rlike(EPOCH_MILLIS) & is_number
+    return (F.when(epoch, F.timestamp_millis(F.when(millis.between(-LAST_MILLI, LAST_MILLI), millis)))
             .when(text.rlike(ISO_TIMESTAMP), F.try_to_timestamp(iso))
             .otherwise(F.lit(None).cast("timestamp")))
 
 
+def json_object(text: Column, fields: str) -> Column:
+    """The fields of ``text`` as a struct if it is exactly one JSON object, else NULL."""
+    # Read as the one element of an array, text after the object makes the whole invalid.
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"ARRAY<STRUCT<{fields}>>", STRICT_JSON)
+    return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
+
+
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Decode and parse bus messages.
 
@@ -53,12 +67,14 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     ``bad_timestamp``).
     """
     text = payload_text(F.col("data"))
-    parsed = F.from_json(F.col("payload"), PAYLOAD_SCHEMA,
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    # Read as the one element of an array, text after the object makes the whole invalid.
+    parsed = F.from_json(F.concat(F.lit("["), F.col("payload"), F.lit("]")), PAYLOAD_SCHEMA, STRICT_JSON)
     df = messages.withColumn("payload", text).withColumn("__p", parsed)
-    is_object = F.col("payload").isNotNull() & F.col("__p").isNotNull() & F.col(f"__p.{CORRUPT}").isNull()
-    fields = {n: F.when(is_object, F.col(f"__p.{n}")) for n in PAYLOAD_FIELDS}
-    event_time = parse_event_time(fields["timestamp"])
+    first = F.get("__p", F.lit(0))
+    is_object = F.coalesce((F.size("__p") == 1) & first.isNotNull(), F.lit(False))
+    fields = {n: F.when(is_object, first[n].cast("string")) for n in PAYLOAD_FIELDS}
+    is_number = F.schema_of_variant(first["timestamp"]).rlike("^(BIGINT|DECIMAL)")
+    event_time = parse_event_time(fields["timestamp"], is_number)
     reason = (F.when(F.col("payload").isNull(), F.lit("invalid_utf8"))
               .when(~is_object, F.lit("not_json_object"))
               .when(fields["event_id"].isNull(), F.lit("missing_event_id"))

@@ -262,9 +262,22 @@ def merge_into_table(spark: SparkSession, warehouse: CatalogWarehouse, table_nam
     current = spark.table(name).where(F.col(BUCKET_COLUMN).isin(touched)).drop(BUCKET_COLUMN)
     merged = merge_changes(current, updates).withColumn(BUCKET_COLUMN, customer_bucket(buckets)).checkpoint()
     warehouse.write(merged, table_name, mode="overwrite", partition_field=BUCKET_COLUMN)
+    left = {r[0] for r in merged.select(BUCKET_COLUMN).distinct().collect()}
+    for bucket in sorted(set(touched) - left):
+        clear_bucket(spark, name, merged, bucket)
     return name
 
 
+def clear_bucket(spark: SparkSession, name: str, merged: DataFrame, bucket: int) -> None:
+    """Empty one bucket of a merge target, which a dynamic overwrite without rows for it leaves as it was."""
+    view = unique_name("no_customers")
+    merged.drop(BUCKET_COLUMN).where(F.lit(False)).createOrReplaceTempView(view)
+    try:
+        spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({BUCKET_COLUMN} = {bucket}) SELECT * FROM {view}")
+    finally:
+        spark.catalog.dropTempView(view)
+
+
 def customer_updates_merge(spark: SparkSession, root: str, buckets: int = 16) -> DataFrame:
     """The customer table after merging its change feed into it.
 

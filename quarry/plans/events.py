@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.payload import accepted_events, compact_json, parse_messages, payload_text
+from quarry.functions.payload import accepted_events, compact_json, json_object, parse_messages, payload_text
 from quarry.functions.time import utc_date, utc_hour_start
 from quarry.operators import ordered
 from quarry.operators.features import one_hot
@@ -367,31 +367,31 @@ FROM d GROUP BY day
 # ---------------------------------------------------------------- JSON-lines landing
 
 
-EVENT_SCAN_SCHEMA = ("event_id STRING, user_id STRING, event_type STRING, timestamp STRING, "
-                     "properties STRING, raw_record STRING")
+EVENT_SCAN_FIELDS = "event_id STRING, user_id STRING, event_type STRING, timestamp STRING, properties STRING"
 
 
 def land_payloads(messages: DataFrame, store: FileStore, path: str) -> str:
-    """Write each message's payload (valid UTF-8 only, each messageId once) as one line of text files."""
+    """Write each message's payload (valid UTF-8 only, each messageId once) as one line of text files.
+
+    Line breaks become spaces: between JSON tokens they mean the same, and
+    inside a JSON string they are not allowed.
+    """
     lines = (messages.dropDuplicates(["messageId"])
-             .select(payload_text(F.col("data")).alias("value")).where(F.col("value").isNotNull()))
+             .select(F.translate(payload_text(F.col("data")), "\r\n", "  ").alias("value")).where(F.col("value").isNotNull()))
     return store.write(lines, path, format="text")
 
 
 def scan_payloads(spark: SparkSession, store: FileStore, path: str) -> DataFrame:
-    """Read landed JSON lines with a declared schema; malformed lines keep their text in raw_record.
+    """Read landed JSON lines with declared fields: one row per line.
 
-    Nested objects read into a string field keep their text as written; it
-    is re-serialized compactly so equal objects give equal text. For a
-    malformed line the reader may keep fields parsed before the break; they
-    are cleared, so a line is either a parsed object or a raw record.
+    A line that is not exactly one JSON object keeps its text in
+    ``raw_record`` and has no fields. Nested objects are re-serialized
+    compactly, so equal objects give equal text.
     """
-    scanned = store.read(spark, path, format="json", schema=EVENT_SCAN_SCHEMA,
-                         options={"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "raw_record"})
-    ok = F.col("raw_record").isNull()
-    fields = ("event_id", "user_id", "event_type", "timestamp")
-    return scanned.select(*[F.when(ok, F.col(c)).alias(c) for c in fields],
-                          F.when(ok, compact_json(F.col("properties"))).alias("properties"), "raw_record")
+    lines = store.read(spark, path, format="text", schema="value STRING")
+    parsed = lines.select("value", json_object(F.col("value"), EVENT_SCAN_FIELDS).alias("p"))
+    return parsed.select("p.event_id", "p.user_id", "p.event_type", "p.timestamp", compact_json(F.col("p.properties")).alias("properties"),
+                         F.when(F.col("p").isNull(), F.col("value")).alias("raw_record"))
 
 
 def event_payload_json_scan(spark: SparkSession, root: str) -> DataFrame:

@@ -23,8 +23,8 @@ from quarry.operators.quality import conform, not_null, rule_report
 from quarry.plans.common import (AMOUNT_SQL, CURRENT_LINES_SQL, MONEY_SUM_SQL, amount, current_lines,
                                  money_sum, table)
 from quarry.plans.pipeline import Pipeline, RunResult
-from quarry.session import scratch_path, unique_name
-from quarry.sources.files import FileStore, layout
+from quarry.session import checkpoint_root, scratch_path, unique_name
+from quarry.sources.files import FileStore, layout, read_written
 from quarry.sources.warehouse import CatalogWarehouse
 
 # The warehouse sales table: column order, types and required (non-nullable) columns.
@@ -324,8 +324,17 @@ def sales_rules() -> list:
 
 
 def sales_quality_gate(spark: SparkSession, root: str) -> DataFrame:
-    """Violations per rule on the current lines (the report the gate decides on)."""
-    return rule_report(current_lines(table(spark, root, "raw_transactions")), sales_rules())
+    """Loads the sales table if every rule holds on the current lines; returns the violations per rule.
+
+    The report is computed once and kept in the shared checkpoint folder, and
+    the load only starts when it shows no violation.
+    """
+    checkpoint_root(spark)
+    lines = current_lines(table(spark, root, "raw_transactions"))
+    report = rule_report(lines, sales_rules()).checkpoint()
+    if report.where(~F.col("passed")).isEmpty():
+        load_sales_table(spark, lines, _warehouse(spark, "gated"), scratch_path(spark, "gated_quarantine"))
+    return report
 
 
 SALES_QUALITY_GATE_SQL = f"""
@@ -367,8 +376,10 @@ def land_by_month(raw: DataFrame, store: FileStore, path: str) -> str:
 def landing_partition_scan(spark: SparkSession, root: str) -> DataFrame:
     """Land raw lines by year and month, then read only November 2024 through a wildcard path."""
     landing = FileStore(scratch_path(spark, "landing"))
-    land_by_month(table(spark, root, "raw_transactions"), landing, "sales")
-    return landing.read(spark, "sales/year=2024/month=11/*.parquet")
+    raw = table(spark, root, "raw_transactions")
+    land_by_month(raw, landing, "sales")
+    schema = T.StructType([*raw.schema, T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType())])
+    return read_written(lambda: landing.read(spark, "sales/year=2024/month=11/*.parquet"), schema, spark)
 
 
 LANDING_PARTITION_SCAN_SQL = """

@@ -8,9 +8,10 @@ are applied last and override the defaults.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -148,3 +149,13 @@ def s3(bucket: str, options: Mapping[str, str] | None = None) -> FileStore:
 def read_table_file(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read ``{folder}/{table}.parquet``, the layout of an exported table folder."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
+
+
+def read_written(read: Callable[[], DataFrame], schema: str | T.StructType, spark: SparkSession) -> DataFrame:
+    """What ``read`` returns, or an empty table of this schema if nothing was written under its path."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return spark.createDataFrame([], schema)

@@ -29,10 +29,8 @@ from quarry.plans.loads import IDENTIFIERS, aggregate_daily, drop_repeats
 from quarry.plans.common import table
 from quarry.session import scratch_path
 from quarry.sources.bus import MessageFolder
-from quarry.sources.files import layout
+from quarry.sources.files import layout, read_written
 
-# How long a message id is remembered to drop redeliveries, measured in publish time.
-REDELIVERY_HORIZON = "1 hour"
 # Event-time lateness tolerated by the windowed jobs.
 EVENT_WATERMARK = "10 minutes"
 EVENT_COLUMNS = ("event_id", "event_timestamp", "event_type", "user_id", "properties")
@@ -54,8 +52,15 @@ def run_to_end(query: StreamingQuery) -> StreamingQuery:
 # ---------------------------------------------------------------- stream shapes
 
 
-def messages_once(messages: DataFrame, horizon: str = REDELIVERY_HORIZON) -> DataFrame:
-    """Drop bus redeliveries: each messageId once, remembered for ``horizon`` of publish time."""
+def messages_once(messages: DataFrame, horizon: str | None = None) -> DataFrame:
+    """Drop bus redeliveries: each messageId once, however late its first delivery comes.
+
+    All ids are remembered in the state store, about 40 bytes each. A
+    ``horizon`` of publish time bounds that state, but then also drops every
+    message that first arrives later than that behind the newest one.
+    """
+    if horizon is None:
+        return messages.dropDuplicates(["messageId"])
     return messages.withWatermark("publishTime", horizon).dropDuplicatesWithinWatermark(["messageId"])
 
 
@@ -64,7 +69,7 @@ def accepted(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def event_stream_per_message(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Accepted events of a message stream, each messageId once (publish-time horizon)."""
+    """Accepted events of a message stream, each messageId once."""
     return accepted(parse_messages(messages_once(messages)), keep)
 
 
@@ -126,7 +131,8 @@ def realtime_events_load(spark: SparkSession, root: str) -> DataFrame:
     events, quarantine = _target(spark, "realtime_events"), _target(spark, "realtime_events_quarantine")
     for q in start_realtime_events_load(spark, bus_source(root), events, quarantine):
         run_to_end(q)
-    return spark.read.parquet(events.path).select(*EVENT_COLUMNS)
+    schema = "event_id string, event_timestamp timestamp, event_type string, user_id string, properties string"
+    return read_written(lambda: spark.read.schema(schema).parquet(events.path), schema, spark)
 
 
 REALTIME_EVENTS_LOAD_SQL = f"""
@@ -183,7 +189,7 @@ SELECT event_id, event_timestamp, event_type, user_id, properties FROM dev
 
 
 def start_late_event_report(spark: SparkSession, source: MessageFolder, target: StreamTarget,
-                            horizon: str = REDELIVERY_HORIZON, late_after_seconds: int = 600) -> StreamingQuery:
+                            horizon: str = "1 hour", late_after_seconds: int = 600) -> StreamingQuery:
     """Hourly lateness of the bus, appended once each publish hour closes.
 
     One watermark on publish time both drops redeliveries and closes hours,
@@ -192,7 +198,7 @@ def start_late_event_report(spark: SparkSession, source: MessageFolder, target:
     publish time) and max_delay_seconds; hours still open when the stream
     stops are emitted by the next run.
     """
-    ev = event_stream_per_message(source.read_stream(spark), keep=("publishTime",))
+    ev = accepted(parse_messages(messages_once(source.read_stream(spark), horizon)), keep=("publishTime",))
     delay = (F.unix_micros("publishTime") - F.unix_micros("event_timestamp")) / F.lit(1_000_000.0)
     hourly = (ev.groupBy(F.window("publishTime", "1 hour"))
               .agg(F.count(F.lit(1)).alias("events"),

@@ -10,13 +10,13 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.common import table
@@ -25,6 +25,7 @@ from quarry.llm.common import table
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
 REMEMBERED_WORDS = 250_000
+SLICE = 256
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -70,27 +71,31 @@ class _Words(dict):
         return self[word]
 
 
-def encoder(ranks: dict[bytes, int], pattern: str = PATTERN) -> Callable[[Column], Column]:
-    """A function from a text column to its token ids, packed as little-endian unsigned 32-bit integers."""
-    @F.arrow_udf("binary")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN) -> DataFrame:
+    """doc_id, ids and decoded of every document.
+
+    ``ids`` packs the token ids as little-endian unsigned 32-bit integers.
+    ``decoded`` joins the pieces they stand for, so that a caller can compare
+    it with the text. A task holds a few hundred results at a time.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split, words = regex.compile(pattern), _Words(ranks)
+        pieces = {rank: piece for piece, rank in ranks.items()}
         for batch in batches:
-            yield pa.array((b"".join(map(words.__getitem__, split.findall(x.as_py() or ""))) for x in batch), pa.binary())
+            for low in range(0, batch.num_rows, SLICE):
+                part = batch.slice(low, SLICE)
+                ids = [b"".join(map(words.__getitem__, split.findall(x.as_py() or ""))) for x in part["text"]]
+                decoded = [decode(x, pieces) for x in ids]
+                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(ids, pa.binary()), pa.array(decoded, pa.binary())],
+                                                 ["doc_id", "ids", "decoded"])
 
-    return encode
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, ids binary, decoded binary")
 
 
-def decoder(ranks: dict[bytes, int]) -> Callable[[Column], Column]:
-    """A function from packed token ids to the bytes they stand for."""
-    @F.arrow_udf("binary")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pieces = {rank: piece for piece, rank in ranks.items()}
-        for batch in batches:
-            yield pa.array((b"".join(map(pieces.__getitem__, np.frombuffer(x.as_py() or b"", "<u4").tolist()))
-                            for x in batch), pa.binary())
-
-    return decode
+def decode(ids: bytes, pieces: dict[int, bytes]) -> bytes:
+    """The bytes that packed token ids stand for."""
+    return b"".join(map(pieces.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
 def tokenized(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
@@ -100,10 +105,9 @@ def tokenized(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     in the folder that the environment variable TOKENIZER_DIR names.
     """
     ranks = read_ranks(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
-    encoded = docs.select("doc_id", encoder(ranks)("text").alias("ids"))
-    return encoded.select(
+    return encode(docs, ranks).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decoder(ranks)("ids"), 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:

@@ -132,7 +132,7 @@ def realtime_events_load(spark: SparkSession, root: str) -> DataFrame:
     for q in start_realtime_events_load(spark, bus_source(root), events, quarantine):
         run_to_end(q)
     schema = "event_id string, event_timestamp timestamp, event_type string, user_id string, properties string"
-    return read_written(lambda: spark.read.schema(schema).parquet(events.path), schema, spark)
+    return read_written(lambda: spark.read.schema(schema).parquet(events.path).select(*EVENT_COLUMNS), schema, spark)
 
 
 REALTIME_EVENTS_LOAD_SQL = f"""

@@ -10,14 +10,11 @@ from quarry.operators.relational import dedup_ordered
 from quarry.sources.files import read_table_file
 
 LINE_KEY = ("transaction_id", "line_no")
-# Columns that break ties between versions loaded at the same time, in this order.
-VERSION_TIEBREAK = ("transaction_date", "product_id", "customer_id", "amount", "quantity", "region")
 
 # Expected-result SQL fragments (DuckDB) shared by the per-query statements.
 CURRENT_LINES_SQL = (
     "cur AS (SELECT * FROM raw_transactions QUALIFY row_number() OVER "
-    "(PARTITION BY transaction_id, line_no ORDER BY ingested_at DESC, "
-    + ", ".join(f"{c} DESC NULLS LAST" for c in VERSION_TIEBREAK) + ") = 1)"
+    "(PARTITION BY transaction_id, line_no ORDER BY ingested_at DESC) = 1)"
 )
 AMOUNT_SQL = "CASE WHEN isnan(amount) THEN NULL ELSE amount END"
 MONEY_SUM_SQL = f"CAST(sum(CAST({AMOUNT_SQL} AS DECIMAL(18,2))) AS DECIMAL(18,2))"
@@ -31,14 +28,13 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def current_lines(raw: DataFrame) -> DataFrame:
     """Per (transaction_id, line_no), the delivered row with the greatest ingested_at.
 
-    Re-deliveries and corrections collapse to the newest version. Rows loaded
-    at the same time are ordered by their values (greatest first, NULL
-    last), so the choice is deterministic: a task recomputed after a lost
-    executor picks the same row. The plan is a partial top-1 per key before
-    the shuffle and a final top-1 after it.
+    Re-deliveries and corrections collapse to the newest version. Versions of
+    a line loaded at the same time are copies of each other, so any of them
+    will do, and only the columns that a job uses are read and shuffled. The
+    plan is a partial top-1 per key before the shuffle and a final top-1
+    after it.
     """
-    order = [F.col("ingested_at").desc_nulls_last()] + [F.col(c).desc_nulls_last() for c in VERSION_TIEBREAK]
-    return dedup_ordered(raw, list(LINE_KEY), order, keep="first")
+    return dedup_ordered(raw, list(LINE_KEY), [F.col("ingested_at").desc_nulls_last()], keep="first")
 
 
 def amount(col: str = "amount") -> Column:

@@ -420,7 +420,7 @@ def normalized_name(col: str = "full_name"):
     return F.lower(F.regexp_replace(F.trim(F.col(col)), " +", " "))
 
 
-def _star_links(df: DataFrame, keys: list[str]) -> DataFrame:
+def star_links(df: DataFrame, keys: list[str]) -> DataFrame:
     """Link each record to the smallest id sharing its keys: one edge per record, never all pairs."""
     rooted = df.groupBy(*keys).agg(F.min("customer_id").alias("dst"))
     return df.join(rooted, keys).select(F.col("customer_id").alias("src"), "dst").where(F.col("src") != F.col("dst"))
@@ -435,8 +435,8 @@ def duplicate_groups(accounts: DataFrame) -> DataFrame:
     """
     keyed = accounts.select("customer_id", normalized_email().alias("email_key"),
                             normalized_name().alias("name_key"), "signup_date")
-    by_email = _star_links(keyed.where(F.col("email_key").isNotNull()), ["email_key"])
-    by_name = _star_links(keyed.where(F.col("name_key").isNotNull() & F.col("signup_date").isNotNull()),
+    by_email = star_links(keyed.where(F.col("email_key").isNotNull()), ["email_key"])
+    by_name = star_links(keyed.where(F.col("name_key").isNotNull() & F.col("signup_date").isNotNull()),
                           ["name_key", "signup_date"])
     labels = connected_components(by_email.unionByName(by_name))
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,7 +23,7 @@ from quarry.plans.common import (AMOUNT_SQL, CURRENT_LINES_SQL, MONEY_SUM_SQL, a
                                  money_sum, table)
 from quarry.plans.pipeline import Pipeline, RunResult
 from quarry.session import checkpoint_root, scratch_path, unique_name
-from quarry.sources.files import FileStore, layout, read_written
+from quarry.sources.files import FileStore, layout, read_written, staged
 from quarry.sources.warehouse import CatalogWarehouse
 
 # The warehouse sales table: column order, types and required (non-nullable) columns.
@@ -145,28 +144,23 @@ def daily_sales_with_detail(spark: SparkSession, landing: FileStore, pattern: st
                             detail_path: str) -> SalesLoadResult:
     """Write the daily aggregate and the cleaned detail table from one read of the input.
 
-    The standardized input is persisted (memory, spilling to disk) and both
-    branches read it; a lost block is recomputed from the files for that
-    partition only.
+    The standardized input is written once to the shared scratch folder, and
+    both branches read that copy.
     """
-    source = standardize_names(landing.read(spark, pattern)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        detail = clean_detail(source)
-        layout(detail, ["transaction_date"]).write.mode("overwrite").partitionBy("transaction_date") \
-            .parquet(detail_path)
-        daily = (Pipeline("daily_sales")
-                 .source(lambda _: source, "read_source")
-                 .transform(trim_strings, "trim_strings")
-                 .quality(lambda df: drop_nulls(df, IDENTIFIERS), "drop_nulls")
-                 .transform(drop_repeats, "drop_repeats")
-                 .transform(lambda df: date_features(df, "transaction_date"), "date_features")
-                 .transform(lambda df: bin_column(df, "amount", SALES_AMOUNT_EDGES), "bin_amount")
-                 .transform(aggregate_daily, "aggregate")
-                 .sink(lambda df: warehouse.write(df, "daily_sales", mode="overwrite",
-                                                  partition_field="transaction_date"), "write_target")
-                 .run(spark))
-    finally:
-        source.unpersist()
+    source = staged(standardize_names(landing.read(spark, pattern)), scratch_path(spark, "standardized_sales"))
+    layout(clean_detail(source), ["transaction_date"]).write.mode("overwrite").partitionBy("transaction_date") \
+        .parquet(detail_path)
+    daily = (Pipeline("daily_sales")
+             .source(lambda _: source, "read_source")
+             .transform(trim_strings, "trim_strings")
+             .quality(lambda df: drop_nulls(df, IDENTIFIERS), "drop_nulls")
+             .transform(drop_repeats, "drop_repeats")
+             .transform(lambda df: date_features(df, "transaction_date"), "date_features")
+             .transform(lambda df: bin_column(df, "amount", SALES_AMOUNT_EDGES), "bin_amount")
+             .transform(aggregate_daily, "aggregate")
+             .sink(lambda df: warehouse.write(df, "daily_sales", mode="overwrite",
+                                              partition_field="transaction_date"), "write_target")
+             .run(spark))
     return SalesLoadResult(daily, detail_path, warehouse)
 
 
@@ -180,7 +174,8 @@ def clean_sales_detail(spark: SparkSession, root: str) -> DataFrame:
     """The cleaned sale-line table, written beside the daily aggregate in one run; read back."""
     result = daily_sales_with_detail(spark, FileStore(root), "raw_transactions*.parquet",
                                      _warehouse(spark, "sales_detail_wh"), scratch_path(spark, "sales_detail"))
-    return spark.read.parquet(result.detail_path).select(*DETAIL_COLUMNS)
+    schema = clean_detail(table(spark, root, "raw_transactions")).schema
+    return read_written(lambda: spark.read.schema(schema).parquet(result.detail_path), schema, spark).select(*DETAIL_COLUMNS)
 
 
 CLEAN_SALES_DETAIL_SQL = f"""
@@ -217,16 +212,14 @@ def load_sales_table(spark: SparkSession, raw: DataFrame, warehouse: CatalogWare
 
     Rows are stored partitioned by transaction_date and clustered by
     product_id and region within each day; an overwrite replaces only the
-    days present in the input.
+    days present in the input. The quarantine holds the rejected lines of the
+    last load.
     """
-    cur = current_lines(raw).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        good, bad = sales_table_rows(cur)
-        bad.write.mode("append").parquet(quarantine_path)
-        return warehouse.write(good, table_name, mode="overwrite", partition_field="transaction_date",
-                               clustering_fields=["product_id", "region"])
-    finally:
-        cur.unpersist()
+    cur = staged(current_lines(raw), scratch_path(raw.sparkSession, "current_lines"))
+    good, bad = sales_table_rows(cur)
+    bad.write.mode("overwrite").parquet(quarantine_path)
+    return warehouse.write(good, table_name, mode="overwrite", partition_field="transaction_date",
+                           clustering_fields=["product_id", "region"])
 
 
 def _loaded_sales(spark: SparkSession, root: str) -> tuple[CatalogWarehouse, str]:

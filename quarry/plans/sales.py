@@ -20,7 +20,7 @@ from quarry.operators import ordered
 from quarry.operators.clean import fill_statistic
 from quarry.operators.features import SALES_AMOUNT_EDGES, bin_expression, one_hot, scale_column
 from quarry.operators.quality import profile_columns
-from quarry.plans.common import (AMOUNT_SQL, CURRENT_LINES_SQL, MONEY_SUM_SQL, VERSION_TIEBREAK, amount,
+from quarry.plans.common import (AMOUNT_SQL, CURRENT_LINES_SQL, MONEY_SUM_SQL, amount,
                                  current_lines, money_sum, real_customer, region_norm, table, trimmed)
 
 
@@ -69,14 +69,12 @@ def latest_line_version(spark: SparkSession, root: str) -> DataFrame:
     """The newest delivered version of each sale line, with the number of versions.
 
     One grouped aggregate, combined map-side before the shuffle: the maximum
-    of (ingested_at, then the other values) keeps the newest version with the
-    same deterministic tie-break as ``current_lines``, and ``count`` the
-    versions.
+    of (ingested_at, then the other values) keeps the newest version, and
+    ``count`` the versions.
     """
     raw = table(spark, root, "raw_transactions")
     cols = [c for c in raw.columns if c not in ("transaction_id", "line_no")]
-    ordered_cols = ["ingested_at", *VERSION_TIEBREAK]
-    newest = F.max(F.struct(*[F.col(c) for c in ordered_cols])).alias("__row")
+    newest = F.max(F.struct("ingested_at", *[c for c in cols if c != "ingested_at"])).alias("__row")
     out = raw.groupBy("transaction_id", "line_no").agg(newest, F.count(F.lit(1)).alias("versions"))
     return out.select("transaction_id", "line_no", *[F.col(f"__row.{c}").alias(c) for c in cols], "versions")
 
@@ -397,15 +395,15 @@ LEFT JOIN sold s ON s.product_id = p.product_id AND s.region = r.region
 def lines_with_customer(spark: SparkSession, root: str) -> DataFrame:
     """Current lines left-joined to customer accounts for country and segment.
 
-    Lines without a customer id cannot match, so they bypass the join and
-    are added back with NULL account columns: the NULL key never becomes one
-    hot shuffle partition.
+    Lines without a customer id, or with an empty one, cannot match, so they
+    bypass the join and are added back with NULL account columns: neither
+    becomes one hot shuffle partition.
     """
     cur = _lines(spark, root).select("customer_id", "transaction_id", "line_no", "transaction_date",
                                      amount().alias("amount"))
     acc = table(spark, root, "customer_accounts").select("customer_id", "country", "segment")
-    keyed = cur.where(F.col("customer_id").isNotNull()).join(acc, "customer_id", "left")
-    unkeyed = (cur.where(F.col("customer_id").isNull())
+    keyed = cur.where(F.col("customer_id") != "").join(acc, "customer_id", "left")
+    unkeyed = (cur.where(F.coalesce(F.col("customer_id"), F.lit("")) == "")
                .withColumns({"country": F.lit(None).cast("string"), "segment": F.lit(None).cast("string")}))
     return keyed.unionByName(unkeyed).select(
         "customer_id", "transaction_id", "line_no", "transaction_date", "amount", "country", "segment")

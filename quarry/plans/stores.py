@@ -7,7 +7,7 @@ every row keeps its file and line number and no file is read twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,7 +17,7 @@ from quarry.operators.relational import with_columns_once
 from quarry.plans.common import (AMOUNT_SQL, CURRENT_LINES_SQL, MONEY_SUM_SQL, amount, current_lines, money_sum,
                                  real_customer, region_norm, table, trimmed)
 from quarry.session import scratch_path
-from quarry.sources.files import FileStore
+from quarry.sources.files import FileStore, staged
 
 # The declared layout of a store export: seven columns in this order, with their types.
 STORE_CSV_SCHEMA = T.StructType([
@@ -58,23 +58,28 @@ def parse_store_lines(lines: DataFrame, schema: T.StructType = STORE_CSV_SCHEMA)
             .select(F.col("file_path").alias("source_file"), "line_number", text.alias("text"))
             .where(F.col("text") != ""))
     data = data.withColumn("__f", split_fields(F.col("text")))
+    return with_columns_once(data, typed_fields(F.col("text"), F.col("__f"), schema)).drop("__f")
+
+
+def typed_fields(text: Column, fields: Column, schema: T.StructType = STORE_CSV_SCHEMA) -> dict[str, Column]:
+    """The typed columns of a line split into ``fields``, and ``reason``: why the line is not valid, else NULL."""
     cols: dict = {}
     for i, field in enumerate(schema.fields):
-        raw = F.get(F.col("__f"), i)
+        raw = F.get(fields, i)
         value = _typed(field, raw)
         if field.name in ("customer_id", "region"):
             value = F.when(raw != "", raw)
         cols[field.name] = value.cast(field.dataType)
-    n = len(schema.fields)
     typed_ok = [cols[f.name].isNotNull() for f in schema.fields
                 if isinstance(f.dataType, (T.DateType, T.DoubleType, T.LongType))]
-    reason = (F.when(~well_formed(F.col("text")), F.lit("unbalanced quotes"))
-              .when(F.size("__f") != n, F.concat(F.lit("expected 7 fields, found "), F.size("__f").cast("string")))
-              .when(~typed_ok[0], F.lit("bad transaction_date"))
-              .when(~typed_ok[1], F.lit("bad amount"))
-              .when(~typed_ok[2], F.lit("bad quantity")))
-    cols["reason"] = reason
-    return with_columns_once(data, cols).drop("__f")
+    cols["reason"] = (
+        F.when(~well_formed(text), F.lit("unbalanced quotes"))
+        .when(F.size(fields) != len(schema.fields),
+              F.concat(F.lit("expected 7 fields, found "), F.size(fields).cast("string")))
+        .when(~typed_ok[0], F.lit("bad transaction_date"))
+        .when(~typed_ok[1], F.lit("bad amount"))
+        .when(~typed_ok[2], F.lit("bad quantity")))
+    return cols
 
 
 STORE_ROW_COLUMNS = ("source_file", "line_number", *[f.name for f in STORE_CSV_SCHEMA.fields])
@@ -90,13 +95,10 @@ def store_rows(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def ingest_store_csv(lines: DataFrame, store: FileStore, table_path: str, quarantine_path: str) -> str:
     """Write valid store rows as a Parquet table and malformed lines to the quarantine."""
-    parsed = parse_store_lines(lines).persist()
-    try:
-        store.write(parsed.where(F.col("reason").isNotNull())
-                    .select("source_file", "line_number", "text", "reason"), quarantine_path)
-        return store.write(parsed.where(F.col("reason").isNull()).select(*STORE_ROW_COLUMNS), table_path)
-    finally:
-        parsed.unpersist()
+    parsed = staged(parse_store_lines(lines), scratch_path(lines.sparkSession, "parsed_store_lines"))
+    store.write(parsed.where(F.col("reason").isNotNull())
+                .select("source_file", "line_number", "text", "reason"), quarantine_path)
+    return store.write(parsed.where(F.col("reason").isNull()).select(*STORE_ROW_COLUMNS), table_path)
 
 
 def store_csv_ingest(spark: SparkSession, root: str) -> DataFrame:

@@ -14,6 +14,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from quarry.sources.files import read_written
+
 MESSAGE_SCHEMA = T.StructType([
     T.StructField("messageId", T.StringType()),
     T.StructField("data", T.BinaryType()),
@@ -48,6 +50,7 @@ class EventHubs:
         return {"eventhubs.connectionString": self.connection_string, **self.options}
 
     format = "eventhubs"
+    partition_by = ()
 
 
 @dataclass(frozen=True)
@@ -73,6 +76,7 @@ class PubSub:
         return {"topic": f"projects/{self.project}/topics/{self.topic}", **self.options}
 
     format = "pubsub"
+    partition_by = ()
 
 
 @dataclass(frozen=True)
@@ -102,3 +106,28 @@ class MessageFolder:
         if self.file_pattern:
             reader = reader.option("pathGlobFilter", self.file_pattern)
         return reader.load(self.folder)
+
+
+TOPIC_SCHEMA = T.StructType([
+    T.StructField("message_id", T.StringType()),
+    T.StructField("ordering_key", T.StringType()),
+    T.StructField("data", T.BinaryType()),
+    T.StructField("topic", T.StringType()),
+])
+
+
+@dataclass(frozen=True)
+class TopicFolder:
+    """Topics of a message bus archived as Parquet files, one subfolder a topic."""
+
+    folder: str
+
+    format = "parquet"
+    partition_by = ("topic",)
+
+    def sink_options(self) -> dict:
+        return {"path": self.folder}
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All published messages; none if nothing was published yet."""
+        return read_written(lambda: spark.read.schema(TOPIC_SCHEMA).parquet(self.folder), TOPIC_SCHEMA, spark)

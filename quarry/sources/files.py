@@ -112,11 +112,6 @@ def layout(df: DataFrame, partition_cols: Sequence[str], cluster_cols: Sequence[
     return out.sortWithinPartitions(*keys) if cluster_cols else out
 
 
-def cluster(df: DataFrame, partition_cols: Sequence[str], cluster_cols: Sequence[str]) -> DataFrame:
-    """Store rows with equal keys together (see ``layout``)."""
-    return layout(df, partition_cols, cluster_cols)
-
-
 def _static_prefix(path: str) -> str:
     parts = []
     for part in path.split("/"):
@@ -159,3 +154,13 @@ def read_written(read: Callable[[], DataFrame], schema: str | T.StructType, spar
         if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         return spark.createDataFrame([], schema)
+
+
+def staged(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written once as Parquet to ``path`` and read back.
+
+    Several later steps can then read it without computing it again, from
+    files that outlive any executor.
+    """
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.functions.time import utc_date, utc_hour_label
-from quarry.sources.files import layout
+from quarry.sources.files import SAVE_MODES, layout
 
 
 @dataclass(frozen=True)
@@ -56,6 +56,8 @@ class CatalogWarehouse:
         ``quarry.sources.files.layout``: rebalanced by the partition field
         and, with clustering fields, sorted by them within each file.
         """
+        if mode not in SAVE_MODES:
+            raise ValueError(f"unknown save mode {mode!r}")
         spark = df.sparkSession
         self.ensure_database(spark)
         name = self.table_name(table)
@@ -66,29 +68,14 @@ class CatalogWarehouse:
             raise RuntimeError(f"table {name} already exists")
         if mode == "ignore" and exists:
             return name
-        if not exists:
-            writer = out.write.format("parquet").mode("overwrite")
-            if parts:
-                writer = writer.partitionBy(*parts)
-            writer.saveAsTable(name)
+        if exists and (mode == "append" or (parts and replace_partitions)):
+            out.select(*spark.table(name).columns).write.insertInto(name, overwrite=mode == "overwrite")
             return name
-        if mode == "append":
-            out.select(*spark.table(name).columns).write.insertInto(name, overwrite=False)
-        elif mode == "overwrite" and parts and replace_partitions:
-            # Dynamic partition overwrite: only the days present in df are replaced.
-            previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-            try:
-                out.select(*spark.table(name).columns).write.insertInto(name, overwrite=True)
-            finally:
-                spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-        elif mode == "overwrite":
-            writer = out.write.format("parquet").mode("overwrite")
-            if parts:
-                writer = writer.partitionBy(*parts)
-            writer.saveAsTable(name)
-        else:
-            raise ValueError(f"unknown save mode {mode!r}")
+        writer = out.write.format("parquet").mode("overwrite")
+        if parts:
+            # A property of the table: later overwrites replace only the partitions they have rows for.
+            writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*parts)
+        writer.saveAsTable(name)
         return name
 
 
@@ -120,12 +107,15 @@ class BigQueryWarehouse:
         return reader.option("query", query).option("viewsEnabled", "true").load()
 
     def write(self, df: DataFrame, table: str, mode: str = "overwrite", partition_field: str | None = None,
-              clustering_fields: Sequence[str] | None = None) -> str:
+              clustering_fields: Sequence[str] | None = None, partition_type: str = "DAY") -> str:
+        """Write a table; ``partition_type`` is the width of its partitions: HOUR, DAY, MONTH or YEAR."""
+        if partition_type not in ("HOUR", "DAY", "MONTH", "YEAR"):
+            raise ValueError(f"unknown partition type {partition_type!r}")
         name = self.table_name(table)
         opts = {"table": name, "temporaryGcsBucket": self.temporary_bucket or f"{self.project}-temp",
                 **self.options}
         if partition_field:
-            opts.update(partitionField=partition_field, partitionType="DAY")
+            opts.update(partitionField=partition_field, partitionType=partition_type)
         if clustering_fields:
             opts["clusteredFields"] = ",".join(clustering_fields)
         df.write.format("bigquery").mode(mode).options(**opts).save()

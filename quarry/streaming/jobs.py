@@ -6,34 +6,37 @@ exactly once through the sink's commit log) or an upserted table
 (``foreachBatch``; replaying a batch rewrites the same rows). Stopping and
 restarting a job on the same checkpoint resumes where it stopped.
 
-The ``(spark, root)`` functions run a job to completion over everything
-available (``availableNow``) and return the resulting table.
+Every ``start_*`` function takes a trigger: a duration ("10 seconds") keeps the
+job running, "available-now" ends it once everything available is done. The
+``(spark, root)`` functions do the latter and return the resulting table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from quarry.functions.payload import parse_messages
 from quarry.functions.time import utc_hour_label
 from quarry.operators.clean import drop_nulls, standardize_names, trim_strings
+from quarry.operators.incremental import IncrementalTotals, in_values, overwrite_periods
 from quarry.plans.events import DISTINCT_EVENTS_SQL, EVENTS_SQL, purchase_items
-from quarry.plans.loads import IDENTIFIERS, aggregate_daily, drop_repeats
+from quarry.plans.loads import IDENTIFIERS, aggregate_daily
 from quarry.plans.common import table
 from quarry.session import scratch_path
 from quarry.sources.bus import MessageFolder
-from quarry.sources.files import layout, read_written
+from quarry.sources.files import read_written
+from quarry.streaming.streams import trigger_options
 
 # Event-time lateness tolerated by the windowed jobs.
 EVENT_WATERMARK = "10 minutes"
 EVENT_COLUMNS = ("event_id", "event_timestamp", "event_type", "user_id", "properties")
+EVENT_SCHEMA = "event_id string, event_timestamp timestamp, event_type string, user_id string, properties string"
 
 
 def bus_source(root: str, max_files_per_trigger: int | None = None) -> MessageFolder:
@@ -85,6 +88,11 @@ def event_time_stream(messages: DataFrame, delay: str = EVENT_WATERMARK) -> Data
             .dropDuplicatesWithinWatermark(["messageId"]).drop("messageId"))
 
 
+def written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What a stream wrote to ``path``; an empty table if that was nothing."""
+    return read_written(lambda: spark.read.schema(schema).parquet(path), schema, spark)
+
+
 # ---------------------------------------------------------------- realtime events table
 
 
@@ -101,23 +109,22 @@ class StreamTarget:
 
 
 def start_realtime_events_load(spark: SparkSession, source: MessageFolder, events: StreamTarget,
-                               quarantine: StreamTarget, available_now: bool = True) -> list[StreamingQuery]:
+                               quarantine: StreamTarget, trigger: str = "available-now") -> list[StreamingQuery]:
     """Parse the bus stream into the realtime events table (append, partitioned by hour).
 
     Messages that are not valid UTF-8, not a JSON object, or lack event id,
     type or a parseable time go to the quarantine with messageId and reason.
     """
     parsed = parse_messages(messages_once(source.read_stream(spark)))
-    trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
     # Contiguous (hour, event id) ranges per task: each task writes few hour folders, and a busy
     # hour is still spread over many tasks.
     good = with_hour(accepted(parsed)).repartitionByRange("event_hour", "event_id")
     bad = parsed.where(F.col("reject_reason").isNotNull()).select(
         "messageId", "publishTime", F.col("reject_reason").alias("reason"), "payload")
     q1 = (good.writeStream.format("parquet").outputMode("append").partitionBy("event_hour")
-          .option("checkpointLocation", events.checkpoint).trigger(**trigger).start(events.path))
+          .option("checkpointLocation", events.checkpoint).trigger(**trigger_options(trigger)).start(events.path))
     q2 = (bad.writeStream.format("parquet").outputMode("append")
-          .option("checkpointLocation", quarantine.checkpoint).trigger(**trigger).start(quarantine.path))
+          .option("checkpointLocation", quarantine.checkpoint).trigger(**trigger_options(trigger)).start(quarantine.path))
     return [q1, q2]
 
 
@@ -131,8 +138,7 @@ def realtime_events_load(spark: SparkSession, root: str) -> DataFrame:
     events, quarantine = _target(spark, "realtime_events"), _target(spark, "realtime_events_quarantine")
     for q in start_realtime_events_load(spark, bus_source(root), events, quarantine):
         run_to_end(q)
-    schema = "event_id string, event_timestamp timestamp, event_type string, user_id string, properties string"
-    return read_written(lambda: spark.read.schema(schema).parquet(events.path).select(*EVENT_COLUMNS), schema, spark)
+    return written(spark, events.path, EVENT_SCHEMA)
 
 
 REALTIME_EVENTS_LOAD_SQL = f"""
@@ -145,7 +151,8 @@ SELECT event_id, event_timestamp, event_type, user_id, properties FROM events
 
 
 def start_window_counts(spark: SparkSession, source: MessageFolder, target: StreamTarget,
-                        window: str = "5 minutes", delay: str = EVENT_WATERMARK) -> StreamingQuery:
+                        window: str = "5 minutes", delay: str = EVENT_WATERMARK,
+                        trigger: str = "available-now") -> StreamingQuery:
     """Events per user and type in tumbling windows, appended once each window closes."""
     ev = event_time_stream(source.read_stream(spark), delay)
     counts = (ev.groupBy(F.window("event_timestamp", window), "user_id", "event_type")
@@ -153,30 +160,31 @@ def start_window_counts(spark: SparkSession, source: MessageFolder, target: Stre
               .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
                       "user_id", "event_type", "event_count"))
     return (counts.writeStream.format("parquet").outputMode("append")
-            .option("checkpointLocation", target.checkpoint).trigger(availableNow=True).start(target.path))
+            .option("checkpointLocation", target.checkpoint).trigger(**trigger_options(trigger)).start(target.path))
 
 
 def realtime_window_counts(spark: SparkSession, root: str) -> DataFrame:
     """5-minute event counts per user and type, as appended by the stream (closed windows)."""
     target = _target(spark, "window_counts")
     run_to_end(start_window_counts(spark, bus_source(root), target))
-    return spark.read.parquet(target.path)
+    return written(spark, target.path, "window_start timestamp, window_end timestamp, user_id string, event_type string, "
+                                       "event_count long")
 
 
 def start_event_dedup(spark: SparkSession, source: MessageFolder, target: StreamTarget,
-                      delay: str = EVENT_WATERMARK) -> StreamingQuery:
+                      delay: str = EVENT_WATERMARK, trigger: str = "available-now") -> StreamingQuery:
     """Each event_id once (first arrival), with duplicate state bounded by the event-time watermark."""
     ev = (accepted(parse_messages(source.read_stream(spark)))
           .withWatermark("event_timestamp", delay).dropDuplicatesWithinWatermark(["event_id"]))
     return (ev.writeStream.format("parquet").outputMode("append")
-            .option("checkpointLocation", target.checkpoint).trigger(availableNow=True).start(target.path))
+            .option("checkpointLocation", target.checkpoint).trigger(**trigger_options(trigger)).start(target.path))
 
 
 def stream_event_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Distinct events of the bus stream, deduplicated by event_id."""
     target = _target(spark, "event_dedup")
     run_to_end(start_event_dedup(spark, bus_source(root), target))
-    return spark.read.parquet(target.path).select(*EVENT_COLUMNS)
+    return written(spark, target.path, EVENT_SCHEMA)
 
 
 STREAM_EVENT_DEDUP_SQL = f"""
@@ -189,7 +197,8 @@ SELECT event_id, event_timestamp, event_type, user_id, properties FROM dev
 
 
 def start_late_event_report(spark: SparkSession, source: MessageFolder, target: StreamTarget,
-                            horizon: str = "1 hour", late_after_seconds: int = 600) -> StreamingQuery:
+                            horizon: str = "1 hour", late_after_seconds: int = 600,
+                            trigger: str = "available-now") -> StreamingQuery:
     """Hourly lateness of the bus, appended once each publish hour closes.
 
     One watermark on publish time both drops redeliveries and closes hours,
@@ -206,21 +215,12 @@ def start_late_event_report(spark: SparkSession, source: MessageFolder, target:
                    F.max(delay).alias("max_delay_seconds"))
               .select(F.col("window.start").alias("hour_start"), "events", "late_events", "max_delay_seconds"))
     return (hourly.writeStream.format("parquet").outputMode("append")
-            .option("checkpointLocation", target.checkpoint).trigger(availableNow=True).start(target.path))
+            .option("checkpointLocation", target.checkpoint).trigger(**trigger_options(trigger)).start(target.path))
 
 
 # ---------------------------------------------------------------- upserted tables
 
 
-def _in_values(column: str, values: list) -> Column:
-    """``column`` is one of ``values``, a None among them matching NULL (the NULL partition)."""
-    known = [v for v in values if v is not None]
-    cond = F.col(column).isin(known) if known else F.lit(False)
-    if any(v is None for v in values):
-        cond = cond | F.col(column).isNull()
-    return cond
-
-
 @dataclass(frozen=True)
 class UpsertTable:
     """A Parquet table kept current by key from the changed rows of each micro-batch.
@@ -240,17 +240,14 @@ class UpsertTable:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.dropDuplicates(list(self.keys))
-        try:
-            current = spark.read.parquet(self.path)
-        except AnalysisException:  # first batch: the table does not exist yet
-            current = None
         writer_opts = {"partitionOverwriteMode": "dynamic"}
-        if current is None:
+        current = read_written(lambda: spark.read.parquet(self.path), T.StructType(), spark)
+        if not current.columns:  # the first batch
             self._write(batch, writer_opts)
             return
         if self.partition_by:
             touched = [r[0] for r in batch.select(self.partition_by).distinct().collect()]
-            current = current.where(_in_values(self.partition_by, touched))
+            current = current.where(in_values(self.partition_by, touched))
         cond = None
         for k in self.keys:
             c = current[k].eqNullSafe(batch[k])
@@ -289,9 +286,16 @@ class ChangeLog:
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BATCH_COLUMN).parquet(self.path))
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The current table: for each key (NULL is a key), the row of its latest batch."""
-        log = spark.read.parquet(self.path)
+    def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
+        """The current table: for each key (NULL is a key), the row of its latest batch.
+
+        With ``schema`` given, a log that no batch has written to yet is an empty table.
+        """
+        if schema is None:
+            log = spark.read.parquet(self.path)
+        else:
+            full = f"{schema}, {BATCH_COLUMN} long"
+            log = written(spark, self.path, full)
         w = Window.partitionBy(*self.keys).orderBy(F.col(BATCH_COLUMN).desc())
         return log.withColumn("__latest", F.row_number().over(w)).where(F.col("__latest") == 1) \
             .drop("__latest", BATCH_COLUMN)
@@ -303,7 +307,8 @@ class ChangeLog:
 
 
 def start_sliding_counts(spark: SparkSession, source: MessageFolder, table_path: str, checkpoint: str,
-                         length: str = "10 minutes", slide: str = "5 minutes") -> StreamingQuery:
+                         length: str = "10 minutes", slide: str = "5 minutes",
+                         trigger: str = "available-now") -> StreamingQuery:
     """Events per type in sliding windows, kept current in update mode (late events included)."""
     ev = event_stream_per_message(source.read_stream(spark))
     counts = (ev.groupBy(F.window("event_timestamp", length, slide), "event_type")
@@ -312,14 +317,15 @@ def start_sliding_counts(spark: SparkSession, source: MessageFolder, table_path:
                       "event_type", "event_count"))
     sink = ChangeLog(table_path, ("window_start", "event_type"))
     return (counts.writeStream.outputMode("update").foreachBatch(sink)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+            .option("checkpointLocation", checkpoint).trigger(**trigger_options(trigger)).start())
 
 
 def sliding_event_counts(spark: SparkSession, root: str) -> DataFrame:
     """10-minute windows sliding by 5 minutes: events per type, final state of the upserted table."""
     base = scratch_path(spark, "sliding_counts")
     run_to_end(start_sliding_counts(spark, bus_source(root), f"{base}/data", f"{base}/checkpoint"))
-    table_now = ChangeLog(f"{base}/data", ("window_start", "event_type")).read(spark)
+    table_now = ChangeLog(f"{base}/data", ("window_start", "event_type")).read(
+        spark, "window_start timestamp, window_end timestamp, event_type string, event_count long")
     return table_now.select("window_start", "window_end", "event_type", "event_count")
 
 
@@ -332,7 +338,8 @@ FROM x GROUP BY 1, 2, 3
 """
 
 
-def start_user_totals(spark: SparkSession, source: MessageFolder, table_path: str, checkpoint: str) -> StreamingQuery:
+def start_user_totals(spark: SparkSession, source: MessageFolder, table_path: str, checkpoint: str,
+                      trigger: str = "available-now") -> StreamingQuery:
     """Running totals per user (NULL user is a group), upserted in update mode."""
     ev = event_stream_per_message(source.read_stream(spark))
     is_purchase = F.col("event_type") == "purchase"
@@ -344,14 +351,15 @@ def start_user_totals(spark: SparkSession, source: MessageFolder, table_path: st
         F.max("event_timestamp").alias("last_event_at"))
     sink = ChangeLog(table_path, ("user_id",))
     return (totals.writeStream.outputMode("update").foreachBatch(sink)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+            .option("checkpointLocation", checkpoint).trigger(**trigger_options(trigger)).start())
 
 
 def realtime_user_totals(spark: SparkSession, root: str) -> DataFrame:
     """Per user: events, purchases, purchase value and last event time, final state of the stream."""
     base = scratch_path(spark, "user_totals")
     run_to_end(start_user_totals(spark, bus_source(root), f"{base}/data", f"{base}/checkpoint"))
-    return ChangeLog(f"{base}/data", ("user_id",)).read(spark).select(
+    schema = "user_id string, event_count long, purchase_count long, purchase_value double, last_event_at timestamp"
+    return ChangeLog(f"{base}/data", ("user_id",)).read(spark, schema).select(
         "user_id", "event_count", "purchase_count", "purchase_value", "last_event_at")
 
 
@@ -369,7 +377,7 @@ FROM events GROUP BY user_id
 
 
 def start_purchases_enriched(spark: SparkSession, source: MessageFolder, catalog: DataFrame,
-                             target: StreamTarget) -> StreamingQuery:
+                             target: StreamTarget, trigger: str = "available-now") -> StreamingQuery:
     """Purchase events exploded to one row per item, joined to the catalog (stream-static join)."""
     ev = event_stream_per_message(source.read_stream(spark))
     items = purchase_items(ev).withColumn(
@@ -379,14 +387,16 @@ def start_purchases_enriched(spark: SparkSession, source: MessageFolder, catalog
         "event_id", "user_id", "event_timestamp", "item_position", "product_id", "product_name", "category",
         "unit_price", "order_value")
     return (out.writeStream.format("parquet").outputMode("append")
-            .option("checkpointLocation", target.checkpoint).trigger(availableNow=True).start(target.path))
+            .option("checkpointLocation", target.checkpoint).trigger(**trigger_options(trigger)).start(target.path))
 
 
 def stream_purchases_enriched(spark: SparkSession, root: str) -> DataFrame:
     """Streamed purchase items with catalog attributes."""
     target = _target(spark, "purchases_enriched")
     run_to_end(start_purchases_enriched(spark, bus_source(root), table(spark, root, "product_catalog"), target))
-    return spark.read.parquet(target.path)
+    return written(spark, target.path, "event_id string, user_id string, event_timestamp timestamp, item_position int, "
+                                       "product_id string, product_name string, category string, unit_price double, "
+                                       "order_value double")
 
 
 STREAM_PURCHASES_ENRICHED_SQL = f"""
@@ -417,60 +427,38 @@ RAW_LINE_SCHEMA = T.StructType([
 ])
 
 
-def _day_filter(days: list) -> Column:
-    return _in_values("transaction_date", days)
+CLEAN_LINE_SCHEMA = T.StructType([f for f in RAW_LINE_SCHEMA if f.name != "ingested_at"])
+DAILY_SCHEMA = ("product_id string, amount_sum decimal(18,2), quantity_sum bigint, transaction_id_count_distinct bigint, "
+                "customer_id_count_distinct bigint, transaction_date date")
 
 
-@dataclass(frozen=True)
-class DailySalesUpdater:
+def daily_sales_updater(clean_path: str, daily_path: str) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` step of the incremental daily sales job.
 
-    Each batch of landed lines is cleaned like the batch job, merged into a
-    day-partitioned table of clean distinct lines (only the days the batch
-    touches are read and rewritten), and those days are re-aggregated into
-    the day-partitioned daily totals. Late files thus update their old
-    days; a replayed batch merges to the same rows.
+    Each batch of landed lines is cleaned like the batch job. Lines not seen
+    before are appended to the clean lines, and the days that gained lines get
+    new totals. Late files thus update their old days; a replayed batch
+    changes nothing.
     """
+    totals = IncrementalTotals(clean_path, CLEAN_LINE_SCHEMA, "transaction_date", aggregate_daily,
+                               overwrite_periods(daily_path, "transaction_date"))
 
-    clean_path: str
-    daily_path: str
+    def update(batch: DataFrame, batch_id: int) -> None:
+        totals.apply(drop_nulls(trim_strings(standardize_names(batch)), IDENTIFIERS), batch_id)
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        clean = drop_nulls(trim_strings(standardize_names(batch)), IDENTIFIERS).persist()
-        try:
-            self._merge(spark, clean)
-        finally:
-            clean.unpersist()
-
-    def _merge(self, spark: SparkSession, clean: DataFrame) -> None:
-        days = [r[0] for r in clean.select("transaction_date").distinct().collect()]
-        if not days:
-            return
-        try:
-            existing = (spark.read.parquet(self.clean_path)
-                        .withColumn("transaction_date", F.col("transaction_date").cast("date"))
-                        .where(_day_filter(days)))
-            merged = drop_repeats(existing.unionByName(clean.select(*existing.columns)))
-        except AnalysisException:  # first batch: no clean table yet
-            merged = drop_repeats(clean)
-        merged = merged.checkpoint()
-        opts = {"partitionOverwriteMode": "dynamic"}
-        (layout(merged, ["transaction_date"]).write.mode("overwrite").options(**opts)
-         .partitionBy("transaction_date").parquet(self.clean_path))
-        (layout(aggregate_daily(merged), ["transaction_date"]).write.mode("overwrite").options(**opts)
-         .partitionBy("transaction_date").parquet(self.daily_path))
+    return update
 
 
 def start_streaming_daily_sales(spark: SparkSession, landing: str, clean_path: str, daily_path: str,
                                 checkpoint: str, max_files_per_trigger: int | None = None,
-                                schema: T.StructType = RAW_LINE_SCHEMA) -> StreamingQuery:
+                                schema: T.StructType = RAW_LINE_SCHEMA,
+                                trigger: str = "available-now") -> StreamingQuery:
     """Read new landing files as a stream with a declared schema and keep the daily totals current."""
     reader = spark.readStream.format("parquet").schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return (reader.load(landing).writeStream.foreachBatch(DailySalesUpdater(clean_path, daily_path))
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    return (reader.load(landing).writeStream.foreachBatch(daily_sales_updater(clean_path, daily_path))
+            .option("checkpointLocation", checkpoint).trigger(**trigger_options(trigger)).start())
 
 
 DAILY_COLUMNS = ("product_id", "transaction_date", "amount_sum", "quantity_sum",
@@ -478,4 +466,4 @@ DAILY_COLUMNS = ("product_id", "transaction_date", "amount_sum", "quantity_sum",
 
 
 def read_daily(spark: SparkSession, daily_path: str) -> DataFrame:
-    return spark.read.parquet(daily_path).select(*DAILY_COLUMNS)
+    return written(spark, daily_path, DAILY_SCHEMA).select(*DAILY_COLUMNS)

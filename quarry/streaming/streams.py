@@ -55,10 +55,14 @@ def write_stream(df: DataFrame, checkpoint: str, output_mode: str = "append", tr
     return writer.format(format).start(path)
 
 
-def write_stream_to_bus(df: DataFrame, bus, checkpoint: str, trigger: str | None = "10 seconds") -> StreamingQuery:
+def write_stream_to_bus(df: DataFrame, bus, checkpoint: str, trigger: str | None = "10 seconds",
+                        output_mode: str = "append") -> StreamingQuery:
     """Publish a stream to a message bus (its connector must be deployed)."""
-    return (df.writeStream.format(bus.format).options(**bus.sink_options())
-            .option("checkpointLocation", checkpoint).trigger(**trigger_options(trigger)).start())
+    if output_mode not in OUTPUT_MODES:
+        raise ValueError(f"unknown output mode {output_mode!r}")
+    writer = (df.writeStream.format(bus.format).outputMode(output_mode).options(**bus.sink_options())
+              .option("checkpointLocation", checkpoint).trigger(**trigger_options(trigger)))
+    return writer.partitionBy(*bus.partition_by).start() if bus.partition_by else writer.start()
 
 
 @dataclass

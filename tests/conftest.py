@@ -13,7 +13,7 @@ import pytest
 from quarry.session import local_session
 
 TABLES = ("raw_transactions", "product_catalog", "customer_accounts", "customer_snapshot",
-          "customer_updates", "bus_messages", "store_csv_lines")
+          "customer_updates", "bus_messages", "store_csv_lines", "store_file_landings", "app_accounts")
 
 
 def data_dir(scale: str) -> str:

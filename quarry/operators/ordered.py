@@ -19,6 +19,7 @@ single-window formulation exactly.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -134,27 +135,29 @@ def session_starts(df: DataFrame, keys: Sequence[str], ts: str, gap_seconds: int
             .drop(_B, "__prev", "__min", "__first_starts", "__carried"))
 
 
+def value_band(value: Column, per_doubling: int = 16) -> Column:
+    """A number that never falls as ``value`` grows: each doubling of the value is cut into this many bands."""
+    v = value.cast("double")
+    # The shift keeps the bands of the smallest positive double above 0, the band of 0 itself.
+    size = F.floor(F.log2(F.least(F.abs(v), F.lit(sys.float_info.max))) * per_doubling) + 1100 * per_doubling
+    return (F.when(F.isnan(v), F.lit(4000 * per_doubling)).when(v > 0, size).when(v < 0, -size).otherwise(F.lit(0))
+            .cast("long"))
+
+
 def rank_desc(df: DataFrame, keys: Sequence[str], value: str, name: str, dense: bool = False,
-              buckets: int = 64, null_keys: bool = True) -> DataFrame:
+              null_keys: bool = True) -> DataFrame:
     """Rank rows by ``value`` descending within each key, splitting keys by value range.
 
     ``rank``: 1 + the number of rows of the key with a strictly greater
     value; ``dense``: 1 + the number of distinct greater values. Rows with a
-    NULL value get a NULL rank. Each key's values are cut into about
-    ``buckets`` ranges at approximate quantiles; ranks are local ranks plus
-    the counts of all higher ranges, so a key with few distinct values (a
-    handful of regions over millions of customers) still ranks in parallel.
-    Each key keeps one quantile sketch, so this suits few large keys; for
-    many small keys a plain ``rank`` window already spreads over tasks.
+    NULL value get a NULL rank. Each key's values fall into fixed bands; ranks
+    are local ranks plus the counts of all higher bands, so a key with few
+    distinct values (a handful of regions over millions of customers) still
+    ranks in parallel. The band depends on the value alone, so a task that
+    runs again after a lost executor puts its rows where they were.
     """
     keys = list(keys)
-    fractions = [i / buckets for i in range(1, buckets)]
-    v = F.col(value).cast("double")
-    bounds = (df.where(F.col(value).isNotNull()).groupBy(*keys)
-              .agg(F.percentile_approx(v, fractions, 1000).alias("__bounds")))
-    rows = _key_join(df, bounds, keys, how="left", null_keys=null_keys)
-    rows = rows.withColumn(_B, F.coalesce(F.size(F.filter("__bounds", lambda b: b < v)), F.lit(0))) \
-        .drop("__bounds")
+    rows = df.withColumn(_B, value_band(F.col(value)))
     valued = rows.where(F.col(value).isNotNull())
     stat = F.count_distinct(value) if dense else F.count(F.lit(1))
     per_bucket = valued.groupBy(*keys, _B).agg(stat.alias("__n"))

@@ -18,7 +18,7 @@ from quarry.operators import ordered
 from quarry.operators.features import one_hot
 from quarry.plans.common import table
 from quarry.session import scratch_path
-from quarry.sources.files import FileStore
+from quarry.sources.files import FileStore, staged
 
 # Event types of the app, in their documented order.
 EVENT_TYPES = ("page_view", "click", "search", "add_to_cart", "purchase", "login", "logout")
@@ -50,8 +50,11 @@ def bus(spark: SparkSession, root: str) -> DataFrame:
 
 
 def events_per_message(spark: SparkSession, root: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Accepted events, each messageId once (redeliveries repeat whole rows)."""
-    return accepted_events(bus(spark, root).dropDuplicates(["messageId"]), keep=keep)
+    """Accepted events, each messageId once (redeliveries repeat whole rows).
+
+    Parsed first, so that only the fields a job needs are shuffled, not whole payloads.
+    """
+    return accepted_events(bus(spark, root), keep=(*keep, "messageId")).dropDuplicates(["messageId"]).drop("messageId")
 
 
 def events_per_event(spark: SparkSession, root: str) -> DataFrame:
@@ -144,17 +147,21 @@ def purchase_view_attribution(spark: SparkSession, root: str, minutes: int = ATT
     A range join done as an equi-join on (user, time slot): slots are
     ``minutes`` wide and each view is offered to its own slot and the next,
     so only views that can fall in the window meet a purchase, and a very
-    active user's rows spread over their slots instead of one join key.
+    active user's rows spread over their slots instead of one join key. Both
+    sides read one narrow copy of the two event types, parsed once.
     """
-    ev = events_per_event(spark, root).where(F.col("user_id").isNotNull())
+    ev = (accepted_events(bus(spark, root))
+          .where(F.col("user_id").isNotNull() & F.col("event_type").isin("purchase", "page_view"))
+          .select("event_id", "user_id", "event_type", "event_timestamp",
+                  F.get_json_object("properties", "$.page").alias("page")).dropDuplicates(["event_id"]))
+    ev = staged(ev, scratch_path(spark, "purchases_and_views"))
     slot = ordered.time_bucket("event_timestamp", minutes * 60)
     purchases = ev.where(F.col("event_type") == "purchase").select(
         F.col("event_id").alias("purchase_event_id"), "user_id", F.col("event_timestamp").alias("purchase_at"),
         slot.alias("__slot"))
     views = ev.where(F.col("event_type") == "page_view").select(
         F.col("event_id").alias("view_event_id"), "user_id", F.col("event_timestamp").alias("view_at"),
-        F.get_json_object("properties", "$.page").alias("page"),
-        F.explode(F.array(slot, slot + 1)).alias("__slot"))
+        "page", F.explode(F.array(slot, slot + 1)).alias("__slot"))
     window = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(minutes))
     pairs = purchases.join(views, ["user_id", "__slot"]).where(
         (F.col("view_at") >= F.col("purchase_at") - window) & (F.col("view_at") < F.col("purchase_at")))
@@ -420,8 +427,9 @@ def bus_quarantine_report(spark: SparkSession, root: str) -> DataFrame:
     ``missing_event_type``, ``bad_timestamp``; a rising count points at a
     publisher sending malformed payloads.
     """
-    parsed = parse_messages(bus(spark, root).dropDuplicates(["messageId"]))
-    rejected = parsed.where(F.col("reject_reason").isNotNull())
+    parsed = parse_messages(bus(spark, root))
+    rejected = (parsed.where(F.col("reject_reason").isNotNull()).select("messageId", "publishTime", "reject_reason")
+                .dropDuplicates(["messageId"]))
     return rejected.groupBy(utc_hour_start("publishTime").alias("hour_start"),
                             F.col("reject_reason").alias("reason")).agg(F.count(F.lit(1)).alias("messages"))
 

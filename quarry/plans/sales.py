@@ -20,7 +20,7 @@ from quarry.operators import ordered
 from quarry.operators.clean import fill_statistic
 from quarry.operators.features import SALES_AMOUNT_EDGES, bin_expression, one_hot, scale_column
 from quarry.operators.quality import profile_columns
-from quarry.plans.common import (AMOUNT_SQL, CURRENT_LINES_SQL, MONEY_SUM_SQL, amount,
+from quarry.plans.common import (AMOUNT_SQL, CURRENT_LINES_SQL, MONEY_SUM_SQL, VERSION_TIEBREAK, amount,
                                  current_lines, money_sum, real_customer, region_norm, table, trimmed)
 
 
@@ -69,12 +69,13 @@ def latest_line_version(spark: SparkSession, root: str) -> DataFrame:
     """The newest delivered version of each sale line, with the number of versions.
 
     One grouped aggregate, combined map-side before the shuffle: the maximum
-    of (ingested_at, then the other values) keeps the newest version, and
-    ``count`` the versions.
+    of (ingested_at, then the other values) keeps the newest version with the
+    same deterministic tie-break as ``current_lines``, and ``count`` the
+    versions.
     """
     raw = table(spark, root, "raw_transactions")
     cols = [c for c in raw.columns if c not in ("transaction_id", "line_no")]
-    newest = F.max(F.struct("ingested_at", *[c for c in cols if c != "ingested_at"])).alias("__row")
+    newest = F.max(F.struct("ingested_at", *VERSION_TIEBREAK)).alias("__row")
     out = raw.groupBy("transaction_id", "line_no").agg(newest, F.count(F.lit(1)).alias("versions"))
     return out.select("transaction_id", "line_no", *[F.col(f"__row.{c}").alias(c) for c in cols], "versions")
 

@@ -138,7 +138,7 @@ def realtime_events_load(spark: SparkSession, root: str) -> DataFrame:
     events, quarantine = _target(spark, "realtime_events"), _target(spark, "realtime_events_quarantine")
     for q in start_realtime_events_load(spark, bus_source(root), events, quarantine):
         run_to_end(q)
-    return written(spark, events.path, EVENT_SCHEMA)
+    return written(spark, events.path, EVENT_SCHEMA).select(*EVENT_COLUMNS)
 
 
 REALTIME_EVENTS_LOAD_SQL = f"""

@@ -178,7 +178,7 @@ def test_bucketed_rank_equals_plain_window(spark):
         fn = F.dense_rank() if dense else F.rank()
         want = sorted((tuple(r) for r in df.where("v IS NOT NULL").withColumn(
             "k", fn.over(Window.partitionBy("g").orderBy(F.col("v").desc()))).collect()), key=repr)
-        got = sorted((tuple(r) for r in ordered.rank_desc(df, ["g"], "v", "k", dense=dense, buckets=7)
+        got = sorted((tuple(r) for r in ordered.rank_desc(df, ["g"], "v", "k", dense=dense)
                       .where("v IS NOT NULL").collect()), key=repr)
         assert got == want
 

@@ -14,6 +14,7 @@ word in seven, without missing a repeat.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,12 +38,13 @@ def anchor_places(blocks: np.ndarray, starts: np.ndarray, ends: np.ndarray, choi
     within the text.
     """
     n = len(blocks)
+    shifts = range(1, min(choice, math.ceil(n / BLOCK)))  # in fewer words no further block begins
     least = blocks.copy()
-    for k in range(1, choice):
+    for k in shifts:
         least[:n - BLOCK * k] = np.minimum(least[:n - BLOCK * k], blocks[BLOCK * k:])
     least[starts + span > ends] = 0
     most = least.copy()
-    for k in range(1, choice):
+    for k in shifts:
         most[BLOCK * k:] = np.maximum(most[BLOCK * k:], least[:n - BLOCK * k])
     return most == blocks
 

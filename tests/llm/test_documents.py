@@ -166,6 +166,13 @@ def test_repeats_match_brute_force(spark):
     assert Counter(map(tuple, got)) == Counter(want)
 
 
+@pytest.mark.parametrize("rows", [[(1, passage(20, 1))], [(1, passage(20, 1)), (2, passage(300_000, 2))], [(1, "one two")]])
+def test_short_texts_apart_from_others_lose_nothing(spark, rows):
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: (r.n_words, r.text) for r in repeats.remove_repeats(docs).where("doc_id = 1").collect()}
+    assert got == {1: (len(rows[0][1].split()), rows[0][1])}
+
+
 def keep_good(spark, docs, folder):
     """The quality stage with a made-up table of labels."""
     labels = spark.createDataFrame([(k, 1) for k in range(9)], "doc_id long, quality int")

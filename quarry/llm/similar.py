@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import staged, table
+from quarry.llm.common import WORD, staged, table
 from quarry.llm.wordhash import grams, hashed_texts, mix
 from quarry.operators.graph import connected_components
 
@@ -161,9 +161,11 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, recall: f
     with probability 1 - ``recall``, more similar ones more rarely.
     """
     ticketed = docs.select("doc_id", "text", F.xxhash64("text").alias("ticket"))
-    signed = staged(sign(ticketed, width, band_count(similarity, recall)), "signatures")
+    # Written once, so the numbers that tell repeated rows apart stay the same.
+    signed = staged(sign(ticketed, width, band_count(similarity, recall))
+                    .withColumn("row", F.monotonically_increasing_id()), "signatures")
     texts = staged(signed.where(F.col("key").isNotNull()).groupBy("key").agg(
-        F.count("*").alias("copies"), F.min(F.struct("doc_id", "ticket")).alias("first"),
+        F.count("*").alias("copies"), F.min(F.struct("doc_id", "ticket", "row")).alias("first"),
         F.first("runs").alias("runs"), F.first("buckets").alias("buckets")), "classes")
     members = texts.select("key", "runs", F.explode("buckets").alias("bucket"))
     buckets = (members.groupBy("bucket").agg(
@@ -196,10 +198,10 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, recall: f
     heads = classes.groupBy("component").agg(F.min("first").alias("head"))
     classes = staged(classes.join(heads, "component").select(
         "key", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "head", "first"), "groups")
-    return signed.select("doc_id", "ticket", "key").join(classes, "key", "left").select(
+    return signed.select("doc_id", "ticket", "row", "key").join(classes, "key", "left").select(
         "doc_id", "ticket", F.when(F.col("key").isNull(), F.col("doc_id")).otherwise(F.col("head.doc_id")).alias("class_id"),
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-        F.coalesce(F.struct("doc_id", "ticket") == F.col("head"), F.lit(True)).alias("is_kept"))
+        F.coalesce(F.struct("doc_id", "ticket", "row") == F.col("head"), F.lit(True)).alias("is_kept"))
 
 
 def near_copies(spark: SparkSession, root: str) -> DataFrame:
@@ -208,8 +210,16 @@ def near_copies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """``docs`` with one document of each class, that of the smallest doc_id; columns unchanged."""
-    gone = (similar_documents(docs).where(~F.col("is_kept"))
-            .select(F.col("doc_id").alias("_id"), F.col("ticket").alias("_ticket")).distinct())
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_ticket"))
-    return docs.join(staged(gone, "near-copies").hint("merge"), same, "left_anti")
+    """``docs`` with one document of each class, that of the smallest doc_id; columns unchanged.
+
+    Of rows with equal doc_id and text one stays. Texts without words stand alone and all stay.
+    """
+    gone = (similar_documents(docs).groupBy(F.struct("doc_id", "ticket").alias("_row"))
+            .agg(F.bool_or("is_kept").alias("_kept")).where(~F.col("_kept")))
+    has_words = F.coalesce(F.col("text").rlike(WORD), F.lit(False))
+    # Of the same type as in the written table, where everything may be null, so one exchange serves both steps:
+    # repeated rows are joined before it, and a left join, unlike an anti join, is not moved ahead of that.
+    row = F.struct("doc_id", F.when(has_words, F.xxhash64("text")).alias("ticket"))
+    single = docs.where(has_words).withColumn("_row", row).dropDuplicates(["_row"])
+    left = single.join(staged(gone, "near-copies").hint("merge"), "_row", "left").where(F.col("_kept").isNull())
+    return left.drop("_row", "_kept").unionByName(docs.where(~has_words))

@@ -198,3 +198,12 @@ def test_odd_rows_and_empty_tables(spark, odd, name, tmp_path):
 def test_one_document_of_each_group_stays(spark, odd):
     left = similar.drop_near_copies(spark, odd, "").collect()
     assert sum(bool(r.text) and re.sub(r"\s", "", r.text) == re.sub(r"\s", "", passage(80, 1)) for r in left) == 1
+
+
+def test_one_of_repeated_rows_stays(spark):
+    """Rows delivered several times, and equal texts without an id."""
+    rows = [(1, passage(60, 1))] * 3 + [(2, passage(60, 1))] * 2 + [(None, passage(60, 2))] * 4 + [(3, passage(60, 3)), (4, ""), (5, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    marked = similar.similar_documents(docs).where("is_kept").collect()
+    assert Counter(r.doc_id for r in marked) == Counter([1, None, 3, 4, 5])
+    assert Counter(map(tuple, similar.drop_near_copies(spark, docs, "").collect())) == Counter({*rows} - {(2, passage(60, 1))})

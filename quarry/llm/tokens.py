@@ -99,22 +99,23 @@ def decode(ids: bytes, pieces: dict[int, bytes]) -> bytes:
 
 
 def tokenized(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """doc_id, n_tokens, ids_sha256 and decoded_sha256 of every document. Null and empty texts have no tokens.
+    """doc_id, n_tokens, ids_sha256, decoded_sha256 and ids of every document. Null and empty texts have no tokens.
 
-    ``vocabulary`` is the path of a rank file; by default byte_bpe_50k.tiktoken
-    in the folder that the environment variable TOKENIZER_DIR names.
+    ``ids`` is packed as by ``encode``. ``vocabulary`` is the path of a rank
+    file; by default byte_bpe_50k.tiktoken in the folder that the environment
+    variable TOKENIZER_DIR names.
     """
     ranks = read_ranks(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
     return encode(docs, ranks).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"), "ids")
 
 
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Token digests of all documents."""
-    return tokenized(table(spark, root, "documents"))
+    return tokenized(table(spark, root, "documents")).drop("ids")
 
 
 def tokenize_corpus(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Token digests of the given documents, a row for each."""
+    """Token ids of the given documents with their number and digests, a row for each."""
     return tokenized(docs)

@@ -207,3 +207,10 @@ def test_one_of_repeated_rows_stays(spark):
     marked = similar.similar_documents(docs).where("is_kept").collect()
     assert Counter(r.doc_id for r in marked) == Counter([1, None, 3, 4, 5])
     assert Counter(map(tuple, similar.drop_near_copies(spark, docs, "").collect())) == Counter({*rows} - {(2, passage(60, 1))})
+
+
+def test_tokenized_corpus_holds_the_token_ids(spark):
+    rank_of = tokens.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], tokens.RANK_FILE))
+    docs = spark.createDataFrame([(1, "the river"), (2, None)], "doc_id long, text string")
+    ids = {r.doc_id: bytes(r.ids) for r in tokens.tokenize_corpus(spark, docs, "").collect()}
+    assert ids == {1: b"".join(rank_of[w].to_bytes(4, "little") for w in (b"the", b" river")), 2: b""}

@@ -39,8 +39,7 @@ MIN_DIGITS = 5
 ROUNDS = 3
 MIN_SCORE = 0.9
 MIN_SEEDS = 5
-#: A pattern must follow at least this share of the distinct known identifiers, so at most 2,000 patterns pass.
-MIN_SHARE = 1 / 2000
+SALTS = 16
 
 
 def located(text: Column, pattern: str) -> Column:
@@ -105,7 +104,7 @@ def with_candidates(docs: DataFrame) -> DataFrame:
 
 
 def learn_patterns(candidates: DataFrame, rounds: int = ROUNDS, min_score: float = MIN_SCORE,
-                   min_seeds: int = MIN_SEEDS, min_share: float = MIN_SHARE) -> DataFrame:
+                   min_seeds: int = MIN_SEEDS) -> DataFrame:
     """Accepted patterns: context and score.
 
     A pattern's score is the mean score of the distinct words it precedes; a
@@ -125,7 +124,6 @@ def learn_patterns(candidates: DataFrame, rounds: int = ROUNDS, min_score: float
     def patterns(scored: DataFrame) -> DataFrame:
         return scored.groupBy("context").agg(F.avg("score").alias("score"), F.count_if("seed").alias("seeds"))
 
-    seeds = links.where("seed").agg(F.count_distinct("value")).scalar()
     scored = links.withColumn("score", F.col("seed").cast("double"))
     for _ in range(rounds - 1):
         trusted = patterns(scored).where((F.col("score") >= min_score / 2) & (F.col("seeds") >= min_seeds))
@@ -133,8 +131,7 @@ def learn_patterns(candidates: DataFrame, rounds: int = ROUNDS, min_score: float
                    .groupBy("value").agg(F.max("_by").alias("_by")))
         scored = links.join(vouched, "value", "left").select(
             "context", "value", "seed", F.when(F.col("seed"), 1.0).otherwise(F.coalesce("_by", F.lit(0.0))).alias("score"))
-    return (patterns(scored)
-            .where((F.col("score") >= min_score) & (F.col("seeds") >= F.greatest(F.lit(min_seeds), seeds * min_share)))
+    return (patterns(scored).where((F.col("score") >= min_score) & (F.col("seeds") >= min_seeds))
             .select("context", "score"))
 
 
@@ -145,17 +142,25 @@ def find_spans(docs: DataFrame, **learning: float) -> DataFrame:
     with an at sign or at least five digits, outside every base span. Null and
     empty texts have none. Texts are searched whole.
     """
-    candidates = with_candidates(docs)
-    patterns = staged(learn_patterns(candidates.select("base", "tokens"), **learning), "patterns")
-    accepted = patterns.agg(F.collect_set("context")).scalar()
-    added = F.transform(
-        F.filter("tokens", lambda t: (
-            F.array_contains(F.col("accepted"), t["context"])
-            & ((F.length(F.regexp_replace(t["value"], "[^0-9]", "")) >= MIN_DIGITS) | t["value"].contains("@"))
-            & ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))),
-        lambda t: _span(t["start"], F.lit(len(KINDS)), F.lit(CONTEXTUAL), t["end"], t["value"]))
-    return (candidates.withColumn("accepted", accepted).withColumn("spans", F.sort_array(F.concat("base", added)))
-            .drop("tokens", "accepted"))
+    text = F.coalesce(F.col("text"), F.lit(""))
+    # Equal texts have equal spans, so a text's two hashes stand for it.
+    ticket = F.struct(F.xxhash64(text).alias("a"), F.hash(text).alias("b"))
+    candidates = staged(with_candidates(docs.select("text")).where(F.size("tokens") > 0)
+                        .select(ticket.alias("ticket"), "base", "tokens"), "candidates")
+    patterns = staged(learn_patterns(candidates, **learning).select("context"), "patterns")
+    unknown = F.filter("tokens", lambda t: (
+        (t["context"] != "") & ((F.length(F.regexp_replace(t["value"], "[^0-9]", "")) >= MIN_DIGITS) | t["value"].contains("@"))
+        & ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"]))))
+    # The patterns' real size decides how they are joined; a context that precedes very many words is dealt over
+    # SALTS tasks when they are too many to broadcast.
+    words = candidates.select("ticket", F.explode(unknown).alias("t")).select(
+        "ticket", "t.*", F.pmod(F.xxhash64("ticket", "t.start"), F.lit(SALTS)).cast("int").alias("salt")).distinct()
+    salted = patterns.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    span = _span(F.col("start"), F.lit(len(KINDS)), F.lit(CONTEXTUAL), F.col("end"), F.col("value"))
+    added = staged(words.join(salted, ["context", "salt"]).groupBy("ticket").agg(F.collect_list(span).alias("_added")), "added-spans")
+    found = docs.withColumn("base", base_spans(text)).withColumn("ticket", ticket).join(added, "ticket", "left")
+    return (found.withColumn("spans", F.sort_array(F.concat("base", F.coalesce("_added", F.array()))))
+            .drop("ticket", "_added"))
 
 
 def _count(kind: str) -> Column:

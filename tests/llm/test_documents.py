@@ -106,6 +106,15 @@ def test_patterns_find_unseen_identifiers(spark):
     assert masked[0] == "please call me at [PHONE] today" and masked[100] == "please call me at [ID] today"
 
 
+def test_rare_patterns_count_among_many_identifiers(spark):
+    # Made-up phone numbers: a phrase before six of them, beside 14,000 others.
+    rows = [(k, f"dial my desk +1 (555) 020-{1000 + k} now") for k in range(6)] + [(10, "dial my desk 5550199 now")]
+    many = F.concat(F.lit("please call me at +1 (555) "), (F.col("id") + 1_000_000).cast("string"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").union(spark.range(100, 14_100).select("id", many))
+    found = personal_data.find_spans(docs).where("doc_id <= 10").collect()
+    assert {r.doc_id: [s.kind for s in r.spans] for r in found} == {**{k: ["phone"] for k in range(6)}, 10: ["id"]}
+
+
 def test_near_copies_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(similar, "BLOCK_TEXTS", 8)  # large groups are compared block by block
     rows = [(k, passage(60, k)) for k in range(30)]

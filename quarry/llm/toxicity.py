@@ -1,7 +1,7 @@
 """Scoring documents for toxicity without punishing neutral mentions of groups.
 
 A logistic regression over the words a text contains and over their beginnings,
-which inflected forms of one insult share. It is trained with counterfactual
+which inflected forms of one insult share; names of groups count only whole. It is trained with counterfactual
 logit pairing (Garg et al., "Counterfactual Fairness in Text Classification
 through Robustness", 2019): every labelled text that names a group is paired
 with copies that name another group instead, and differences between their
@@ -44,14 +44,17 @@ DECISION = 0.7
 STEM_LENGTHS = (4, 5, 6, 7)
 SLICE = 256
 _LETTERS = re.compile(r"[^\W\d_]+")
+_NAMES = frozenset(w for group in IDENTITY_TERMS for w in group)
 
 
 def features_of(text: str | None) -> set[str]:
-    """The distinct words of a text (runs of letters, lower case) and their beginnings, marked by a hyphen."""
+    """The distinct words of a text (runs of letters, lower case) and their beginnings, marked by a hyphen.
+
+    Names of groups have no beginnings: those would carry weight that no swap of names evens out.
+    """
     words = set(_LETTERS.findall((text or "").lower()))
-    for length in STEM_LENGTHS:
-        words |= {w[:length] + "-" for w in words if len(w) > length and w[-1] != "-"}
-    return words
+    inflected = words - _NAMES
+    return words.union(*({w[:length] + "-" for w in inflected if len(w) > length} for length in STEM_LENGTHS))
 
 
 def labelled_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

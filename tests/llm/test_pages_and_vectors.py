@@ -63,6 +63,17 @@ def test_nearest_vectors_reach_their_recall(spark, monkeypatch):
     assert nearest.nearest_vectors(df.limit(0), df).count() == 0
 
 
+def test_groups_named_in_toxic_texts_score_alike(spark):
+    """Made-up labels: nine in ten texts that name one group are toxic, none that name the other."""
+    rows = [(k, f"today we met {'muslims' if k % 2 else 'christians'} here", int(k % 2 and k % 20 != 1)) for k in range(400)]
+    rows += [(k, "today we met nobody here", 0) for k in range(400, 600)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    score = toxicity.scorer(*toxicity.train(labelled.select("doc_id", "text"), labelled.select("doc_id", "toxic")))
+    texts = spark.createDataFrame([("we met muslims",), ("we met christians",)], "text string")
+    one, other = [r.s for r in texts.coalesce(1).select(score("text").alias("s")).collect()]
+    assert abs(one - other) < 0.1
+
+
 def test_swapped_groups_score_alike():
     """Made-up labels: one group is named far more often in toxic texts."""
     texts = [["women", "idiot"]] * 60 + [["women"]] * 10 + [["men"]] * 60 + [["idiot"]] * 10 + [["hello"]] * 60

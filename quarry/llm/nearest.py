@@ -3,9 +3,9 @@
 After Chen et al., "SPANN: Highly-efficient Billion-scale Approximate Nearest
 Neighbor Search" (2021). Centroids are fitted on a bounded sample. Every vector
 joins the posting list of its nearest centroid, and a vector near a boundary
-also those of the others it nearly belongs to. A graph over the centroids,
-small enough for every task to hold, finds the lists a query has to read: those
-whose centroid is hardly farther than the nearest one. Long lists are split
+also those of the others it nearly belongs to; a graph over the centroids, small
+enough for every task to hold, finds them. A query reads all lists whose centroid
+is hardly farther than the nearest one, however many they are. Long lists are split
 into parts that are searched separately, so a crowded region fills no task.
 
 Vectors get one more coordinate that makes them equally long; the largest
@@ -15,7 +15,7 @@ inner product then is the smallest distance.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,7 @@ LIST_SIZE = 1024
 MAX_LISTS = 4096
 PART_SIZE = 4096
 COPIES, COPY_RATIO = 3, 1.02
-PROBES, PROBE_RATIO = 64, 1.15
+READ_RATIO = 1.15
 LINKS = 16
 BATCH = 256
 
@@ -73,6 +73,23 @@ class Centroids:
             apart.append(np.take_along_axis(distance, best, 1))
         return np.concatenate(found), np.concatenate(apart)
 
+    def owners(self, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """(row, list) of the posting lists that the vectors belong to."""
+        found, apart = self.nearest(vectors, COPIES)
+        row, rank = np.nonzero(apart <= apart[:, :1] * COPY_RATIO + 1e-12)
+        yield row, found[row, rank]
+
+    def read(self, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """(row, list) of all posting lists that the queries read, some tens of thousands at a time."""
+        step = max(1, min(BATCH, BATCH**2 // len(self.points)))
+        for low in range(0, len(vectors), step):
+            x = vectors[low:low + step]
+            own = (x**2).sum(1)[:, None]
+            apart = np.sqrt(np.maximum(own - 2 * x @ self.points.T + (self.points**2).sum(1), 0))
+            # The margin covers the rounding of distances near zero.
+            row, found = np.nonzero(apart <= apart.min(1, keepdims=True) * READ_RATIO + 1e-6 * np.sqrt(own))
+            yield row + low, found
+
 
 def usable(embedding: Column, size: int) -> Column:
     """Not null, of this many components, all finite, not all zero."""
@@ -90,14 +107,13 @@ def _even(vectors: np.ndarray, longest: float) -> np.ndarray:
     return np.column_stack([vectors, rest])
 
 
-def _lists(centroids: Centroids, size: int, longest: float, width: int, ratio: float):
-    """A row for every posting list that a vector belongs to, or that a query reads."""
+def _lists(find: Callable[[np.ndarray], Iterator[tuple[np.ndarray, np.ndarray]]], size: int, longest: float):
+    """A row for every posting list that ``find`` gives for a vector."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                found, apart = centroids.nearest(_even(_matrix(batch["embedding"], size), longest), width)
-                row, rank = np.nonzero(apart <= apart[:, :1] * ratio + 1e-12)
-                yield batch.take(pa.array(row)).append_column("list", pa.array(found[row, rank].astype(np.int32)))
+                for row, found in find(_even(_matrix(batch["embedding"], size), longest)):
+                    yield batch.take(pa.array(row)).append_column("list", pa.array(found.astype(np.int32)))
 
     return run
 
@@ -150,8 +166,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> Data
     count = min(MAX_LISTS, math.ceil(total / LIST_SIZE), len(sample))
     centroids = Centroids(_even(_matrix(sample["embedding"], size), longest), count)
     schema = "vec_id long, embedding array<double>, list int"
-    postings = staged(usable_vectors.mapInArrow(_lists(centroids, size, longest, COPIES, COPY_RATIO), schema), "postings")
-    reads = staged(usable_queries.mapInArrow(_lists(centroids, size, longest, PROBES, PROBE_RATIO), schema), "reads")
+    postings = staged(usable_vectors.mapInArrow(_lists(centroids.owners, size, longest), schema), "postings")
+    reads = staged(usable_queries.mapInArrow(_lists(centroids.read, size, longest), schema), "reads")
 
     def parts(df: DataFrame, name: str) -> DataFrame:
         return df.groupBy("list").agg(F.ceil(F.count("*") / PART_SIZE).cast("int").alias(name))

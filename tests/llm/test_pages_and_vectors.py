@@ -63,6 +63,24 @@ def test_nearest_vectors_reach_their_recall(spark, monkeypatch):
     assert nearest.nearest_vectors(df.limit(0), df).count() == 0
 
 
+def test_many_lists_keep_the_neighbours():
+    """Noise without clusters, where neighbours lie in nearly all of 100 lists."""
+    vectors = np.random.default_rng(6).normal(size=(12_000, 64))
+    longest = np.linalg.norm(vectors, axis=1).max()
+    even = nearest._even(vectors, longest)
+    centroids = nearest.Centroids(even[50:], 100, rounds=3)
+    lists = [set() for _ in vectors]
+    for row, found in centroids.owners(even):
+        for k, at in zip(row.tolist(), found.tolist()):
+            lists[k].add(at)
+    reads = [set() for _ in range(50)]
+    for row, found in centroids.read(even[:50]):
+        for k, at in zip(row.tolist(), found.tolist()):
+            reads[k].add(at)
+    best = np.argsort(-(vectors[:50] @ vectors.T), axis=1)[:, 1:21]
+    assert np.mean([bool(lists[v] & reads[q]) for q in range(50) for v in best[q]]) >= 0.9
+
+
 def test_groups_named_in_toxic_texts_score_alike(spark):
     """Made-up labels: nine in ten texts that name one group are toxic, none that name the other."""
     rows = [(k, f"today we met {'muslims' if k % 2 else 'christians'} here", int(k % 2 and k % 20 != 1)) for k in range(400)]

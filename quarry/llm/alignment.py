@@ -15,6 +15,7 @@ seen before.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -26,14 +27,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.common import staged, table
+from quarry.llm.tokens import PATTERN
 
 BYTE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: A space or line feed, all white space after it, and the word up to the next place of this kind.
 _PIECE = re.compile(r"[ \n]\s*\S*(?:[^\S \n]\s*\S*)*")
-REMEMBERED_PIECES, REMEMBERED_LENGTH = 200_000, 64
+REMEMBERED_CHARACTERS = 2_000_000
 #: Links looked up by a broadcast; any others are joined by a shuffle.
 FREQUENT_LINKS = 50_000
-SLICE = 256
+SLICE = 128
 
 Rows = tuple[np.ndarray, np.ndarray]
 
@@ -94,40 +96,64 @@ class Aligner(dict):
     def __init__(self, byte_json: str, piece_model: bytes):
         super().__init__()
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
+        from tiktoken import Encoding
 
-        self.first = Tokenizer.from_str(byte_json)
-        self.first.encode_special_tokens = True
+        alphabet, vocabulary = byte_alphabet(), json.loads(byte_json)["model"]["vocab"]
+        ranks = {bytes(alphabet[c] for c in token): k for token, k in vocabulary.items() if all(c in alphabet for c in token)}
+        self.first = Encoding("first", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.second = SentencePieceProcessor(model_proto=piece_model)
-        alphabet = byte_alphabet()
-        self.first_bytes = {k: bytes(alphabet[c] for c in token) for token, k in self.first.get_vocab(False).items()}
+        self.first_bytes = {k: token for token, k in ranks.items()}
         ids = range(self.second.get_piece_size())
         self.second_bytes = [bytes([int(p[1:-1], 16)]) if self.second.is_byte(k) else p.replace("▁", " ").encode()
                              for k, p in zip(ids, map(self.second.id_to_piece, ids))]
-
-    def second_ids(self, piece: str) -> list[int]:
-        # The tokenizer puts a space before what it is given. A line feed keeps it apart, and both tokens are dropped.
-        return self.second.encode("\n" + piece)[2:]
-
-    def __missing__(self, piece: str) -> tuple[str, bytes, bytes] | None:
-        a, b = self.first.encode(piece, add_special_tokens=False).ids, self.second_ids(piece)
+        self.held = 0
+
+    def of_texts(self, texts: list[str | None]) -> list[list[tuple | None]]:
+        """The alignments of each text's pieces, in order."""
+        cut = [_PIECE.findall(" " + t) if t else [] for t in texts]
+        if self.held > REMEMBERED_CHARACTERS:
+            self.clear()
+            self.held = 0
+        new = [p for p in {p for pieces in cut for p in pieces} if p not in self]
+        self.held += sum(map(len, new))
+        # White space at the end of a text must not meet the next piece.
+        self.learn([p for p in new if not p[-1].isspace()])
+        for piece in new:
+            if piece[-1].isspace():
+                self.learn([piece])
+        return [[self[p] for p in pieces] for pieces in cut]
+
+    def learn(self, pieces: list[str]) -> None:
+        """Aligns all pieces as one text. Where a tokenizer changes that text, halves are tried, down to single pieces."""
+        if not pieces:
+            return
+        text = "".join(pieces)
+        # The piece tokenizer puts a space before what it is given. A line feed keeps it apart, and both tokens are dropped.
+        a, b = self.first.encode_ordinary(text), self.second.encode("\n" + text)[2:]
         of_a, of_b = [self.first_bytes[k] for k in a], [self.second_bytes[k] for k in b]
-        found, data = None, piece.encode()
-        if b"".join(of_a) == data == b"".join(of_b):
-            lengths = np.array([*map(len, of_a)]), np.array([*map(len, of_b)])
-            rows, columns = overlaps(*lengths)
-            links = np.array(a, np.int64)[rows] << 32 | np.array(b, np.int64)[columns]
-            by_group, to_tokens = shared_groups(*lengths)
-            group_links = int(np.diff(to_tokens[0])[by_group[1]].sum())
-            in_a, in_b = (np.bincount(g) for g in groups_of(*lengths))
-            text = ";".join(f"{','.join(map(str, a[i - m:i]))}|{','.join(map(str, b[j - n:j]))}"
-                            for i, m, j, n in zip(accumulate(in_a), in_a, accumulate(in_b), in_b))
-            found = text, links.tobytes(), np.array([len(a), len(b), len(in_a), len(links), group_links]).tobytes()
-        if len(piece) <= REMEMBERED_LENGTH:
-            if len(self) >= REMEMBERED_PIECES:
-                self.clear()
-            self[piece] = found
-        return found
+        if not b"".join(of_a) == text.encode() == b"".join(of_b):
+            if len(pieces) == 1:
+                self[text] = None
+            else:
+                self.learn(pieces[:len(pieces) // 2])
+                self.learn(pieces[len(pieces) // 2:])
+            return
+        lengths = np.array([*map(len, of_a)]), np.array([*map(len, of_b)])
+        ends = np.cumsum([len(p.encode()) for p in pieces])
+        rows, columns = overlaps(*lengths)
+        links = np.array(a, np.int64)[rows] << 32 | np.array(b, np.int64)[columns]
+        by_group, to_tokens = shared_groups(*lengths)
+        in_a, in_b = (np.bincount(g) for g in groups_of(*lengths))
+        groups = [f"{','.join(map(str, a[i - m:i]))}|{','.join(map(str, b[j - n:j]))}"
+                  for i, m, j, n in zip(accumulate(in_a.tolist()), in_a.tolist(), accumulate(in_b.tolist()), in_b.tolist())]
+        last_a, last_b = (np.searchsorted(np.cumsum(x), ends, "right") for x in lengths)
+        shared = np.concatenate([[0], np.cumsum(np.diff(to_tokens[0])[by_group[1]])])
+        upto = np.stack([last_a, last_b, by_group[1][last_a - 1] + 1, np.searchsorted(rows, last_a), shared[last_a]], 1)
+        counts = np.diff(upto, axis=0, prepend=0)
+        start = [0] * 5
+        for piece, end, count in zip(pieces, upto.tolist(), counts):
+            self[piece] = ";".join(groups[start[2]:end[2]]), links[start[3]:end[3]].tobytes(), count.tobytes()
+            start = end
 
 
 SHAPE = ("n_a long, n_b long, n_groups long, n_links long, n_group_links long, groups_sha256 string, "
@@ -146,8 +172,7 @@ def aligned(docs: DataFrame, byte_json: str, piece_model: bytes) -> DataFrame:
         for batch in batches:
             for low in range(0, batch.num_rows, SLICE):
                 part, out = batch.slice(low, SLICE), []
-                for text in part["text"].to_pylist():
-                    pieces = [aligner[x] for x in _PIECE.findall(" " + text)] if text else []
+                for pieces in aligner.of_texts(part["text"].to_pylist()):
                     if not pieces or None in pieces:
                         out.append((0, 0, 0, 0, 0, "", [], []))
                         continue

@@ -9,22 +9,35 @@ from itertools import accumulate
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from quarry.llm import alignment
 
 
 @pytest.fixture(scope="module")
-def aligner():
+def models() -> tuple[str, bytes]:
     folder = os.environ["TOKENIZER_DIR"]
     with open(os.path.join(folder, alignment.BYTE_FILE)) as a, open(os.path.join(folder, alignment.PIECE_FILE), "rb") as b:
-        return alignment.Aligner(a.read(), b.read())
+        return a.read(), b.read()
 
 
-def whole(aligner, text: str | None) -> tuple:
+@pytest.fixture(scope="module")
+def aligner(models):
+    return alignment.Aligner(*models)
+
+
+@pytest.fixture(scope="module")
+def first(models):
+    tokenizer = Tokenizer.from_str(models[0])
+    tokenizer.encode_special_tokens = True
+    return tokenizer
+
+
+def whole(aligner, first, text: str | None) -> tuple:
     """Groups and links of a text that is encoded in one go."""
     if not text:
         return [], []
-    a, b = aligner.first.encode(" " + text, add_special_tokens=False).ids, aligner.second.encode(text)
+    a, b = first.encode(" " + text, add_special_tokens=False).ids, aligner.second.encode(text)
     of_a, of_b = [aligner.first_bytes[k] for k in a], [aligner.second_bytes[k] for k in b]
     if not b"".join(of_a) == (" " + text).encode() == b"".join(of_b):
         return [], []
@@ -45,11 +58,11 @@ TEXTS = [None, "", " ", "\n", "plain words, twice plain words", "  two  spaces\n
          "it's 12345 (don't) --- ====", "plain words, twice plain words", "nul \x00 byte", "\n  indented\n\tcode()  {\n}\n", "é ﬁ ½"]
 
 
-def test_alignment_matches_pairs_of_whole_texts(spark, aligner):
+def test_alignment_matches_pairs_of_whole_texts(spark, aligner, first, models):
     rows = [(k, t, "own", 1) for k, t in enumerate(TEXTS)] + [(0, "plain", "own", 1), (None, "plain", "own", 1)]
     got = alignment.align_tokenizers(spark.createDataFrame(rows, "doc_id long, text string, link string, row int"),
-                                     aligner.first.to_str(), aligner.second.serialized_model_proto())
-    direct = [whole(aligner, r[1]) for r in rows]
+                                     *models)
+    direct = [whole(aligner, first, r[1]) for r in rows]
     count = Counter(x for _, links in direct for x in links)
     highest = {b: max(n for (_, c), n in count.items() if c == b) for _, b in count}
     want = []
@@ -80,6 +93,6 @@ def test_no_piece_spans_a_cut(aligner):
     assert not [p for p in aligner.second_bytes[259:] if b"\n" in p or b" " in p.lstrip(b" ")]
 
 
-def test_empty_table(spark, aligner):
+def test_empty_table(spark, models):
     empty = spark.createDataFrame([], "doc_id long, text string")
-    assert alignment.align_tokenizers(empty, aligner.first.to_str(), aligner.second.serialized_model_proto()).count() == 0
+    assert alignment.align_tokenizers(empty, *models).count() == 0

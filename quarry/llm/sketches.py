@@ -13,8 +13,8 @@ each text's full set travels once, and within a group links are confirmed on
 the full sets.
 
 Only who is connected matters, not each link. A large group is cut into blocks
-that share a few of its texts. These nearly always tie the blocks together, and
-only texts outside the group's main part are then compared with all others.
+that share one of its texts, the anchor. It ties nearly all near copies
+together, and only texts it does not reach are then compared with all others.
 """
 
 from __future__ import annotations
@@ -42,7 +42,6 @@ BAND_ROWS = 5
 MARGIN = 6
 BLOCK_TEXTS = 1024
 BLOCK_SHINGLES = 1_000_000
-ANCHORS = 16
 #: Odd steps from every slot, so that each walk over the slots meets all of them.
 _STEPS = np.random.default_rng(7).integers(0, SLOTS // 2, SLOTS) * 2 + 1
 _CELLS = 2.0 ** -np.arange(54)
@@ -123,7 +122,7 @@ def _with_sets(texts: DataFrame, width: int) -> DataFrame:
 
 
 def _connect(percent: int):
-    """Which texts of one block are connected: by their full sets if given, else by the estimates."""
+    """The smallest text that each text of a block is connected to: by their full sets if given, else by the estimates."""
     lowest = percent / 100 - MARGIN * math.sqrt(percent / 100 * (1 - percent / 100) / SLOTS)
 
     def run(block: pa.Table) -> pa.Table:
@@ -150,8 +149,7 @@ def _connect(percent: int):
                 root[open_[linked]] = start
                 ahead.extend(open_[linked].tolist())
                 open_ = open_[~linked]
-        moved = np.flatnonzero(root != np.arange(len(keys)))
-        return pa.table({"src": pa.array(keys[moved], pa.binary()), "dst": pa.array(keys[root[moved]], pa.binary())})
+        return pa.table({"group": block["group"], "src": pa.array(keys, pa.binary()), "dst": pa.array(keys[root], pa.binary())})
 
     return run
 
@@ -160,10 +158,6 @@ def _blocks(texts: Column, size: Column) -> Column:
     return F.ceil(F.greatest(texts / BLOCK_TEXTS, size / BLOCK_SHINGLES)).cast("int")
 
 
-def _spread(number: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), number - 1))
-
-
 def connected_texts(members: DataFrame, percent: int) -> DataFrame:
     """Links (src, dst) that connect exactly the texts of each group that are connected by similar pairs.
 
@@ -171,34 +165,32 @@ def connected_texts(members: DataFrame, percent: int) -> DataFrame:
     several times.
     """
     payload = [c for c in members.columns if c != "group"]
-    shape = "src binary, dst binary"
-    large = staged(members.groupBy("group").agg(F.count("*").alias("texts"), F.sum("n_shingles").alias("size"))
-                   .withColumn("blocks", _blocks(F.col("texts"), F.col("size"))).where(F.col("blocks") > 1), "large-groups")
+    shape = f"group {members.schema['group'].dataType.simpleString()}, src binary, dst binary"
+    large = staged(members.groupBy("group").agg(F.min("key").alias("anchor"), _blocks(F.count("*"), F.sum("n_shingles")).alias("blocks"))
+                   .where(F.col("blocks") > 1), "large-groups")
     own = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
-    is_anchor = F.pmod(F.xxhash64("key", F.lit(1)), F.col("texts")) < ANCHORS
-    cut = members.join(large.drop("size"), "group", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-    links = staged(
-        cut.withColumn("block", F.explode(F.when(is_anchor, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(own))))
+    everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
+    cut = members.join(large, "group", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    found = staged(
+        cut.withColumn("block", F.explode(F.when(F.col("key") == F.col("anchor"), everywhere).otherwise(F.array(own))))
         .select("group", "block", F.col("key").alias("component"), *payload)
         .groupBy("group", "block").applyInArrow(_connect(percent), shape), "links")
-    if large.isEmpty():
-        return links
-    parts = connected_components(links).select(F.col("node").alias("key"), "component")
-    labelled = staged(members.join(large, "group").select("group", "key", "n_shingles", "blocks")
-                      .join(parts, "key", "left").withColumn("component", F.coalesce("component", "key")), "parts")
-    main = labelled.groupBy("group", "component").agg(F.count("*").alias("n")).groupBy("group").agg(
-        F.max_by("component", F.struct("n", "component")).alias("main"))
-    labelled = labelled.join(staged(main, "main-parts"), "group")
-    aside = F.col("component") != F.col("main")
-    outer = staged(labelled.where(aside).groupBy("group").agg(
+    parts = found.join(large, "group").select("group", F.col("src").alias("key"), F.col("dst").alias("component"), "anchor", "blocks").distinct()
+    aside = F.col("component") != F.col("anchor")
+    sizes = members.select("group", "key", "n_shingles")
+    outer = staged(parts.where(aside).join(sizes, ["group", "key"]).groupBy("group").agg(
         _blocks(F.count("*"), F.sum("n_shingles")).alias("outer_blocks")), "outer-texts")
-    pairs = (labelled.join(outer, "group").join(members.select("group", *[c for c in payload if c != "n_shingles"]), ["group", "key"]))
-    pairs = pairs.select("group", "component", *payload, aside.alias("aside"), "blocks", "outer_blocks", own.alias("own"),
-                         F.pmod(F.xxhash64("key"), F.col("outer_blocks")).cast("int").alias("outer_own"))
-    both = (pairs.withColumn("i", _spread(F.col("outer_blocks"))).withColumn("j", F.col("own"))
-            .unionByName(pairs.where("aside").withColumn("j", _spread(F.col("blocks"))).withColumn("i", F.col("outer_own"))))
-    return links.unionByName(staged(
-        both.select("group", "i", "j", "component", *payload).groupBy("group", "i", "j").applyInArrow(_connect(percent), shape), "outer-links"))
+    links = found.select("src", "dst")
+    if not outer.isEmpty():
+        pairs = parts.join(outer, "group").join(members, ["group", "key"]).select(
+            "group", "component", *payload, aside.alias("aside"), everywhere.alias("all"), own.alias("own"), "outer_blocks",
+            F.pmod(F.xxhash64("key"), F.col("outer_blocks")).cast("int").alias("outer_own"))
+        both = (pairs.withColumn("j", F.col("own")).withColumn("i", F.explode(F.sequence(F.lit(0), F.col("outer_blocks") - 1)))
+                .unionByName(pairs.where("aside").withColumn("j", F.explode("all")).withColumn("i", F.col("outer_own"))))
+        links = links.unionByName(staged(
+            both.select("group", "i", "j", "component", *payload).groupBy("group", "i", "j")
+            .applyInArrow(_connect(percent), shape), "outer-links").select("src", "dst"))
+    return links.where(F.col("src") != F.col("dst"))
 
 
 def copy_groups(docs: DataFrame, percent: int = PERCENT, width: int = WIDTH) -> DataFrame:

@@ -45,7 +45,6 @@ def made_up_rows(seed: int, groups: int, copies: int) -> list[tuple]:
 def test_groups_match_brute_force(spark, monkeypatch, block):
     """Small blocks send the same texts through the comparison across blocks."""
     monkeypatch.setattr(sketches, "BLOCK_TEXTS", block)
-    monkeypatch.setattr(sketches, "ANCHORS", 1)
     rows = made_up_rows(block, 25, 9)
     got = sketches.copy_groups(spark.createDataFrame(rows, SCHEMA))
     assert got.columns == ["doc_id", "n_shingles", "component_id", "kept"]

@@ -171,3 +171,30 @@ def rank_desc(df: DataFrame, keys: Sequence[str], value: str, name: str, dense:
               .drop(_B, "__local", "__above"))
     unvalued = rows.where(F.col(value).isNull()).drop(_B).withColumn(name, F.lit(None).cast("int"))
     return ranked.unionByName(unvalued)
+
+
+def as_of_join(left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str, columns: Sequence[str],
+               bucket_seconds: int = 86400) -> DataFrame:
+    """``left`` with the ``columns`` of its key's last ``right`` row at or before its time, NULL where there is none.
+
+    Of right rows at the same time, the one with the greatest columns counts. Rows without key or time match nothing.
+    The last right row of earlier time slots is carried forward through the per-slot summary, so neither side's rows
+    of one key meet in one task, and no pairs are made.
+    """
+    found = F.struct(*columns)
+    dated = F.col(key).isNotNull() & F.col(left_time).isNotNull()
+    values = right.where(F.col(key).isNotNull() & F.col(right_time).isNotNull()).select(
+        key, F.col(right_time).alias("__at"), found.alias("__found"), time_bucket(right_time, bucket_seconds).alias(_B))
+    asked = left.where(dated).withColumns({"__at": F.col(left_time), "__asked": F.lit(True), _B: time_bucket(left_time, bucket_seconds)})
+    slots = (values.groupBy(key, _B).agg(F.max(F.struct("__at", "__found")).alias("__last"))
+             .unionByName(asked.select(key, _B).distinct(), allowMissingColumns=True)
+             .groupBy(key, _B).agg(F.max("__last").alias("__last")))
+    earlier = Window.partitionBy(key).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    carried = (slots.withColumn("__last", F.last("__last", ignorenulls=True).over(earlier)).where(F.col("__last").isNotNull())
+               .select(key, _B, "__last.__at", "__last.__found"))
+    rows = asked.unionByName(values.unionByName(carried), allowMissingColumns=True)
+    upto = (Window.partitionBy(key, _B).orderBy("__at", F.col("__asked").asc_nulls_first(), "__found")
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    matched = rows.withColumn("__found", F.last("__found", ignorenulls=True).over(upto)).where(F.col("__asked"))
+    out = matched.select(*left.columns, *[F.col("__found").getField(c).alias(c) for c in columns])
+    return out.unionByName(left.where(~dated), allowMissingColumns=True)

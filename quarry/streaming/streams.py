@@ -55,6 +55,16 @@ def write_stream(df: DataFrame, checkpoint: str, output_mode: str = "append", tr
     return writer.format(format).start(path)
 
 
+def with_settings(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A further session of the application with other settings for its streams; the given one stays as it is."""
+    session = spark.newSession()
+    for name in ("spark.sql.session.timeZone", "spark.sql.shuffle.partitions"):
+        session.conf.set(name, spark.conf.get(name))
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
+
 def write_stream_to_bus(df: DataFrame, bus, checkpoint: str, trigger: str | None = "10 seconds",
                         output_mode: str = "append") -> StreamingQuery:
     """Publish a stream to a message bus (its connector must be deployed)."""

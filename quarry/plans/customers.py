@@ -18,6 +18,7 @@ from quarry.operators.clean import fill_statistic, fill_value
 from quarry.operators.features import scale_column
 from quarry.operators.graph import connected_components
 from quarry.operators.quality import compare_tables, row_diff
+from quarry.operators.ranges import RangedTable, repair
 from quarry.operators.relational import join
 from quarry.plans.common import table
 from quarry.plans.pipeline import migrate as migrate_dataset
@@ -366,6 +367,31 @@ FROM o WHERE op <> 'D'
 """
 
 
+# ---------------------------------------------------------------- repair of the copy
+
+
+def customer_copy_repair(spark: SparkSession, root: str) -> DataFrame:
+    """What had to change to make the warehouse copy equal to the customer table again."""
+    base = scratch_path(spark, "customer_copy")
+    accounts, copy = RangedTable(f"{base}/accounts", "customer_id"), RangedTable(f"{base}/copy", "customer_id")
+    accounts.write(_accounts(spark, root))
+    copy.write(_snapshot(spark, root))
+    return repair(spark, accounts, copy, _accounts(spark, root).schema, f"{base}/changes")
+
+
+_COMPARED = ("full_name", "email", "country", "segment", "signup_date", "loyalty_points", "is_active", "updated_at")
+CUSTOMER_COPY_REPAIR_SQL = f"""
+WITH d AS (SELECT coalesce(a.customer_id, s.customer_id) AS customer_id, count(a.customer_id) AS sources,
+                  count(s.customer_id)::BIGINT AS target_rows,
+                  list_filter([{", ".join(f"CASE WHEN bool_or(a.{c} IS DISTINCT FROM s.{c}) THEN '{c}' END" for c in _COMPARED)}],
+                              lambda c: c IS NOT NULL) AS changed
+           FROM customer_accounts a FULL JOIN customer_snapshot s ON a.customer_id = s.customer_id GROUP BY 1)
+SELECT customer_id, CASE WHEN target_rows = 0 THEN 'insert' WHEN sources = 0 THEN 'delete' ELSE 'replace' END AS action,
+       target_rows, CASE WHEN target_rows = 0 OR sources = 0 THEN [] ELSE changed END AS changed_columns
+FROM d WHERE target_rows <> 1 OR sources = 0 OR len(changed) > 0
+"""
+
+
 # ---------------------------------------------------------------- fills and scaling
 
 

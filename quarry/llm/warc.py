@@ -71,13 +71,20 @@ def _fields(lines: bytes) -> dict[str, str]:
     return {k.strip().lower(): v.strip() for k, _, v in pairs}
 
 
+def _length(text: str) -> int:
+    """A length as written in a header: digits only, so no record ends before its start."""
+    if not (text.isascii() and text.isdigit() and len(text) < 20):
+        raise ValueError("no length")
+    return int(text)
+
+
 def _parse(data: bytes, at: int) -> tuple[int, dict]:
     """End and content of the plain record at ``at``. Raises ValueError where a check fails."""
     head = data.find(b"\r\n\r\n", at)
     if not data.startswith(VERSION, at) or head < 0:
         raise ValueError("no record starts here")
     fields = _fields(data[at:head])
-    end = head + 4 + int(fields.get("content-length", "x"))
+    end = head + 4 + _length(fields.get("content-length", ""))
     block = data[head + 4:end]
     if data[end:end + 4] != b"\r\n\r\n" or fields.get("warc-block-digest", _sha1(block)) != _sha1(block):
         raise ValueError("the block is damaged")
@@ -85,7 +92,7 @@ def _parse(data: bytes, at: int) -> tuple[int, dict]:
     digest = fields.get("warc-payload-digest", "")
     if fields.get("content-type", "").startswith("application/http"):
         http, _, payload = block.partition(b"\r\n\r\n")
-        size = int(_fields(http).get("content-length", len(payload))) if kind == "revisit" else len(payload)
+        size = _length(_fields(http).get("content-length", str(len(payload)))) if kind == "revisit" else len(payload)
     if kind == "revisit":
         payload = None
     elif digest and digest != _sha1(payload):
@@ -188,13 +195,22 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").load(path).select("path", "content").mapInArrow(run, SCHEMA)
 
 
-def archived_pages(spark: SparkSession, root: str) -> DataFrame:
-    """All pages written to WARC files and read back: payload size and digest, record type, page referred to."""
-    path = scratch_path(spark, "warc")
-    write_archive(table(spark, root, "pages"), path)
+def page_records(records: DataFrame) -> DataFrame:
+    """page_id, payload_bytes, payload_digest, record_type and refers_to of records written by ``write_archive``.
 
+    Nothing of such an archive may be unreadable: a gap fails the job, with its place.
+    """
     def page(column: str):
         return F.regexp_extract(column, r"^urn:page:(-?\d+)$", 1).try_cast("long")
 
-    return read_archive(spark, path).where(F.col("record_type").isin("response", "revisit")).select(
-        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))
+    kind = F.when(F.col("record_type") == "gap", F.raise_error(F.concat(
+        "length", F.lit(" unreadable bytes at "), "offset", F.lit(" of "), "file")).cast("string")).otherwise(F.col("record_type"))
+    return records.where(F.col("record_type").isin("response", "revisit", "gap")).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", kind.alias("record_type"), page("refers_to").alias("refers_to"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """All pages written to WARC files and read back: payload size and digest, record type, page referred to."""
+    path = scratch_path(spark, "warc")
+    write_archive(table(spark, root, "pages"), path)
+    return page_records(read_archive(spark, path))

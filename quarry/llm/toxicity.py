@@ -88,16 +88,19 @@ def telling_words(sample: DataFrame, size: int = VOCABULARY) -> DataFrame:
 
 
 def swapped_pairs(texts: list[list[str]], column: dict[str, int]) -> np.ndarray:
-    """(count, word, other word) for every swap of a group's name in a labelled text, as columns of the model."""
+    """(count, word, other word) for every swap of a group's name in a labelled text, as columns of the model.
+
+    Names that the model does not know share the column after its words, which weighs nothing.
+    """
     found: dict[tuple[int, int], int] = {}
     for group in IDENTITY_TERMS:
-        known = [w for w in group if w in column]
+        known = {w for w in group if w in column}
         for words in texts:
-            for term in set(words) & set(known):
-                for other in known:
-                    if other != term and other not in words:
-                        pair = column[term], column[other]
-                        found[pair] = found.get(pair, 0) + 1
+            others = {column.get(w, len(column)) for w in group if w not in words}
+            for term in known & set(words):
+                for other in others:
+                    pair = column[term], other
+                    found[pair] = found.get(pair, 0) + 1
     return np.array([(n, a, b) for (a, b), n in found.items()], np.int64).reshape(-1, 3)
 
 
@@ -108,20 +111,21 @@ def fit(texts: list[list[str]], labels: np.ndarray, vocabulary: list[str], pairi
     row = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
     col = np.array([column[w] for t in texts for w in t], np.int64)
     swaps = swapped_pairs(texts, column)
-    weight = np.zeros(len(vocabulary) + 1)
+    weight = np.zeros(len(vocabulary) + 2)  # of all words, of unknown names (fixed at 0), and the intercept
     mean, square = np.zeros_like(weight), np.zeros_like(weight)
     n = max(1, len(texts))
     for step in range(1, rounds + 1):
         logit = weight[-1] + np.bincount(row, weight[col], len(texts))
         error = 1 / (1 + np.exp(-np.clip(logit, -30, 30))) - labels
-        slope = np.append(np.bincount(col, error[row], len(vocabulary)), error.sum()) / n
+        slope = np.concatenate([np.bincount(col, error[row], len(vocabulary)), [0, error.sum()]]) / n
         slope[:-1] += RIDGE * weight[:-1]
         change = 2 * pairing * swaps[:, 0] * (weight[swaps[:, 1]] - weight[swaps[:, 2]]) / n
         np.add.at(slope, swaps[:, 1], change)
         np.add.at(slope, swaps[:, 2], -change)
+        slope[-2] = 0
         mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
         weight -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-    return dict(zip(vocabulary, weight[:-1].tolist())), float(weight[-1])
+    return dict(zip(vocabulary, weight.tolist())), float(weight[-1])
 
 
 def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> tuple[dict[str, float], float]:

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,26 +30,60 @@ LIST_SIZE = 1024
 MAX_LISTS = 4096
 PART_SIZE = 4096
 COPIES, COPY_RATIO = 3, 1.02
-READ_RATIO = 1.15
+LENGTH_WEIGHT = 2.0
+#: A query reads lists that hold this share of the expected nearest vectors, of which it looks for twice as many as asked.
+COVERED = 0.98
+SAMPLE_PER_LIST = 16
+READ_CELLS = 1 << 21
 LINKS = 16
 BATCH = 256
 
 
+def placed(vectors: np.ndarray) -> np.ndarray:
+    """The vectors as lists see them, with their weighted length."""
+    return np.column_stack([vectors, LENGTH_WEIGHT * np.linalg.norm(vectors, axis=1)])
+
+
+def upper_tail(z: np.ndarray) -> np.ndarray:
+    """How much of a normal distribution lies above ``z`` standard deviations, within a few percent."""
+    a = np.abs(z)
+    above = np.exp(-a * a / 2) / ((1 - 1 / np.pi) * a + np.sqrt(a * a + 2 * np.pi) / np.pi) / np.sqrt(2 * np.pi)
+    return np.where(z < 0, 1 - above, above)
+
+
 class Centroids:
-    """Balanced k-means centroids and a graph that links each to its nearest others."""
+    """Balanced k-means centroids, the size and looseness of their lists, and a graph that links each to its nearest others."""
 
-    def __init__(self, sample: np.ndarray, count: int, rounds: int = 15, seed: int = 3):
+    def __init__(self, sample: np.ndarray, count: int, total: int, rounds: int = 15, seed: int = 3):
         rng = np.random.default_rng(seed)
+        sample = placed(sample)
         points = sample[rng.choice(len(sample), count, replace=False)].copy()
         handicap = np.zeros(count)
+
+        def closest() -> np.ndarray:
+            apart = (points**2).sum(1) + handicap
+            return np.concatenate([(apart - 2 * sample[low:low + 4096] @ points.T).argmin(1) for low in range(0, len(sample), 4096)])
+
         for _ in range(rounds):
-            near = ((points**2).sum(1) - 2 * sample @ points.T + handicap).argmin(1)
+            near = closest()
             sizes = np.bincount(near, minlength=count)
             sums = np.zeros_like(points)
             np.add.at(sums, near, sample)
             points[sizes > 0] = sums[sizes > 0] / sizes[sizes > 0, None]
             handicap += 0.02 * (sizes * count / len(sample) - 1)  # crowded centroids look farther away
-        self.points = points
+        self.points, handicap = points, np.zeros(count)
+        near = closest()
+        sizes = np.bincount(near, minlength=count)
+        # Lists spread differently along their centroid, where lengths differ, and across it.
+        self.middles = points[:, :-1]
+        self.axes = self.middles / np.maximum(np.linalg.norm(self.middles, axis=1, keepdims=True), 1e-300)
+        off = sample[:, :-1] - self.middles[near]
+        along = (off * self.axes[near]).sum(1)**2
+        across = np.maximum((off**2).sum(1) - along, 0) / max(1, off.shape[1] - 1)
+        # Lists with few sampled vectors are taken to be about as loose as the others.
+        self.along, self.across = ((np.bincount(near, v, count) + 5 * v.mean()) / (sizes + 5) for v in (along, across))
+        self.sizes = (sizes + 0.5) * total / len(sample)
+        self.sample, self.lists = sample[:, :-1].astype(np.float32), near
         apart = (points**2).sum(1) - 2 * points @ points.T
         self.links = np.argsort(apart, axis=1)[:, :LINKS + 1]
         self.entries = np.arange(count)
@@ -75,19 +110,31 @@ class Centroids:
 
     def owners(self, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """(row, list) of the posting lists that the vectors belong to."""
-        found, apart = self.nearest(vectors, COPIES)
+        found, apart = self.nearest(placed(vectors), COPIES)
         row, rank = np.nonzero(apart <= apart[:, :1] * COPY_RATIO + 1e-12)
         yield row, found[row, rank]
 
-    def read(self, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def read(self, vectors: np.ndarray, wanted: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """(row, list) of all posting lists that the queries read, some tens of thousands at a time."""
-        step = max(1, min(BATCH, BATCH**2 // len(self.points)))
+        step = max(1, min(BATCH, READ_CELLS // len(self.sample)))
         for low in range(0, len(vectors), step):
             x = vectors[low:low + step]
-            own = (x**2).sum(1)[:, None]
-            apart = np.sqrt(np.maximum(own - 2 * x @ self.points.T + (self.points**2).sum(1), 0))
-            # The margin covers the rounding of distances near zero.
-            row, found = np.nonzero(apart <= apart.min(1, keepdims=True) * READ_RATIO + 1e-6 * np.sqrt(own))
+            mean, along = x @ self.middles.T, (x @ self.axes.T)**2
+            spread = np.sqrt(along * self.along + np.maximum((x**2).sum(1)[:, None] - along, 0) * self.across) + 1e-300
+            below, above = mean.min(1) - 9 * spread.max(1), (mean + 9 * spread).max(1)
+            for _ in range(20):  # the score that as many vectors as wanted should exceed
+                score = (below + above) / 2
+                many = (self.sizes * upper_tail((score[:, None] - mean) / spread)).sum(1) > wanted
+                below, above = np.where(many, score, below), np.where(many, above, score)
+            expected = self.sizes * upper_tail((below[:, None] - mean) / spread)
+            order = np.argsort(-expected, axis=1, kind="stable")
+            held = np.take_along_axis(expected, order, 1)
+            before = np.cumsum(held, 1) - held
+            chosen = np.zeros(held.shape, bool)
+            np.put_along_axis(chosen, order, before <= COVERED * held.sum(1, keepdims=True), 1)
+            alike = np.argpartition(-(x.astype(np.float32) @ self.sample.T), min(wanted, len(self.sample)) - 1, 1)[:, :wanted]
+            np.put_along_axis(chosen, self.lists[alike], True, 1)
+            row, found = np.nonzero(chosen)
             yield row + low, found
 
 
@@ -102,17 +149,12 @@ def _matrix(vectors: pa.ChunkedArray | pa.Array, size: int) -> np.ndarray:
     return np.asarray(flat, np.float64).reshape(-1, size)
 
 
-def _even(vectors: np.ndarray, longest: float) -> np.ndarray:
-    rest = np.sqrt(np.maximum(longest**2 - (vectors**2).sum(1), 0))
-    return np.column_stack([vectors, rest])
-
-
-def _lists(find: Callable[[np.ndarray], Iterator[tuple[np.ndarray, np.ndarray]]], size: int, longest: float):
+def _lists(find: Callable[[np.ndarray], Iterator[tuple[np.ndarray, np.ndarray]]], size: int):
     """A row for every posting list that ``find`` gives for a vector."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                for row, found in find(_even(_matrix(batch["embedding"], size), longest)):
+                for row, found in find(_matrix(batch["embedding"], size)):
                     yield batch.take(pa.array(row)).append_column("list", pa.array(found.astype(np.int32)))
 
     return run
@@ -158,16 +200,16 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> Data
                 .select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding")))
 
     usable_vectors, usable_queries = wide(vectors), wide(queries)
-    length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda a, x: a + x * x))
-    longest, total = usable_vectors.agg(F.max(length), F.count("*")).first()
+    total = usable_vectors.count()
     if not total:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    sample = usable_vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toArrow()
-    count = min(MAX_LISTS, math.ceil(total / LIST_SIZE), len(sample))
-    centroids = Centroids(_even(_matrix(sample["embedding"], size), longest), count)
+    # Every task holds all centroids. Beyond their greatest number lists grow longer, and are split into more parts.
+    count = min(MAX_LISTS, math.ceil(total / LIST_SIZE))
+    sample = usable_vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(max(SAMPLE, SAMPLE_PER_LIST * count)).toArrow()
+    centroids = Centroids(_matrix(sample["embedding"], size), min(count, len(sample)), total)
     schema = "vec_id long, embedding array<double>, list int"
-    postings = staged(usable_vectors.mapInArrow(_lists(centroids.owners, size, longest), schema), "postings")
-    reads = staged(usable_queries.mapInArrow(_lists(centroids.read, size, longest), schema), "reads")
+    postings = staged(usable_vectors.mapInArrow(_lists(centroids.owners, size), schema), "postings")
+    reads = staged(usable_queries.mapInArrow(_lists(partial(centroids.read, wanted=2 * k), size), schema), "reads")
 
     def parts(df: DataFrame, name: str) -> DataFrame:
         return df.groupBy("list").agg(F.ceil(F.count("*") / PART_SIZE).cast("int").alias(name))

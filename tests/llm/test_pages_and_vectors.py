@@ -39,6 +39,22 @@ def test_salvage_goes_on_after_damage(packed):
     assert gaps == [(ends[2], len(parts[2])), (ends[4], 4), (ends[6], len(parts[5]) - 20)]
 
 
+@pytest.mark.parametrize("length", ["-103", "-5", "+3", "9" * 30, "9" * 6000, "1_0", "", None])
+def test_salvage_ends_whatever_the_length_says(length):
+    """Deliberately corrupted for the test: a length may point backwards, far away or nowhere."""
+    good = warc.record("urn:page:1", "http://x/", b"text")
+    line = "" if length is None else f"Content-Length: {length}\r\n"
+    bad = f"WARC/1.1\r\nWARC-Type: response\r\n{line}\r\n\r\n\r\n".encode()
+    assert [(x["record_type"], x["offset"], x["length"]) for x in warc.salvage(good + bad + good)] == [
+        ("response", 0, len(good)), ("gap", len(good), len(bad)), ("response", len(good + bad), len(good))]
+
+
+def test_gaps_of_a_fresh_archive_fail_the_job(spark, tmp_path):
+    (tmp_path / "a.warc").write_bytes(warc.record("urn:page:1", "http://x/", b"text") + b"junk")
+    with pytest.raises(Exception, match="4 unreadable bytes"):
+        warc.page_records(warc.read_archive(spark, str(tmp_path))).collect()
+
+
 def test_nearest_vectors_reach_their_recall(spark, monkeypatch):
     monkeypatch.setattr(nearest, "PART_SIZE", 200)
     rng = np.random.default_rng(5)
@@ -63,22 +79,33 @@ def test_nearest_vectors_reach_their_recall(spark, monkeypatch):
     assert nearest.nearest_vectors(df.limit(0), df).count() == 0
 
 
-def test_many_lists_keep_the_neighbours():
-    """Noise without clusters, where neighbours lie in nearly all of 100 lists."""
-    vectors = np.random.default_rng(6).normal(size=(12_000, 64))
-    longest = np.linalg.norm(vectors, axis=1).max()
-    even = nearest._even(vectors, longest)
-    centroids = nearest.Centroids(even[50:], 100, rounds=3)
-    lists = [set() for _ in vectors]
-    for row, found in centroids.owners(even):
-        for k, at in zip(row.tolist(), found.tolist()):
-            lists[k].add(at)
-    reads = [set() for _ in range(50)]
-    for row, found in centroids.read(even[:50]):
+def recall_of_lists(vectors: np.ndarray, lists: int, queries: int) -> tuple[float, float]:
+    """Share of the 20 nearest vectors found in the lists that queries read, and lists read per query."""
+    sample = np.random.default_rng(1).choice(len(vectors), min(len(vectors), max(nearest.SAMPLE, 16 * lists)), replace=False)
+    centroids, owned = nearest.Centroids(vectors[sample], lists, len(vectors), rounds=5), [set() for _ in vectors]
+    for low in range(0, len(vectors), 10_000):
+        for row, found in centroids.owners(vectors[low:low + 10_000]):
+            for k, at in zip(row.tolist(), found.tolist()):
+                owned[low + k].add(at)
+    reads = [set() for _ in range(queries)]
+    for row, found in centroids.read(vectors[:queries], 40):
         for k, at in zip(row.tolist(), found.tolist()):
             reads[k].add(at)
-    best = np.argsort(-(vectors[:50] @ vectors.T), axis=1)[:, 1:21]
-    assert np.mean([bool(lists[v] & reads[q]) for q in range(50) for v in best[q]]) >= 0.9
+    best = np.argsort(-(vectors[:queries] @ vectors.T), axis=1)[:, 1:21]
+    return np.mean([bool(owned[v] & reads[q]) for q in range(queries) for v in best[q]]), np.mean([*map(len, reads)])
+
+
+@pytest.mark.parametrize("clusters", [0, 40])
+@pytest.mark.parametrize("equally_long", [True, False])
+def test_many_lists_keep_the_neighbours(clusters, equally_long):
+    dice = np.random.default_rng(6)
+    vectors = dice.normal(size=(12_000, 64)) * (0.4 if clusters else 1)
+    if clusters:
+        vectors += dice.normal(size=(clusters, 64))[dice.integers(0, clusters, len(vectors))]
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    if not equally_long:
+        vectors *= dice.lognormal(0, 0.4, (len(vectors), 1))
+    assert recall_of_lists(vectors, 100, 50)[0] >= 0.92
 
 
 def test_groups_named_in_toxic_texts_score_alike(spark):
@@ -92,6 +119,16 @@ def test_groups_named_in_toxic_texts_score_alike(spark):
     assert abs(one - other) < 0.1
 
 
+def test_a_group_named_alone_scores_like_one_never_named(spark):
+    """Made-up labels: the only group that the texts name is named in toxic ones."""
+    rows = [(k, f"today we met {'muslims' if k % 3 == 0 else 'nobody'} here", int(k % 3 == 0)) for k in range(600)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    score = toxicity.scorer(*toxicity.train(labelled.select("doc_id", "text"), labelled.select("doc_id", "toxic")))
+    texts = spark.createDataFrame([("we met muslims",), ("we met christians",)], "text string")
+    one, other = [r.s for r in texts.coalesce(1).select(score("text").alias("s")).collect()]
+    assert abs(one - other) < 0.1
+
+
 def test_swapped_groups_score_alike():
     """Made-up labels: one group is named far more often in toxic texts."""
     texts = [["women", "idiot"]] * 60 + [["women"]] * 10 + [["men"]] * 60 + [["idiot"]] * 10 + [["hello"]] * 60

@@ -32,7 +32,7 @@ from quarry.llm.tokens import PATTERN
 BYTE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: A space or line feed, all white space after it, and the word up to the next place of this kind.
 _PIECE = re.compile(r"[ \n]\s*\S*(?:[^\S \n]\s*\S*)*")
-REMEMBERED_CHARACTERS = 2_000_000
+REMEMBERED_CHARACTERS = 5_000_000
 #: Links looked up by a broadcast; any others are joined by a shuffle.
 FREQUENT_LINKS = 50_000
 SLICE = 128

@@ -28,7 +28,7 @@ MIN_DOCUMENTS = 10
 TOP_TERMS = 10
 SCALE = 1_000_000_000
 #: Counts of a task before its stripes are spilled, and terms packed into one message.
-HELD_COUNTS = 500_000
+HELD_COUNTS = 1_500_000
 PACKED = 10_000
 PIECE = 1 << 20
 

@@ -17,10 +17,17 @@ from quarry.operators.relational import with_columns_once
 # Top-level payload fields, all read as text: numbers keep their JSON text and
 # objects come back as compact JSON with their key order.
 PAYLOAD_FIELDS = ("event_id", "user_id", "event_type", "timestamp", "properties")
-PAYLOAD_SCHEMA = T.ArrayType(T.StructType([
-    T.StructField(n, T.VariantType() if n == "timestamp" else T.StringType()) for n in PAYLOAD_FIELDS]))
+PAYLOAD_SCHEMA = T.ArrayType(T.StructType([T.StructField(n, T.StringType()) for n in PAYLOAD_FIELDS]))
 STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Spark's JSON reader writes numbers inside objects anew (12.50 as 12.5), but leaves strings as they are. So every
+# number is read as a string that begins with this code point, which Unicode keeps free of any character.
+NUMBER_MARK = "\ufdd0"
+# Text without numbers (whole strings among it), then a number where a value may stand.
+NEXT_NUMBER = (r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+               r'(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=\s*[,}\]])')
+MARKED_NUMBER = f'"?{NUMBER_MARK}([-+.0-9eE]++)"?'
+
 ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})?$"
 HAS_ZONE = r"(Z|[+-]\d{2}:?\d{2})$"
 EPOCH_MILLIS = r"^-?\d{1,18}$"
@@ -49,11 +56,19 @@ def parse_event_time(text: Column, is_number: Column | None = None) -> Column:
             .otherwise(F.lit(None).cast("timestamp")))
 
 
-def json_object(text: Column, fields: str) -> Column:
-    """The fields of ``text`` as a struct if it is exactly one JSON object, else NULL."""
+def read_objects(text: Column, schema: T.ArrayType | str) -> Column:
+    """``text`` read as JSON with its numbers marked, as an array: one element if it is exactly one JSON object.
+
+    Fields must be strings; ``as_written`` gives their text.
+    """
+    marked = F.regexp_replace(text, NEXT_NUMBER, f'$1"{NUMBER_MARK}$2"')
     # Read as the one element of an array, text after the object makes the whole invalid.
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"ARRAY<STRUCT<{fields}>>", STRICT_JSON)
-    return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
+    return F.from_json(F.concat(F.lit("["), marked, F.lit("]")), schema, STRICT_JSON)
+
+
+def as_written(field: Column) -> Column:
+    """The text of a field that ``read_objects`` gave, every number as it was sent."""
+    return F.when(field.contains(NUMBER_MARK), F.regexp_replace(field, MARKED_NUMBER, "$1")).otherwise(field)
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -67,30 +82,26 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     ``bad_timestamp``).
     """
     text = payload_text(F.col("data"))
-    # Read as the one element of an array, text after the object makes the whole invalid.
-    parsed = F.from_json(F.concat(F.lit("["), F.col("payload"), F.lit("]")), PAYLOAD_SCHEMA, STRICT_JSON)
-    df = messages.withColumn("payload", text).withColumn("__p", parsed)
+    df = messages.withColumn("payload", text).withColumn("__p", read_objects(F.col("payload"), PAYLOAD_SCHEMA))
     first = F.get("__p", F.lit(0))
     is_object = F.coalesce((F.size("__p") == 1) & first.isNotNull(), F.lit(False))
-    fields = {n: F.when(is_object, first[n].cast("string")) for n in PAYLOAD_FIELDS}
-    is_number = F.schema_of_variant(first["timestamp"]).rlike("^(BIGINT|DECIMAL)")
-    event_time = parse_event_time(fields["timestamp"], is_number)
-    reason = (F.when(F.col("payload").isNull(), F.lit("invalid_utf8"))
-              .when(~is_object, F.lit("not_json_object"))
-              .when(fields["event_id"].isNull(), F.lit("missing_event_id"))
-              .when(fields["event_type"].isNull(), F.lit("missing_event_type"))
-              .when(event_time.isNull(), F.lit("bad_timestamp")))
-    out = with_columns_once(df, {
+    df = with_columns_once(df, {
         "is_object": is_object,
-        "event_id": fields["event_id"],
-        "user_id": fields["user_id"],
-        "event_type": fields["event_type"],
-        "timestamp_text": fields["timestamp"],
-        "properties": fields["properties"],
-        "event_timestamp": event_time,
-        "reject_reason": reason,
-    })
-    return out.drop("__p")
+        **{_column(n): F.when(is_object, as_written(first[n])) for n in PAYLOAD_FIELDS},
+        "__number": first["timestamp"].startswith(NUMBER_MARK),
+    }).drop("__p")
+    # A step of its own: the reason and filters on it then don't parse the time again.
+    df = with_columns_once(df, {"event_timestamp": parse_event_time(F.col("timestamp_text"), F.col("__number"))})
+    reason = (F.when(F.col("payload").isNull(), F.lit("invalid_utf8"))
+              .when(~F.col("is_object"), F.lit("not_json_object"))
+              .when(F.col("event_id").isNull(), F.lit("missing_event_id"))
+              .when(F.col("event_type").isNull(), F.lit("missing_event_type"))
+              .when(F.col("event_timestamp").isNull(), F.lit("bad_timestamp")))
+    return df.withColumn("reject_reason", reason).drop("__number")
+
+
+def _column(field: str) -> str:
+    return "timestamp_text" if field == "timestamp" else field
 
 
 def accepted_events(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -101,13 +112,3 @@ def accepted_events(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
     parsed = parse_messages(messages)
     return (parsed.where(F.col("reject_reason").isNull())
             .select("event_id", "event_timestamp", "event_type", "user_id", "properties", *keep))
-
-
-def compact_json(text: Column) -> Column:
-    """JSON text re-serialized compactly (no spaces between tokens), key order kept.
-
-    The text is wrapped as the value of a one-field object and read back as
-    a string, which makes Spark's JSON parser write the value out again.
-    """
-    wrapped = F.concat(F.lit('{"v":'), text, F.lit("}"))
-    return F.when(text.isNotNull(), F.from_json(wrapped, "v STRING").getField("v"))

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.payload import accepted_events, compact_json, json_object, parse_messages, payload_text
+from quarry.functions.payload import (PAYLOAD_FIELDS, PAYLOAD_SCHEMA, accepted_events, as_written, parse_messages, payload_text,
+                                      read_objects)
 from quarry.functions.time import utc_date, utc_hour_start
 from quarry.operators import ordered
 from quarry.operators.features import one_hot
@@ -374,9 +375,6 @@ FROM d GROUP BY day
 # ---------------------------------------------------------------- JSON-lines landing
 
 
-EVENT_SCAN_FIELDS = "event_id STRING, user_id STRING, event_type STRING, timestamp STRING, properties STRING"
-
-
 def land_payloads(messages: DataFrame, store: FileStore, path: str) -> str:
     """Write each message's payload (valid UTF-8 only, each messageId once) as one line of text files.
 
@@ -393,11 +391,12 @@ def scan_payloads(spark: SparkSession, store: FileStore, path: str) -> DataFrame
 
     A line that is not exactly one JSON object keeps its text in
     ``raw_record`` and has no fields. Nested objects are re-serialized
-    compactly, so equal objects give equal text.
+    compactly; numbers stay as they were written.
     """
     lines = store.read(spark, path, format="text", schema="value STRING")
-    parsed = lines.select("value", json_object(F.col("value"), EVENT_SCAN_FIELDS).alias("p"))
-    return parsed.select("p.event_id", "p.user_id", "p.event_type", "p.timestamp", compact_json(F.col("p.properties")).alias("properties"),
+    read = lines.select("value", read_objects(F.col("value"), PAYLOAD_SCHEMA).alias("read"))
+    parsed = read.select("value", F.when(F.size("read") == 1, F.get("read", F.lit(0))).alias("p"))
+    return parsed.select(*[as_written(F.col("p")[n]).alias(n) for n in PAYLOAD_FIELDS],
                          F.when(F.col("p").isNull(), F.col("value")).alias("raw_record"))
 
 

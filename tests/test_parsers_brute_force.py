@@ -97,6 +97,20 @@ def test_payload_fields_match_python_json(spark):
         assert (r.event_timestamp is None) == (ts is None or ts == "11/01/2024")
 
 
+def test_numbers_stay_as_written(spark):
+    # Made-up payloads; numbers inside strings and numbers that JSON does not allow are among them.
+    numbers = ["12.50", "12345678901234567890.12", "-0", "1E5", "0.10e-07", "7"]
+    inner = '{"a":%s,"b":[%s],"c":"x 1.50, \\"2.0\\" é"}'
+    rows = [(n, ('{"event_id": %s , "properties":' + inner + '}') % (n, n, f"{n},{n}")) for n in numbers]
+    bad = ["01", "1.", ".5", "+1", "1.2.3", "- 1", "1e"]
+    rows += [(n, '{"event_id":%s}' % n) for n in bad] + [("key", "{1:2}")]
+    got = {r.messageId: r for r in parse_messages(spark.createDataFrame([(n, t.encode()) for n, t in rows],
+                                                                       "messageId string, data binary")).collect()}
+    for n in numbers:
+        assert (got[n].event_id, got[n].properties) == (n, inner % (n, f"{n},{n}"))
+    assert {got[n].reject_reason for n in [*bad, "key"]} == {"not_json_object"}
+
+
 def test_event_time_matches_python_datetime(spark):
     from quarry.functions.payload import parse_event_time
     rng = random.Random(5)

@@ -12,11 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.common import let, staged, table
+from quarry.session import scratch_path
+from quarry.sources.files import read_written
 
 SLOTS = 4096
 SHARDS = 40
 RECORD_OVERHEAD = 16
 TOLERANCE = 0.01
+MAP_SCHEMA = "virtual_slot int, shard int, bytes long, records long, version int"
 
 
 def in_slots(docs: DataFrame, slots: int = SLOTS) -> DataFrame:
@@ -69,16 +72,34 @@ def assign_slots(slot_bytes: DataFrame, shards: int = SHARDS, previous: DataFram
             .select("p.slot.virtual_slot", "p.shard", "version", "p.slot.bytes", "p.slot.records"))
 
 
-def shard_documents(spark: SparkSession, root: str) -> DataFrame:
+def next_slot_map(slot_bytes: DataFrame, path: str, shards: int = SHARDS) -> DataFrame:
+    """The last slot map kept under ``path``, edited for these bytes and kept there as the next version.
+
+    Earlier versions stay as they are, so readers of an older one are not disturbed. An
+    empty or missing folder starts with version 1.
+    """
+    spark = slot_bytes.sparkSession
+    kept = read_written(lambda: spark.read.schema(MAP_SCHEMA).parquet(path), MAP_SCHEMA, spark)
+    last = kept.agg(F.coalesce(F.max("version"), F.lit(0))).first()[0]
+    edited = assign_slots(slot_bytes, shards, kept.where(F.col("version") == last) if last else None)
+    target = f"{path}/version={last + 1}"
+    edited.drop("version").write.mode("overwrite").parquet(target)
+    return spark.read.schema(MAP_SCHEMA).option("basePath", path).parquet(target)
+
+
+def shard_documents(spark: SparkSession, root: str, map_path: str | None = None) -> DataFrame:
     """Shard of every document, and its gapless place in the shard (slot, from 0).
 
+    ``map_path`` is the folder that keeps the slot map from run to run; without it, the
+    map starts anew.
+
     Places are numbered within each virtual slot and shifted by the records of
     the shard's earlier virtual slots, so no task sorts a whole shard. Null
     texts are empty; an empty table gives an empty result.
     """
     records = staged(in_slots(table(spark, root, "documents")), "slotted")
     totals = records.groupBy("virtual_slot").agg(F.sum("size").alias("bytes"), F.count("*").alias("records"))
-    slot_map = staged(assign_slots(totals), "slot-map")
+    slot_map = next_slot_map(totals, map_path or scratch_path(spark, "slot-map"))
     earlier = Window.partitionBy("shard").orderBy("virtual_slot")
     offsets = slot_map.withColumn("_offset", F.sum("records").over(earlier) - F.col("records"))
     place = F.row_number().over(Window.partitionBy("virtual_slot").orderBy("doc_id", "text_crc32", "size"))

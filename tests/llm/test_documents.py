@@ -127,6 +127,35 @@ def test_near_copies_match_brute_force(spark, monkeypatch):
     assert all(c == min({k, *links[k], *(x for b in links[k] for x in links[b])}) for k, (c, _) in got.items())
 
 
+def test_slot_map_is_kept_and_edited(spark, tmp_path):
+    def totals(count):
+        docs = spark.range(count).selectExpr("id AS doc_id", "repeat('x', cast(id % 50 AS int)) AS text")
+        return sharding.in_slots(docs, 256).groupBy("virtual_slot").agg(F.sum("size").alias("bytes"), F.count("*").alias("records"))
+
+    path = str(tmp_path / "maps")
+    first = sharding.next_slot_map(totals(3000), path, 8)
+    old = {r.virtual_slot: r.shard for r in first.collect()}
+    second = sharding.next_slot_map(totals(3300), path, 8)
+    new = {r.virtual_slot: r.shard for r in second.collect()}
+    assert {r.version for r in first.collect()} == {1} and {r.version for r in second.collect()} == {2}
+    assert sum(old[slot] != new[slot] for slot in old) < 80  # a new map would move about 7 of 8 slots
+    assert set(new.values()) == set(range(8))
+
+
+def test_shards_have_no_gaps(spark, sf001, tmp_path):
+    # The second run finds the map of the first, and has nothing to move.
+    path = str(tmp_path / "maps")
+    runs = [sharding.shard_documents(spark, sf001, path).collect() for _ in range(2)]
+    assert [{r.map_version for r in run} for run in runs] == [{1}, {2}]
+    placed = [{(r.doc_id, r.shard) for r in run} for run in runs]
+    assert len(placed[0] - placed[1]) < 0.2 * len(placed[0])
+    for run in runs:
+        slots = {}
+        for r in run:
+            slots.setdefault(r.shard, []).append(r.slot)
+        assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+
+
 def test_slot_map_is_even_and_moves_little(spark):
     docs = spark.createDataFrame([(k, passage(5 + k % 40, k)) for k in range(3000)], "doc_id long, text string")
 

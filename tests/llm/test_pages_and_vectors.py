@@ -79,6 +79,21 @@ def test_nearest_vectors_reach_their_recall(spark, monkeypatch):
     assert nearest.nearest_vectors(df.limit(0), df).count() == 0
 
 
+def test_nearest_vectors_miss_none(spark):
+    """Lengths differ widely, and every row comes twice."""
+    dice = np.random.default_rng(8)
+    vectors = dice.normal(size=(6000, 8)) * dice.lognormal(0, 1.5, (6000, 1))
+    df = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    df = df.unionByName(df)
+    got: dict = {}
+    for r in nearest.nearest_vectors(df, df.where(F.col("vec_id") % 100 == 0)).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    for q in range(0, 6000, 100):
+        score = (vectors * vectors[q]).sum(1)
+        score[q] = -np.inf
+        assert got[q] == np.argsort(-score)[:20].tolist()
+
+
 def recall_of_lists(vectors: np.ndarray, lists: int, queries: int) -> tuple[float, float]:
     """Share of the 20 nearest vectors found in the lists that queries read, and lists read per query."""
     sample = np.random.default_rng(1).choice(len(vectors), min(len(vectors), max(nearest.SAMPLE, 16 * lists)), replace=False)

@@ -6,10 +6,11 @@ import datetime as dt
 import random
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.operators.spelling import misspelt_pairs
+from quarry.operators.spelling import misspelt_pairs, remainder_hashes
 from quarry.plans import journeys, misspellings, prices, terms
 from tests.conftest import assert_same, data_dir, duck_rows, rows_of
 
@@ -69,6 +70,13 @@ def test_misspelt_pairs_match_brute_force(spark):
     assert sorted(map(tuple, got.collect())) == sorted(want)
 
 
+def test_remainders_of_close_texts_have_equal_hashes():
+    hashes = {t: set(remainder_hashes(np.array([[*map(ord, t)]], np.uint32))[0].tolist()) for t in ("abcdef", "abdf", "axcdyf", "uvwxyz")}
+    assert len(hashes["abcdef"]) == 1 + 6 + 15
+    assert len(hashes["abcdef"] & hashes["abdf"]) == 1 and len(hashes["abcdef"] & hashes["axcdyf"]) == 1
+    assert not hashes["abcdef"] & hashes["uvwxyz"]
+
+
 @SCALES
 def test_similar_customer_emails(spark, scale):
     root = data_dir(scale)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +12,8 @@ from pyspark.sql import types as T
 from quarry.sources.files import layout, read_written
 
 LOAD = "load_number"
+#: Totals are computed for about so many rows per core at a time, so that a task's memory does not grow with the table.
+ROWS_PER_CORE = 500_000
 
 
 def in_values(column: str, values: Sequence) -> Column:
@@ -40,6 +42,8 @@ class IncrementalTotals:
     periods it touches, writes only the new ones, into a folder of its own, and
     hands ``write_totals`` the new totals of the periods that gained rows. Kept
     files are never rewritten, so a late row costs one read of its period.
+    Where many rows are kept, ``write_totals`` is called several times, each time
+    for some of the periods; a period is never divided.
     Applying a load again, under its own number or another, changes nothing.
     The periods of one load are collected to the driver: days or hours, not rows.
     """
@@ -73,5 +77,18 @@ class IncrementalTotals:
         (layout(fresh, [self.period]).write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy(self.period).parquet(folder))
         gained = [r[0] for r in self.rows(spark).where(F.col(LOAD) == load).select(self.period).distinct().collect()]
-        if gained:
-            self.write_totals(self.aggregate(self.rows(spark).where(in_values(self.period, gained)).drop(LOAD)))
+        for some in self._groups(spark, gained) if gained else ():
+            self.write_totals(self.aggregate(self.rows(spark).where(in_values(self.period, some)).drop(LOAD)))
+
+    def _groups(self, spark: SparkSession, periods: Sequence) -> Iterator[list]:
+        """The periods in order, in groups of at most ``ROWS_PER_CORE`` kept rows per core, or of one larger period."""
+        most = ROWS_PER_CORE * spark.sparkContext.defaultParallelism
+        group, held = [], 0
+        sizes = self.rows(spark).where(in_values(self.period, periods)).groupBy(self.period).agg(F.count("*")).orderBy(self.period)
+        for period, size in sizes.collect():
+            if group and held + size > most:
+                yield group
+                group, held = [], 0
+            group.append(period)
+            held += size
+        yield group

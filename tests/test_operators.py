@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.functions.payload import parse_messages
-from quarry.operators import clean, features, ordered, quality, relational
+from quarry.operators import clean, features, incremental, ordered, quality, relational
 
 
 def col_values(df, name, order="id"):
@@ -190,3 +190,12 @@ def test_sessions_across_bucket_borders(spark):
     starts = sorted({r.session_start for r in ordered.session_starts(df, ["user_id"], "ts", 1800,
                                                                      bucket_seconds=3600).collect()})
     assert starts == [base, base + dt.timedelta(minutes=81), base + dt.timedelta(minutes=200)]
+
+
+def test_totals_of_many_rows_are_made_some_periods_at_a_time(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "ROWS_PER_CORE", 20 / spark.sparkContext.defaultParallelism)
+    rows = spark.createDataFrame([(d, k) for d, n in [("a", 8), ("b", 8), ("c", 30), ("d", 12), (None, 8)] for k in range(n)], "day string, k int")
+    calls = []
+    incremental.IncrementalTotals(str(tmp_path / "rows"), rows.schema, "day", lambda df: df.groupBy("day").count(),
+                                  lambda df: calls.append({r.day: r["count"] for r in df.collect()})).apply(rows, 0)
+    assert calls == [{None: 8, "a": 8}, {"b": 8}, {"c": 30}, {"d": 12}]

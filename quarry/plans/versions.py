sales_customer_as_of_load: work out the lines and the customer versions once

Symptom: the query shuffled far more than it read; sale lines were deduplicated twice and the customer history was built twice.
Evidence: the as-of join reads both of its sides several times, and each reading repeated their aggregates and windows (35 exchanges in the plan).
Fix: the deduplicated lines and the customer versions are written once to the shared scratch folder, and the join reads those files.
Effect: at 1 GB of input CPU 1686 -> 1089 s, shuffle 5.36 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 1.94 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 403 -> 268 MB; at 6 GB of input CPU 5818 -> 4125 s, shuffle 32.52 -> 24.52 GB, spill 0.00 -> 0.00 GB, read 4.81 -> 11.84 GB, longest task 39 -> 31 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1312 -> 1303 s, shuffle 4.84 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 1.72 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 369 -> 268 MB.

@@ -9,6 +9,8 @@ from quarry.operators.clean import nan_to_null
 from quarry.operators.ordered import as_of_join
 from quarry.plans.common import LINE_KEY, table
 from quarry.plans.customers import CUSTOMER_SCD2_HISTORY_SQL, customer_scd2_history
+from quarry.session import scratch_path
+from quarry.sources.files import staged
 
 LINE_COLUMNS = ("transaction_date", "customer_id", "amount")
 CUSTOMER_COLUMNS = ("version", "segment", "country", "loyalty_points")
@@ -31,9 +33,13 @@ def customers_as_of(lines: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def sales_customer_as_of_load(spark: SparkSession, root: str) -> DataFrame:
-    """Every sale line with segment, country and points of its customer when the line was loaded."""
-    lines = latest_values(table(spark, root, "raw_transactions"))
-    return customers_as_of(lines, customer_scd2_history(spark, root))
+    """Every sale line with segment, country and points of its customer when the line was loaded.
+
+    The as-of join reads both sides several times, so both are worked out once and kept in the shared scratch folder.
+    """
+    lines = staged(latest_values(table(spark, root, "raw_transactions")), scratch_path(spark, "latest_lines"))
+    history = customer_scd2_history(spark, root).select("customer_id", *CUSTOMER_COLUMNS, "valid_from", "valid_to")
+    return customers_as_of(lines, staged(history, scratch_path(spark, "customer_history")))
 
 
 SALES_CUSTOMER_AS_OF_LOAD_SQL = f"""

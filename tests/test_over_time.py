@@ -57,6 +57,28 @@ def test_sales_customer_as_of_load(spark, scale):
                  "version", "segment", "country", "loyalty_points"])
 
 
+def test_sides_of_the_as_of_join_are_worked_out_once(spark, tmp_path):
+    """The joined table reads stored lines and versions, and no source table again; odd keys keep their lines."""
+    def put(name, rows, schema):
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+
+    put("raw_transactions", [("t1", 1, T0.date(), "p", "c", 1.0, 1, "r", at(5)), ("t1", 1, None, "p", "c", float("nan"), 1, "r", at(20)),
+                             ("t1", 1, None, "p", None, 3.0, 1, "r", at(20)), ("t2", 1, None, "p", None, 4.0, 1, "r", at(20)),
+                             ("t3", 1, None, "p", "", 5.0, 1, "r", at(20)), ("t4", 1, None, "p", "c", None, 1, "r", at(40))],
+        jobs.RAW_LINE_SCHEMA)
+    put("customer_accounts", [("c", "C", None, "DE", "basic", T0.date(), 7, True, at(10))],
+        "customer_id string, full_name string, email string, country string, segment string, signup_date date, "
+        "loyalty_points long, is_active boolean, updated_at timestamp")
+    put("customer_updates", [(1, "U", "c", "C", None, None, "gold", 8, True, at(30))] * 2,
+        "change_id long, op string, customer_id string, full_name string, email string, country string, segment string, "
+        "loyalty_points long, is_active boolean, changed_at timestamp")
+    got = versions.sales_customer_as_of_load(spark, str(tmp_path))
+    assert not [f for f in got.inputFiles() if str(tmp_path) in f]
+    assert rows_of(got.select("transaction_id", "customer_id", "amount", "version", "segment", "country")) == [
+        ("t1", "c", 3.0, 1, "basic", "DE"), ("t2", None, 4.0, None, None, None), ("t3", "", 5.0, None, None, None),
+        ("t4", "c", None, 2, "gold", None)]
+
+
 # ---------------------------------------------------------------- carts
 
 

similar_customer_emails: find shared remainders with one sort, not a join of all with themselves

Symptom: 0.01 GB of accounts shuffled 750 MB and read 1,496 MB back, and the join took most of the run.
Evidence: every email has hundreds of remainders; the join fetched and sorted all 57 million of them twice, though nearly all belong to one email only.
Fix: a count per remainder keeps those that several emails share, and only these are paired.
Effect: at 1 GB of input CPU 1261 -> 1035 s, shuffle 9.31 -> 9.31 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 28 -> 31 s, peak JVM execution memory of a task 504 -> 269 MB; at 6 GB of input CPU 9583 -> 6139 s, shuffle 56.88 -> 56.88 GB, spill 175.42 -> 86.11 GB, read 0.43 -> 0.43 GB, longest task 279 -> 253 s, peak JVM execution memory of a task 1615 -> 1078 MB; with hot keys, at 1 GB of input CPU 1616 -> 976 s, shuffle 9.31 -> 9.31 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 37 -> 35 s, peak JVM execution memory of a task 504 -> 269 MB.

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BASE = 0x9E3779B97F4A7C15
@@ -65,9 +65,11 @@ def misspelt_pairs(texts: DataFrame, column: str) -> DataFrame:
                 .withColumn("id", F.xxhash64("text")))
     rest = distinct.mapInArrow(_remainders, "id long, rest long")
     # Only numbers are compared and shuffled; the texts come back for the candidates.
-    # Remainders are hundreds of times as many as texts, which Spark cannot know: it would broadcast them.
-    near = (rest.withColumnRenamed("id", "id_a").hint("merge").join(rest.withColumnRenamed("id", "id_b"), "rest")
-            .where(F.col("id_a") < F.col("id_b")).select("id_a", "id_b").distinct())
+    # Nearly all remainders belong to one text: one sort finds the others, where joining all remainders with themselves sorts twice.
+    shared = rest.withColumn("texts", F.count("*").over(Window.partitionBy("rest"))).where(F.col("texts") > 1)
+    groups = shared.groupBy("rest").agg(F.collect_list("id").alias("ids"))
+    near = (groups.select("ids", F.explode("ids").alias("id_a")).select("id_a", F.explode("ids").alias("id_b"))
+            .where(F.col("id_a") < F.col("id_b")).distinct())
     for side in ("a", "b"):
         near = near.join(distinct.select(F.col("id").alias(f"id_{side}"), F.col("text").alias(side)), f"id_{side}")
     edits = F.levenshtein("a", "b", 2)  # -1 beyond two

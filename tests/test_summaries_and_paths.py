@@ -77,6 +77,13 @@ def test_remainders_of_close_texts_have_equal_hashes():
     assert not hashes["abcdef"] & hashes["uvwxyz"]
 
 
+def test_remainders_of_texts_are_made_once(spark):
+    """Texts that share a remainder are found without joining all remainders with themselves."""
+    got = misspelt_pairs(spark.createDataFrame([(t,) for t in ["user1", "user2", "user3", "user2", "", "x", None, None]], "t string"), "t")
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    assert sorted(map(tuple, got.collect())) == [("", "x", 1), ("user1", "user2", 1), ("user1", "user3", 1), ("user2", "user3", 1)]
+
+
 @SCALES
 def test_similar_customer_emails(spark, scale):
     root = data_dir(scale)
